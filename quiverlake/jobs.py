@@ -504,6 +504,51 @@ def session_length_by_server_pop(spark, source_dir):
     return ftue.session_length_by_server_pop(_t(spark, source_dir))
 
 
+# ---------------------------------------------------------------- streams
+
+
+def _stream_root(spark: SparkSession, source_dir: str, what: str) -> str:
+    return state_root(spark, "streams", what, _source_key(source_dir))
+
+
+def _entry_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    from quiverlake.streaming.ingest import read_entry_stream
+
+    return read_entry_stream(spark, source_dir, "entries.parquet")
+
+
+def stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the table stream over everything landed so far (resuming from its
+    checkpoint) and return the players bookkeeping of the latest snapshot."""
+    from quiverlake.streaming.ingest import start_table_stream
+
+    root = _stream_root(spark, source_dir, "tables")
+    store = SnapshotStore(spark, root + "/snapshots")
+    q = start_table_stream(
+        _entry_stream(spark, source_dir), read(spark, source_dir, "users"), store, root + "/checkpoint"
+    )
+    q.awaitTermination()
+    return ingest.players_bookkeeping(store.latest().table("players"))
+
+
+def stream_ingest_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    from quiverlake.streaming.ingest import attempt_status_counts, start_attempt_stream
+
+    root = _stream_root(spark, source_dir, "attempts")
+    q = start_attempt_stream(_entry_stream(spark, source_dir), root + "/attempts", root + "/checkpoint")
+    q.awaitTermination()
+    return attempt_status_counts(spark, root + "/attempts")
+
+
+def stream_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    from quiverlake.streaming.ingest import discovered_players, start_discovery_stream
+
+    root = _stream_root(spark, source_dir, "discovery")
+    q = start_discovery_stream(_entry_stream(spark, source_dir), root + "/discovered", root + "/checkpoint")
+    q.awaitTermination()
+    return discovered_players(spark, root + "/discovered")
+
+
 def dashboard_snapshot(spark, source_dir, cohort: Cohort = NO_COHORT):
     from quiverlake.plans.dashboard import materialise_dashboard
 

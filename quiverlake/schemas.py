@@ -155,12 +155,34 @@ BOOKKEEPING_COLUMNS = (
 # batch be merged in any arrival order.
 TRAILING_COLUMNS = (("data", "variant"), ("data_fetched_at", "timestamp"))
 
+_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "timestamp": T.TimestampType(),
+    "date": T.DateType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "array<int>": T.ArrayType(T.IntegerType()),
+    "variant": T.VariantType(),
+}
+
+
+def struct_of(columns) -> T.StructType:
+    """A StructType from (name, sql type) pairs; no session needed."""
+    return T.StructType([T.StructField(n, _TYPES[t]) for n, t in columns])
+
+
+def ddl_columns(ddl: str) -> list[tuple[str, str]]:
+    return [tuple(part.strip().split(" ", 1)) for part in ddl.split(",")]
+
+
 PLAYERS_DDL = ", ".join(
     [f"{n} {t}" for n, t in BOOKKEEPING_COLUMNS]
     + [f"{c.name} {c.sql_type}" for c in PLAYER_COLUMNS]
     + [f"{n} {t}" for n, t in TRAILING_COLUMNS]
 )
-PLAYERS_SCHEMA = T.StructType.fromDDL(PLAYERS_DDL)
+PLAYERS_SCHEMA = struct_of(ddl_columns(PLAYERS_DDL))
 PLAYER_COLUMN_NAMES = tuple(f.name for f in PLAYERS_SCHEMA.fields)
 BOOKKEEPING_NAMES = tuple(n for n, _ in BOOKKEEPING_COLUMNS)
 

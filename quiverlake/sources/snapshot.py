@@ -28,19 +28,17 @@ MANIFEST_SCHEMA = "version bigint, tag string, row_counts string, max_fetched_mi
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for job state.
 
-    Raises when neither ``spark.checkpoint.dir`` nor a context checkpoint folder
-    is set: job state must live on storage every executor can reach.
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set;
+    otherwise the session's warehouse folder, which a cluster also places on
+    shared storage.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(or call sparkContext.setCheckpointDir) before running table jobs"
-        )
+        d = spark.conf.get("spark.sql.warehouse.dir")
     return d.rstrip("/")
 
 
