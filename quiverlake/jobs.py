@@ -60,15 +60,27 @@ def store_for(spark: SparkSession, source_dir: str, purpose: str = "tables") ->
     return SnapshotStore(spark, state_root(spark, purpose, _source_key(source_dir)))
 
 
-def published_snapshot(spark: SparkSession, source_dir: str) -> Snapshot:
-    """The snapshot of the six tables for this input, built if missing."""
+# Snapshots already resolved in this process, by (state folder, source folder).
+_RESOLVED: dict[tuple[str, str], Snapshot] = {}
+
+
+def published_snapshot(spark: SparkSession, source_dir: str, refresh: bool = False) -> Snapshot:
+    """The snapshot of the six tables for this input, built if missing.
+
+    Analytics reuse the snapshot this process last resolved for the folder;
+    ``refresh`` re-checks the input files and rebuilds when they changed.
+    """
     store = store_for(spark, source_dir)
+    key = (store.root, os.path.abspath(source_dir))
+    if not refresh and key in _RESOLVED:
+        return _RESOLVED[key]
     tag = "build:" + _fingerprint(spark, source_dir)
     snap = store.find(tag)
     if snap is None:
         snap = ingest.refresh_player_tables(
             store, read(spark, source_dir, "entries"), read(spark, source_dir, "users"), tag
         )
+    _RESOLVED[key] = snap
     return snap
 
 
@@ -207,11 +219,14 @@ def replace_children(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_player_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ingest.players_bookkeeping(tables(spark, source_dir).players)
+    """Build (or confirm) the six tables for the folder's current files and
+    return the players bookkeeping."""
+    snap = published_snapshot(spark, source_dir, refresh=True)
+    return ingest.players_bookkeeping(snap.table("players"))
 
 
 def write_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ingest.write_tables_report(spark, published_snapshot(spark, source_dir))
+    return ingest.write_tables_report(spark, published_snapshot(spark, source_dir, refresh=True))
 
 
 def record_failed_fetch(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quiverlake.operators.shred import flatten_columns, shred_children
+from quiverlake.operators.shred import CHILD_BUILDERS, flatten_columns, shred_children
 from quiverlake.schemas import CHILD_SCHEMAS, PLAYERS_SCHEMA
 from quiverlake.sources.landed import _version_order, attempt_status, player_store_rows
 
@@ -165,3 +165,9 @@ def merge_players(prior: DataFrame, batch_entries: DataFrame, users: DataFrame)
 def build_children(players: DataFrame) -> dict[str, DataFrame]:
     """All five child tables from the ``data`` of a players table."""
     return shred_children(players.select("user_id", "data"))
+
+
+def build_child(players: DataFrame, name: str) -> DataFrame:
+    """One child table from the ``data`` of a players table."""
+    saves = players.filter(F.col("data").isNotNull()).select("user_id", "data")
+    return CHILD_BUILDERS[name](saves)

@@ -52,7 +52,9 @@ def refresh_player_tables(
     players = state.build_players(entries, users).select(*PLAYERS_SCHEMA.fieldNames())
     tables: dict = {"players": players}
     for name in CHILD_SCHEMAS:
-        tables[name] = (lambda n: lambda snap: state.build_children(snap.table("players"))[n])(name)
+        def build(snap: Snapshot, n: str = name) -> DataFrame:
+            return state.build_child(snap.table("players"), n)
+        tables[name] = build
     return store.publish(tables, tag, max_fetched_micros(entries))
 
 
@@ -84,7 +86,7 @@ def apply_batch(
         def build(snap: Snapshot, n: str = name) -> DataFrame:
             # Shred changed saves from the players table just written.
             written = snap.table("players")
-            fresh = state.build_children(written.join(changed, "user_id", "left_semi"))[n]
+            fresh = state.build_child(written.join(changed, "user_id", "left_semi"), n)
             kept = prior.table(n).join(changed, "user_id", "left_anti")
             return kept.select(*_child_cols(n)).unionByName(fresh.select(*_child_cols(n)))
         tables[name] = build
