@@ -104,7 +104,7 @@ def player_search(t: PlayerTables, q: str = "", limit: int = 30, cohort: Cohort
     act as wildcards) or whose id equals ``q``; top ``limit`` by playtime."""
     c = C(t, cohort)
     if q:
-        pattern = F.lit(f"%{q}%")
+        pattern = f"%{q}%"
         c = c.filter(
             F.coalesce(F.col("username").ilike(pattern), F.lit(False))
             | F.coalesce(F.col("display_name").ilike(pattern), F.lit(False))
