@@ -49,38 +49,30 @@ def first_per_player(rows: DataFrame, order: str = "idx") -> DataFrame:
     )
 
 
-def count_at_most(
-    values: DataFrame,
-    probes: DataFrame,
-    keys: Sequence[str] = (),
-    n_ranges: int = 64,
-) -> DataFrame:
-    """For each probe row, how many ``values`` rows (with the same ``keys``)
-    have ``v`` at most the probe's ``v``. Exact and fully distributed.
+def _with_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Give an ungrouped frame a constant key so every step can group by keys."""
+    keys = list(keys)
+    if keys:
+        return df, keys
+    return df.withColumn("_k", F.lit(0)), ["_k"]
 
-    ``values`` has columns ``keys + [v]``; ``probes`` has ``keys + [v]`` plus
-    any others, which are kept, and gains ``n_at_most``. Value counts are first
-    reduced per distinct value (so one hot value is one row), split into
-    ``n_ranges`` ordered ranges at approximate quantiles, and prefix-summed
-    within each range; per-range totals (at most ``n_ranges`` rows per key)
-    give each range's offset. Probes with a NULL ``v`` get a NULL count.
+
+def _ranged_counts(values: DataFrame, keys: list[str], n_ranges: int, probes: DataFrame | None = None):
+    """Distinct-value counts split into ordered ranges with global cumulative counts.
+
+    Returns ``(rows, ranges)``. ``rows`` has keys, ``v``, ``_c`` (rows with that
+    value; 0 for probe rows), ``_is_probe``, ``_r`` (range id) and ``_cum``
+    (rows with a value at most ``v``, over the whole key group). ``ranges`` has
+    keys, ``_r``, ``_off`` (rows before the range) and ``_tot`` (rows in it): at
+    most ``n_ranges`` rows per key.
+
+    One hot value is one row after the first aggregation, and range boundaries
+    are approximate quantiles of the distinct values (a bounded array per key,
+    broadcast), so every range holds a similar number of distinct values.
     """
-    keys = list(keys)
-    if not keys:
-        values = values.withColumn("_k", F.lit(0))
-        probes = probes.withColumn("_k", F.lit(0))
-        keys = ["_k"]
-    dist = (
-        values.filter(F.col("v").isNotNull())
-        .groupBy(*keys, "v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    # Range boundaries: n_ranges - 1 approximate quantiles per key, a bounded
-    # array that is broadcast.
+    dist = values.filter(F.col("v").isNotNull()).groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("_c"))
     fracs = [i / n_ranges for i in range(1, n_ranges)]
-    bounds = dist.groupBy(*keys).agg(
-        F.percentile_approx(F.col("v").cast("double"), fracs, 1000).alias("_b")
-    )
+    bounds = dist.groupBy(*keys).agg(F.percentile_approx(F.col("v").cast("double"), fracs, 1000).alias("_b"))
 
     def with_range(df: DataFrame) -> DataFrame:
         vd = F.col("v").cast("double")
@@ -90,19 +82,158 @@ def count_at_most(
             .drop("_b")
         )
 
-    probe_values = probes.filter(F.col("v").isNotNull()).select(*keys, "v").distinct()
-    u = with_range(dist.select(*keys, "v", "_c", F.lit(0).alias("_is_probe"))).unionByName(
-        with_range(probe_values.select(*keys, "v", F.lit(0).cast("bigint").alias("_c"), F.lit(1).alias("_is_probe")))
-    )
+    u = with_range(dist.select(*keys, "v", "_c", F.lit(0).alias("_is_probe")))
+    if probes is not None:
+        u = u.unionByName(
+            with_range(probes.select(*keys, "v", F.lit(0).cast("bigint").alias("_c"), F.lit(1).alias("_is_probe")))
+        )
     totals = u.groupBy(*keys, "_r").agg(F.sum("_c").alias("_tot"))
     before = Window.partitionBy(*keys).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0))).drop("_tot")
+    ranges = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0)))
     upto = Window.partitionBy(*keys, "_r").orderBy("v", "_is_probe").rowsBetween(Window.unboundedPreceding, 0)
-    counted = (
-        u.withColumn("_cum", F.sum("_c").over(upto))
-        .filter(F.col("_is_probe") == 1)
-        .join(offsets, [*keys, "_r"], "left")
-        .select(*keys, "v", (F.col("_cum") + F.col("_off")).alias("n_at_most"))
+    rows = (
+        u.withColumn("_in_range", F.sum("_c").over(upto))
+        .join(ranges.select(*keys, "_r", "_off"), [*keys, "_r"], "left")
+        .withColumn("_cum", F.col("_in_range") + F.col("_off"))
+        .drop("_in_range", "_off")
     )
+    return rows, ranges
+
+
+def count_at_most(
+    values: DataFrame,
+    probes: DataFrame,
+    keys: Sequence[str] = (),
+    n_ranges: int = 64,
+) -> DataFrame:
+    """For each probe row, how many ``values`` rows (with the same ``keys``)
+    have ``v`` at most the probe's ``v``. Exact and fully distributed.
+
+    ``values`` has columns ``keys + [v]``; ``probes`` has ``keys + [v]`` plus
+    any others, which are kept, and gains ``n_at_most``. Probes with a NULL
+    ``v`` get a NULL count. No probe is paired with any value row: probes are
+    placed among the value counts in value order (see :func:`_ranged_counts`).
+    """
+    had_keys = bool(keys)
+    values, keys = _with_key(values, keys)
+    if not had_keys:
+        probes = probes.withColumn("_k", F.lit(0))
+    probe_values = probes.filter(F.col("v").isNotNull()).select(*keys, "v").distinct()
+    rows, _ = _ranged_counts(values, keys, n_ranges, probe_values)
+    counted = rows.filter(F.col("_is_probe") == 1).select(*keys, "v", F.col("_cum").alias("n_at_most"))
     out = probes.join(counted, [*keys, "v"], "left")
-    return out.drop("_k") if "_k" in keys else out
+    return out if had_keys else out.drop("_k")
+
+
+def exact_percentiles(
+    values: DataFrame,
+    fractions: Sequence[float],
+    keys: Sequence[str] = (),
+    n_ranges: int = 64,
+) -> DataFrame:
+    """Exact continuous percentiles (linear interpolation between the two
+    closest ranks) of ``v`` per key group, fully distributed.
+
+    Returns keys, ``_n`` (non-NULL values) and ``_p``: an array of doubles in
+    the order of ``fractions``. Groups without values are absent.
+
+    Unlike an in-memory percentile aggregate, no task ever holds all distinct
+    values of a group: values are counted per distinct value, ranked through
+    range-wise prefix sums, and only the rows at the wanted ranks are read.
+    """
+    had_keys = bool(keys)
+    values, keys = _with_key(values, keys)
+    rows, ranges = _ranged_counts(values, keys, n_ranges)
+    n = ranges.groupBy(*keys).agg(F.sum("_tot").alias("_n"))
+    wanted = F.inline(
+        F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(float(p)).alias("_f")) for i, p in enumerate(fractions)])
+    )
+    targets = (
+        n.select(*keys, "_n", wanted)
+        .withColumn("_pos", (F.col("_n") - 1) * F.col("_f"))
+        .withColumn("_lo", F.floor("_pos"))
+        .withColumn("_hi", F.ceil("_pos"))
+    )
+    ranks = targets.select(*keys, "_i", F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
+    # Which range holds each wanted rank: a join of two small frames (at most
+    # 2 x len(fractions) ranks and n_ranges ranges per key).
+    placed = ranks.join(ranges, keys).filter(
+        (F.col("_rank") >= F.col("_off")) & (F.col("_rank") < F.col("_off") + F.col("_tot"))
+    ).select(*keys, "_i", "_rank", "_r")
+    hits = (
+        rows.join(placed, [*keys, "_r"])
+        .filter((F.col("_rank") >= F.col("_cum") - F.col("_c")) & (F.col("_rank") < F.col("_cum")))
+        .select(*keys, "_i", "_rank", F.col("v").cast("double").alias("_v"))
+    )
+    lo = hits.select(*keys, "_i", F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = hits.select(*keys, "_i", F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
+    interp = (
+        targets.join(lo, [*keys, "_i", "_lo"]).join(hi, [*keys, "_i", "_hi"])
+        .withColumn("_val", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_pos") - F.col("_lo")))
+    )
+    out = interp.groupBy(*keys, "_n").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_i", "_val"))), lambda x: x["_val"]).alias("_p")
+    )
+    return out if had_keys else out.drop("_k")
+
+
+# Largest number of distinct values (estimated, per group) for which exact
+# percentiles are computed by Spark's in-memory ``percentile`` aggregate, whose
+# final merge holds one (value, count) entry per distinct value in one task.
+IN_MEMORY_DISTINCT_LIMIT = 1_000_000
+
+
+def percentile_frame(
+    values: DataFrame,
+    fractions: Sequence[float],
+    keys: Sequence[str] = (),
+    in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT,
+) -> DataFrame:
+    """Exact percentiles of ``values.v`` per key group: keys, ``_n`` and ``_p``.
+
+    The distinct-value count is estimated first (a HyperLogLog sketch per task,
+    one small aggregate). When every group stays within ``in_memory_limit``
+    distinct values, Spark's exact ``percentile`` aggregate is used (its memory
+    is bounded by that estimate); otherwise :func:`exact_percentiles` computes
+    the same result without holding a group's values in one task.
+    """
+    keys = list(keys)
+    present = values.filter(F.col("v").isNotNull())
+    sized = present.groupBy(*keys).agg(F.approx_count_distinct("v", 0.02).alias("_d"))
+    largest = sized.agg(F.max("_d")).first()[0] or 0
+    if largest * 1.1 <= in_memory_limit:
+        return present.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.percentile(F.col("v"), [float(p) for p in fractions]).alias("_p"),
+        )
+    return exact_percentiles(present, fractions, keys)
+
+
+def with_percentiles(
+    base: DataFrame,
+    values: DataFrame,
+    fractions: Sequence[float],
+    names: Sequence[str],
+    keys: Sequence[str] = (),
+    default: float | None = None,
+    in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT,
+) -> DataFrame:
+    """``base`` with exact percentiles of ``values.v`` added as columns ``names``.
+
+    Without ``keys`` both frames are one-group (``base`` is normally a one-row
+    aggregate); with keys, groups are matched on them. Groups without values
+    get ``default`` (NULL when None).
+    """
+    pct = percentile_frame(values, fractions, keys, in_memory_limit).drop("_n")
+    join_keys = list(keys)
+    if not join_keys:
+        base = base.withColumn("_k", F.lit(0))
+        pct = pct.withColumn("_k", F.lit(0))
+        join_keys = ["_k"]
+    out = base.join(pct, join_keys, "left")
+    cols = []
+    for i, name in enumerate(names):
+        c = F.get(F.col("_p"), i)
+        cols.append((F.coalesce(c, F.lit(default)) if default is not None else c).alias(name))
+    keep = [c for c in base.columns if c != "_k"]
+    return out.select(*keep, *cols)

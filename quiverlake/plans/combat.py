@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quiverlake.operators.cohort import NO_COHORT, Cohort, z
 from quiverlake.plans.overview import C, _count_if, _sum0
-from quiverlake.functions.stats import unpivot_row
+from quiverlake.functions.stats import unpivot_row, with_percentiles
 from quiverlake.tables import PlayerTables
 
 # Metrics with an exact percentile summary.
@@ -101,26 +101,21 @@ def metric_percentiles(t: PlayerTables, metric: str, cohort: Cohort = NO_COHORT)
     """Exact, linearly interpolated percentiles, extremes and mean of a metric
     over its positive values in the cohort; every column 0 when there are none.
 
-    Spark's exact ``percentile`` aggregates partially per task into value
-    counts, so memory follows the number of distinct values, not rows.
+    Percentiles are computed by the distributed exact method of
+    :func:`~quiverlake.functions.stats.exact_percentiles`, so no task holds
+    every distinct value of the metric.
     """
     _check_metric(metric, PERCENTILE_METRICS)
+    c = C(t, cohort)
     v = F.when(F.col(metric) > 0, F.col(metric))
-    row = C(t, cohort).agg(
-        F.min(v).cast("double").alias("p_min"),
-        F.percentile(v, list(PERCENTILE_FRACTIONS)).alias("_p"),
-        F.max(v).cast("double").alias("p_max"),
-        F.avg(v).alias("avg"),
-    )
-    return row.select(
-        F.coalesce(F.col("p_min"), F.lit(0.0)).alias("p_min"),
-        *[
-            F.coalesce(F.get(F.col("_p"), i), F.lit(0.0)).alias(name)
-            for i, name in enumerate(PERCENTILE_NAMES)
-        ],
-        F.coalesce(F.col("p_max"), F.lit(0.0)).alias("p_max"),
-        F.coalesce(F.col("avg"), F.lit(0.0)).alias("avg"),
+    row = c.agg(
+        F.coalesce(F.min(v).cast("double"), F.lit(0.0)).alias("p_min"),
+        F.coalesce(F.max(v).cast("double"), F.lit(0.0)).alias("p_max"),
+        F.coalesce(F.avg(v), F.lit(0.0)).alias("avg"),
     )
+    positive = c.filter(F.col(metric) > 0).select(F.col(metric).alias("v"))
+    row = with_percentiles(row, positive, PERCENTILE_FRACTIONS, PERCENTILE_NAMES, default=0.0)
+    return row.select("p_min", *PERCENTILE_NAMES, "p_max", "avg")
 
 
 def approx_metric_percentiles(
@@ -173,17 +168,12 @@ def top_players(t: PlayerTables, metric: str, n: int = 20, cohort: Cohort = NO_C
 
 def load_summary(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
     """Load samples and the mean, median and 90th percentile of the last load time."""
+    c = C(t, cohort)
     last = F.when(F.col("load_last_ms") > 0, F.col("load_last_ms"))
-    row = C(t, cohort).agg(
+    row = c.agg(
         _count_if(F.col("load_count") > 0).alias("players_with_load"),
         _sum0(F.col("load_count")).alias("total_samples"),
-        F.avg(last).alias("_avg"),
-        F.percentile(last, [0.5, 0.9]).alias("_p"),
-    )
-    return row.select(
-        "players_with_load",
-        "total_samples",
-        F.coalesce(F.col("_avg"), F.lit(0.0)).alias("avg_last_ms"),
-        F.coalesce(F.get(F.col("_p"), 0), F.lit(0.0)).alias("median_last_ms"),
-        F.coalesce(F.get(F.col("_p"), 1), F.lit(0.0)).alias("p90_last_ms"),
+        F.coalesce(F.avg(last), F.lit(0.0)).alias("avg_last_ms"),
     )
+    positive = c.filter(F.col("load_last_ms") > 0).select(F.col("load_last_ms").alias("v"))
+    return with_percentiles(row, positive, [0.5, 0.9], ["median_last_ms", "p90_last_ms"], default=0.0)

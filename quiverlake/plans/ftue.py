@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quiverlake.functions.stats import first_per_player, pct, round_half_even, unpivot_row
+from quiverlake.functions.stats import first_per_player, pct, round_half_even, unpivot_row, with_percentiles
 from quiverlake.operators.cohort import NO_COHORT, Cohort, inventory_openers, z
 from quiverlake.plans.overview import C, _count_if
 from quiverlake.tables import PlayerTables
@@ -72,12 +72,10 @@ def ftue_summary(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
     f = first_sessions(t, cohort)
     n = F.count(F.lit(1))
     g = games()
-    return f.agg(
+    row = f.agg(
         n.alias("players"),
         F.avg("duration_s").alias("avg_dur"),
-        F.percentile("duration_s", F.lit(0.5)).alias("median_dur"),
         F.avg(g).alias("avg_games"),
-        F.percentile(g, F.lit(0.5)).alias("median_games"),
         pct(_count_if(F.col("games_pvp") > 0), n).alias("pct_pvp"),
         pct(_count_if((F.col("wins_bot") + F.col("wins_pvp")) > 0), n).alias("pct_won"),
         pct(_count_if(F.col("ended_after_loss")), n).alias("pct_ended_loss"),
@@ -85,6 +83,12 @@ def ftue_summary(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
         F.avg("aim_shots").alias("avg_aim_shots"),
         F.avg("players_on_leave").alias("avg_players_on_leave"),
     )
+    row = with_percentiles(row, f.select(F.col("duration_s").alias("v")), [0.5], ["median_dur"])
+    row = with_percentiles(row, f.select(g.alias("v")), [0.5], ["median_games"])
+    return row.select(
+        "players", "avg_dur", "median_dur", "avg_games", "median_games", "pct_pvp", "pct_won",
+        "pct_ended_loss", "pct_left_mid", "avg_aim_shots", "avg_players_on_leave",
+    )
 
 
 def first_day_summary(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
@@ -254,13 +258,12 @@ def session_length_by_server_pop(t: PlayerTables, cohort: Cohort = NO_COHORT) ->
         F.col("players_on_leave").isNotNull() & F.col("duration_s").isNotNull()
     ).join(cohort_ids(t, cohort), "user_id", "left_semi")
     bucket, order = _binned(F.col("players_on_leave"), POPULATION_BINS, POPULATION_OVERFLOW, inclusive=True)
-    return (
-        rows.groupBy(bucket.alias("bucket"), order.cast("int").alias("ord"))
-        .agg(
-            F.count(F.lit(1)).alias("sessions"),
-            F.avg("duration_s").alias("avg_dur"),
-            F.percentile("duration_s", F.lit(0.5)).alias("median_dur"),
-            F.avg(games()).alias("avg_games"),
-        )
-        .orderBy("ord")
+    binned = rows.select(bucket.alias("bucket"), order.cast("int").alias("ord"), "duration_s", games().alias("_g"))
+    stats = binned.groupBy("bucket", "ord").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg("duration_s").alias("avg_dur"),
+        F.avg("_g").alias("avg_games"),
     )
+    durations = binned.select("bucket", "ord", F.col("duration_s").alias("v"))
+    out = with_percentiles(stats, durations, [0.5], ["median_dur"], keys=["bucket", "ord"])
+    return out.select("bucket", "ord", "sessions", "avg_dur", "median_dur", "avg_games").orderBy("ord")

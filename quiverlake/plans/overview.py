@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quiverlake.functions.stats import round_half_even, unpivot_row, utc_date
+from quiverlake.functions.stats import round_half_even, unpivot_row, utc_date, with_percentiles
 from quiverlake.operators.cohort import (
     NO_COHORT,
     PLAUSIBLE_PLAYTIME_LIMIT,
@@ -97,16 +97,18 @@ def kpi_aggregates(as_of: dt.datetime) -> list[Column]:
         tot("robux_purchases").alias("total_robux_purchases"),
         tot("playtime_seconds").alias("total_playtime_sec"),
         F.coalesce(F.avg(_positive("playtime_seconds", in_c)), F.lit(0.0)).alias("avg_playtime_sec"),
-        F.coalesce(F.percentile(_positive("playtime_seconds", in_c), F.lit(0.5)), F.lit(0.0)).alias(
-            "median_playtime_sec"
-        ),
         F.coalesce(F.avg(_positive("matches_played", in_c)), F.lit(0.0)).alias("avg_matches"),
-        F.coalesce(F.percentile(_positive("matches_played", in_c), F.lit(0.5)), F.lit(0.0)).alias(
-            "median_matches"
-        ),
     ]
 
 
+KPI_COLUMNS = (
+    "total_known", "total_fetched", "total_clean", "cohort_n", "played_1", "played_5", "won_1", "pvp_1",
+    "paying_players", "active_7d", "active_1d", "total_matches", "total_wins", "total_arrows_fired",
+    "total_arrows_hit", "total_coins", "total_robux_purchases", "total_playtime_sec", "avg_playtime_sec",
+    "median_playtime_sec", "avg_matches", "median_matches",
+)
+
+
 def aim_aggregates(in_c: Column) -> list[Column]:
     return [
         _sum0(F.when(in_c, F.col("aim_count"))).alias("shots"),
@@ -119,7 +121,12 @@ def aim_aggregates(in_c: Column) -> list[Column]:
 def kpi_summary(t: PlayerTables, cohort: Cohort = NO_COHORT, as_of: dt.datetime | None = None) -> DataFrame:
     """One row of headline counts, totals, means and medians."""
     as_of = t.resolve_as_of(as_of)
-    return flagged_players(t, cohort).agg(*kpi_aggregates(as_of))
+    flagged = flagged_players(t, cohort)
+    row = flagged.agg(*kpi_aggregates(as_of))
+    for col, name in (("playtime_seconds", "median_playtime_sec"), ("matches_played", "median_matches")):
+        positive = flagged.filter(F.col("_in_c") & (F.col(col) > 0)).select(F.col(col).alias("v"))
+        row = with_percentiles(row, positive, [0.5], [name], default=0.0)
+    return row.select(*KPI_COLUMNS)
 
 
 def aim_summary(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
