@@ -49,12 +49,19 @@ def first_per_player(rows: DataFrame, order: str = "idx") -> DataFrame:
     )
 
 
+def _single_group_key() -> Column:
+    """One group for ungrouped input. It is computed from the data (1 for every
+    non-NULL value) rather than a literal, so joins between the derived frames
+    stay keyed equi-joins instead of being folded into cartesian products."""
+    return F.col("v").isNotNull().cast("int")
+
+
 def _with_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Give an ungrouped frame a constant key so every step can group by keys."""
+    """Give an ungrouped frame a single group key so every step can group by keys."""
     keys = list(keys)
     if keys:
         return df, keys
-    return df.withColumn("_k", F.lit(0)), ["_k"]
+    return df.withColumn("_k", _single_group_key()), ["_k"]
 
 
 def _ranged_counts(values: DataFrame, keys: list[str], n_ranges: int, probes: DataFrame | None = None):
@@ -117,7 +124,7 @@ def count_at_most(
     had_keys = bool(keys)
     values, keys = _with_key(values, keys)
     if not had_keys:
-        probes = probes.withColumn("_k", F.lit(0))
+        probes = probes.withColumn("_k", _single_group_key())
     probe_values = probes.filter(F.col("v").isNotNull()).select(*keys, "v").distinct()
     rows, _ = _ranged_counts(values, keys, n_ranges, probe_values)
     counted = rows.filter(F.col("_is_probe") == 1).select(*keys, "v", F.col("_cum").alias("n_at_most"))
@@ -220,20 +227,21 @@ def with_percentiles(
 ) -> DataFrame:
     """``base`` with exact percentiles of ``values.v`` added as columns ``names``.
 
-    Without ``keys`` both frames are one-group (``base`` is normally a one-row
-    aggregate); with keys, groups are matched on them. Groups without values
-    get ``default`` (NULL when None).
+    Without ``keys``, ``base`` is a one-row aggregate; with keys, ``base`` has
+    one row per group and every group of ``values`` is one of them. The two are
+    combined by a union and a group-by (at most one row per key on each side),
+    not by a join. Groups without values get ``default`` (NULL when None).
     """
-    pct = percentile_frame(values, fractions, keys, in_memory_limit).drop("_n")
-    join_keys = list(keys)
-    if not join_keys:
-        base = base.withColumn("_k", F.lit(0))
-        pct = pct.withColumn("_k", F.lit(0))
-        join_keys = ["_k"]
-    out = base.join(pct, join_keys, "left")
+    keys = list(keys)
+    pct = percentile_frame(values, fractions, keys, in_memory_limit).select(*keys, "_p")
+    rest = [f for f in base.schema.fields if f.name not in keys]
+    left = base.select(*keys, *[f.name for f in rest], F.lit(None).cast("array<double>").alias("_p"))
+    right = pct.select(*keys, *[F.lit(None).cast(f.dataType).alias(f.name) for f in rest], "_p")
+    firsts = [F.first(f.name, ignorenulls=True).alias(f.name) for f in rest]
+    both = left.unionByName(right)
+    grouped = both.groupBy(*keys).agg(*firsts, F.first("_p", ignorenulls=True).alias("_p"))
     cols = []
     for i, name in enumerate(names):
         c = F.get(F.col("_p"), i)
         cols.append((F.coalesce(c, F.lit(default)) if default is not None else c).alias(name))
-    keep = [c for c in base.columns if c != "_k"]
-    return out.select(*keep, *cols)
+    return grouped.select(*[c for c in base.columns], *cols)

@@ -190,12 +190,13 @@ def upsert_players(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables(spark, source_dir).players
 
 
+# Column holding each child table's row key (besides user_id).
 CHILD_ROW_KEYS = {
-    "player_equipment": F.col("instance_id"),
-    "player_screen_opens": F.col("screen"),
-    "player_purchases": F.col("purchase_ix").cast("string"),
-    "player_sessions": F.col("idx").cast("string"),
-    "player_matches": F.col("idx").cast("string"),
+    "player_equipment": "instance_id",
+    "player_screen_opens": "screen",
+    "player_purchases": "purchase_ix",
+    "player_sessions": "idx",
+    "player_matches": "idx",
 }
 
 
@@ -204,7 +205,9 @@ def child_keys(children: dict[str, DataFrame]) -> DataFrame:
     out = None
     for name in CHILD_SCHEMAS:
         part = children[name].select(
-            F.lit(CHILD_SHORT_NAMES[name]).alias("child"), "user_id", CHILD_ROW_KEYS[name].alias("row_key")
+            F.lit(CHILD_SHORT_NAMES[name]).alias("child"),
+            "user_id",
+            F.col(CHILD_ROW_KEYS[name]).cast("string").alias("row_key"),
         )
         out = part if out is None else out.unionByName(part)
     return out

@@ -56,3 +56,14 @@ def test_analytics_plans_stay_in_the_jvm(spark, tables, build):
     text = plan_text(build(t, ids))
     for banned in BANNED:
         assert banned not in text
+
+
+def test_distributed_percentiles_use_keyed_joins_only(spark):
+    from quiverlake.functions.stats import count_at_most, exact_percentiles
+
+    values = spark.createDataFrame([(v,) for v in range(50)], "v bigint")
+    probes = spark.createDataFrame([(3, 10)], "pid int, v bigint")
+    for df in (exact_percentiles(values, [0.5]), count_at_most(values, probes)):
+        text = plan_text(df)
+        for banned in BANNED:
+            assert banned not in text
