@@ -7,6 +7,12 @@ import duckdb
 import pytest
 
 from quiverlake.sources import landed
+from quiverlake.operators.shred import flatten_players
+from quiverlake.operators.cohort import players_clean
+from quiverlake.operators.cohort_sql import COHORT_SQL
+from quiverlake.operators.shred_sql import SHRED_SQL
+from quiverlake.plans.overview import match_funnel
+from quiverlake.plans.overview_sql import OVERVIEW_SQL
 from quiverlake.sources.landed_sql import LANDED_SQL
 from quiverlake.plans.overview import status_counts
 from quiverlake.operators import state
@@ -56,13 +62,23 @@ def spark_rows(spark, folder, name):
     if name == "status_counts":
         players = state.build_players(entries, users)
         return status_counts(PlayerTables(players, *([players] * 5)))
+    if name in ("players_clean", "match_funnel"):
+        players = state.build_players(entries, users)
+        t = PlayerTables.from_dict({"players": players, **state.build_children(players)})
+        return players_clean(players) if name == "players_clean" else match_funnel(t)
+    if name == "flatten_players":
+        players = state.build_players(entries, users)
+        return flatten_players(players.filter("data IS NOT NULL").select("user_id", "data"))
     raise KeyError(name)
 
 
+REFERENCE_SQL = {**LANDED_SQL, **SHRED_SQL, **COHORT_SQL, **OVERVIEW_SQL}
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(LANDED_SQL))
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_matches_reference_sql(spark, data_dir, folder, name):
     path = os.path.join(data_dir, folder)
-    cols, expected = duck(path, LANDED_SQL[name])
+    cols, expected = duck(path, REFERENCE_SQL[name])
     got = spark_rows(spark, path, name).select(*cols).collect()
     assert bag(got) == bag(expected)
