@@ -99,3 +99,129 @@ FROM s
 """
 
 SHRED_SQL = {"flatten_players": FLATTEN_PLAYERS_SQL}
+
+
+def _text(j: str) -> str:
+    """Text of a JSON value: strings as stored, other scalars as their JSON text."""
+    return f"(CASE WHEN json_type({j}) IS NULL OR json_type({j}) = 'NULL' THEN NULL ELSE json_extract_string({j}, '$') END)"
+
+
+def _blank_null(expr: str) -> str:
+    return f"nullif({expr}, '')"
+
+
+def _field(cell: str, name: str) -> str:
+    return f"json_extract({cell}, '$.{name}')"
+
+
+EXPLODE_EQUIPMENT_SQL = f"""
+WITH s AS ({LATEST_OK_SAVES_SQL}),
+items AS (
+    SELECT s.user_id, e.key AS instance_id, e.value AS item, json_extract(s.data, '$.INVENTORY.equipped') AS equipped
+    FROM s, json_each(json_extract(s.data, '$.INVENTORY.equipment')) e
+    WHERE json_type(s.data, '$.INVENTORY.equipment') = 'OBJECT' AND e.type = 'OBJECT'
+)
+SELECT user_id, instance_id,
+       {_text(_field('item', 'item_id'))} AS item_id,
+       {_int(_field('item', 'level'), 'INTEGER')} AS level,
+       {_int(_field('item', 'rank'), 'INTEGER')} AS rank,
+       {_int(_field('item', 'dupes'), 'INTEGER')} AS dupes,
+       {_ts(_field('item', 'acquiredAt'))} AS acquired_at,
+       CASE WHEN json_type(equipped) = 'OBJECT' THEN (
+           SELECT max(q.key) FROM json_each(equipped) q
+           WHERE q.type = 'VARCHAR' AND json_extract_string(q.value, '$') = instance_id
+       ) END AS equipped_slot
+FROM items
+"""
+
+EXPLODE_SCREEN_OPENS_SQL = f"""
+WITH s AS ({LATEST_OK_SAVES_SQL})
+SELECT s.user_id, e.key AS screen, {_int('e.value', 'INTEGER')} AS opens
+FROM s, json_each(json_extract(s.data, '$.METRICS.engagement.screenOpens')) e
+WHERE json_type(s.data, '$.METRICS.engagement.screenOpens') = 'OBJECT'
+"""
+
+EXPLODE_PURCHASES_SQL = f"""
+WITH s AS ({LATEST_OK_SAVES_SQL})
+SELECT s.user_id, CAST(e.key AS INTEGER) AS purchase_ix,
+       {_text(_field('e.value', 'pid'))} AS product_id,
+       {_text(_field('e.value', 'key'))} AS grant_key,
+       {_ts(_field('e.value', 'ts'))} AS purchased_at
+FROM s, json_each(json_extract(s.data, '$.METRICS.monetization.purchaseLog')) e
+WHERE json_type(s.data, '$.METRICS.monetization.purchaseLog') = 'ARRAY' AND e.type = 'OBJECT'
+"""
+
+EXPLODE_MATCHES_SQL = f"""
+WITH s AS ({LATEST_OK_SAVES_SQL}),
+cells AS (
+    SELECT s.user_id, CAST(e.key AS INTEGER) AS pos, e.value AS m,
+           {_int(_field('e.value', 'idx'), 'INTEGER')} AS idx
+    FROM s, json_each(json_extract(s.data, '$.METRICS.matchLog')) e
+    WHERE json_type(s.data, '$.METRICS.matchLog') = 'ARRAY' AND e.type = 'OBJECT'
+),
+firsts AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id, idx ORDER BY pos) AS rn
+    FROM cells WHERE idx IS NOT NULL
+)
+SELECT user_id, idx,
+       {_int(_field('m', 'sessionIdx'), 'INTEGER')} AS session_idx,
+       {_ts(_field('m', 'ts'))} AS ts,
+       {_blank_null(_text(_field('m', 'mode')))} AS mode,
+       {_blank_null(_text(_field('m', 'map')))} AS map,
+       {_int(_field('m', 'durationS'), 'INTEGER')} AS duration_s,
+       {_int(_field('m', 'oppPower'), 'INTEGER')} AS opp_power,
+       {_int(_field('m', 'myPower'), 'INTEGER')} AS my_power,
+       {_int(_field('m', 'result'), 'INTEGER')} AS result
+FROM firsts WHERE rn = 1
+"""
+
+_SESSION_INTS = (
+    ("since_first", "sinceFirst"), ("duration_s", "durationS"), ("games_bot", "gamesBot"),
+    ("games_pvp", "gamesPvp"), ("wins_bot", "winsBot"), ("wins_pvp", "winsPvp"),
+    ("losses_bot", "lossesBot"), ("losses_pvp", "lossesPvp"), ("ties_bot", "tiesBot"),
+    ("ties_pvp", "tiesPvp"), ("aim_shots", "aimShots"), ("last_result", "lastResult"),
+    ("opp_power_n", "oppPowerN"), ("my_power_n", "myPowerN"),
+    ("loss_streak_at_leave", "lossStreakAtLeave"), ("players_on_leave", "playersOnLeave"),
+)
+
+MERGE_SESSIONS_SQL = f"""
+WITH s AS ({LATEST_OK_SAVES_SQL}),
+cells AS (
+    SELECT s.user_id, 0 AS src, 0 AS pos, json_extract(s.data, '$.METRICS.firstSession') AS c
+    FROM s WHERE json_type(s.data, '$.METRICS.firstSession') = 'OBJECT'
+    UNION ALL
+    SELECT s.user_id, 1, CAST(e.key AS INTEGER), e.value
+    FROM s, json_each(json_extract(s.data, '$.METRICS.first7Days')) e
+    WHERE json_type(s.data, '$.METRICS.first7Days') = 'ARRAY' AND e.type = 'OBJECT'
+    UNION ALL
+    SELECT s.user_id, 2, CAST(e.key AS INTEGER), e.value
+    FROM s, json_each(json_extract(s.data, '$.METRICS.recentSessions')) e
+    WHERE json_type(s.data, '$.METRICS.recentSessions') = 'ARRAY' AND e.type = 'OBJECT'
+),
+keyed AS (SELECT *, {_int(_field('c', 'idx'), 'INTEGER')} AS idx FROM cells),
+firsts AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id, idx ORDER BY src, pos) AS rn
+    FROM keyed WHERE idx IS NOT NULL
+)
+SELECT user_id, idx,
+       {_ts(_field('c', 'ts'))} AS ts,
+       {", ".join(f"{_int(_field('c', f), 'INTEGER')} AS {n}" for n, f in _SESSION_INTS)},
+       {_truthy(_field('c', 'clickedPlay'))} AS clicked_play,
+       {_double(_field('c', 'aimTimeS'))} AS aim_time_s,
+       {_truthy(_field('c', 'endedAfterLoss'))} AS ended_after_loss,
+       {_int(_field('c', 'oppPowerSum'))} AS opp_power_sum,
+       {_int(_field('c', 'myPowerSum'))} AS my_power_sum,
+       {_blank_null(_text(_field('c', 'lastMap')))} AS last_map,
+       {_truthy(_field('c', 'leftMidMatch'))} AS left_mid_match
+FROM firsts WHERE rn = 1
+"""
+
+SHRED_SQL.update(
+    {
+        "explode_equipment": EXPLODE_EQUIPMENT_SQL,
+        "explode_screen_opens": EXPLODE_SCREEN_OPENS_SQL,
+        "explode_purchases": EXPLODE_PURCHASES_SQL,
+        "explode_matches": EXPLODE_MATCHES_SQL,
+        "merge_sessions": MERGE_SESSIONS_SQL,
+    }
+)

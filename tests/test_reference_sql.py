@@ -66,6 +66,15 @@ def spark_rows(spark, folder, name):
         players = state.build_players(entries, users)
         t = PlayerTables.from_dict({"players": players, **state.build_children(players)})
         return players_clean(players) if name == "players_clean" else match_funnel(t)
+    children = {
+        "explode_equipment": "player_equipment",
+        "explode_screen_opens": "player_screen_opens",
+        "explode_purchases": "player_purchases",
+        "explode_matches": "player_matches",
+        "merge_sessions": "player_sessions",
+    }
+    if name in children:
+        return state.build_child(state.build_players(entries, users), children[name])
     if name == "flatten_players":
         players = state.build_players(entries, users)
         return flatten_players(players.filter("data IS NOT NULL").select("user_id", "data"))
