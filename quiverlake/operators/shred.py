@@ -97,9 +97,9 @@ def column_expr(data: Column, col: SaveColumn) -> Column:
 
 
 def flatten_columns(data: Column | str = "data") -> list[Column]:
-    """All 64 flattened players columns of a save column."""
+    """All 64 flattened players columns of a save column; all NULL without a save."""
     d = F.col(data) if isinstance(data, str) else data
-    return [column_expr(d, c) for c in PLAYER_COLUMNS]
+    return [F.when(d.isNotNull(), column_expr(d, c)).alias(c.name) for c in PLAYER_COLUMNS]
 
 
 def flatten_players(saves: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ SELECT s.user_id,
        {_int(_at('$.STATS.aggregate.losses'), 'INTEGER')} AS losses,
        {_int(_at('$.METRICS.sessions.totalPlaytime'))} AS playtime_seconds,
        {_ts(_at('$.METRICS.sessions.firstJoinDate'))} AS first_join_at,
-       CAST({_ts(_at('$.METRICS.sessions.firstJoinDate'))} AS DATE) AS join_date,
+       CAST({_ts(_at('$.METRICS.sessions.firstJoinDate'))} AT TIME ZONE 'UTC' AS DATE) AS join_date,
        {_ts(_at('$.METRICS.sessions.lastJoinDate'))} AS last_join_at,
        CASE WHEN json_type({_at('$.INVENTORY.equipment')}) = 'OBJECT'
             THEN len(json_keys({_at('$.INVENTORY.equipment')})) ELSE 0 END AS items_owned,

@@ -170,3 +170,10 @@ def test_evolve_schema_is_idempotent(spark):
 
     assert shape(once) == shape(twice) == shape(players.select(*once.columns))
     assert once.first().first_day_recorded is None
+
+
+def test_flattened_columns_are_null_without_a_save(spark):
+    rows = [entry("DATA/31313", None, None, ts(1)), entry("DATA/32323", "1", "[]", ts(1))]
+    for p in state.build_players(entries_df(spark, rows), users_df(spark)).collect():
+        assert p.data is None
+        assert (p.items_owned, p.chest_opens_total, p.first_day_recorded, p.aim_buckets) == (None,) * 4

@@ -1,4 +1,4 @@
-"""Landed-table queries against their DuckDB reference SQL on the test tables."""
+"""Every query with reference SQL (DuckDB) against that SQL on the test tables."""
 
 import datetime as dt
 import os
@@ -8,10 +8,10 @@ import pytest
 
 from quiverlake.sources import landed
 from quiverlake.operators.shred import flatten_players
-from quiverlake.operators.cohort import players_clean
 from quiverlake.operators.cohort_sql import COHORT_SQL
+from quiverlake.operators.players_sql import PLAYERS_SQL
 from quiverlake.operators.shred_sql import SHRED_SQL
-from quiverlake.plans.overview import match_funnel
+from quiverlake.plans import combat_sql, economy_sql, engagement_sql, ftue_sql
 from quiverlake.plans.overview_sql import OVERVIEW_SQL
 from quiverlake.sources.landed_sql import LANDED_SQL
 from quiverlake.plans.overview import status_counts
@@ -22,6 +22,10 @@ FOLDERS = ("sf0.01", "odd")
 
 
 def norm(v):
+    if isinstance(v, float):
+        return round(v, 6) + 0.0
+    if isinstance(v, list):
+        return tuple(norm(x) for x in v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -35,7 +39,7 @@ def bag(rows):
 
 def duck(folder, sql):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'America/New_York'")
     for name in ("entries", "users", "watchlist", "products"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     cur = con.execute(sql)
@@ -62,10 +66,6 @@ def spark_rows(spark, folder, name):
     if name == "status_counts":
         players = state.build_players(entries, users)
         return status_counts(PlayerTables(players, *([players] * 5)))
-    if name in ("players_clean", "match_funnel"):
-        players = state.build_players(entries, users)
-        t = PlayerTables.from_dict({"players": players, **state.build_children(players)})
-        return players_clean(players) if name == "players_clean" else match_funnel(t)
     children = {
         "explode_equipment": "player_equipment",
         "explode_screen_opens": "player_screen_opens",
@@ -75,13 +75,27 @@ def spark_rows(spark, folder, name):
     }
     if name in children:
         return state.build_child(state.build_players(entries, users), children[name])
+    if name == "upsert_players":
+        return state.build_players(entries, users)
     if name == "flatten_players":
         players = state.build_players(entries, users)
         return flatten_players(players.filter("data IS NOT NULL").select("user_id", "data"))
-    raise KeyError(name)
-
-
-REFERENCE_SQL = {**LANDED_SQL, **SHRED_SQL, **COHORT_SQL, **OVERVIEW_SQL}
+    from quiverlake import jobs
+
+    return getattr(jobs, name)(spark, folder)
+
+
+REFERENCE_SQL = {
+    **LANDED_SQL,
+    **SHRED_SQL,
+    **COHORT_SQL,
+    **OVERVIEW_SQL,
+    **PLAYERS_SQL,
+    **combat_sql.SQL,
+    **economy_sql.SQL,
+    **engagement_sql.SQL,
+    **ftue_sql.SQL,
+}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
