@@ -19,6 +19,7 @@ Defaults used when a job needs a parameter:
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 
@@ -73,7 +74,8 @@ def published_snapshot(spark: SparkSession, source_dir: str, refresh: bool = Fal
     store = store_for(spark, source_dir)
     key = (store.root, os.path.abspath(source_dir))
     if not refresh and key in _RESOLVED:
-        return _RESOLVED[key]
+        # Rebind to the caller's session: the one that resolved it may be gone.
+        return dataclasses.replace(_RESOLVED[key], spark=spark)
     tag = "build:" + _fingerprint(spark, source_dir)
     snap = store.find(tag)
     if snap is None:
