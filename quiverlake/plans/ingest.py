@@ -30,7 +30,7 @@ from quiverlake.sources.landed import (
     export_label,
     classify_fetch,
 )
-from quiverlake.sources.snapshot import Snapshot, SnapshotStore, max_fetched_micros
+from quiverlake.sources.snapshot import Snapshot, SnapshotStore, max_fetched_micros, path_key
 from quiverlake.tables import PlayerTables, export_close_of
 
 STATUSES = ("ok", "empty", "failed", "unfetched")
@@ -78,6 +78,11 @@ def apply_batch(
     if prior is None:
         return refresh_player_tables(store, batch_entries, users, tag)
     players, changed = state.merge_players(prior.table("players"), batch_entries, users)
+    # The ids whose save changed feed all six writes: materialise them once
+    # (a small table on shared storage) instead of re-deriving them per write.
+    changed_path = f"{store.root}/_batches/{path_key(tag)}/changed"
+    changed.write.mode("overwrite").parquet(changed_path)
+    changed = store.spark.read.schema("user_id bigint").parquet(changed_path)
     batch_max = max_fetched_micros(batch_entries)
     candidates = [m for m in (prior.max_fetched_micros, batch_max) if m is not None]
     newest = max(candidates) if candidates else None

@@ -215,10 +215,18 @@ def key_candidates(ids: DataFrame) -> DataFrame:
 
 
 def locate_player_entries(entries: DataFrame, ids: DataFrame) -> DataFrame:
-    """Non-NULL entries, in any store, whose key fills a template with a given id."""
+    """Non-NULL entries, in any store, whose key fills a template with a given id.
+
+    Every template key contains the id's digits, and player ids have five or
+    more, so entries are first narrowed to keys holding such a digit run. That
+    drops version keys such as ``"1"``, which every player store shares and
+    which would otherwise pile into one task of the join on ``entry_key``.
+    """
     cands = key_candidates(ids.select("user_id").distinct())
     hits = entries.filter(
-        F.col("payload").isNotNull() & F.col("entry_key").isNotNull()
+        F.col("payload").isNotNull()
+        & F.col("entry_key").isNotNull()
+        & F.col("entry_key").rlike("[0-9]{5,}")
     ).join(cands, F.col("entry_key") == F.col("candidate_key"), "inner")
     return hits.select(
         "user_id", "store_name", "entry_key", "fetched_at", "template", "payload"

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,19 +136,30 @@ class SnapshotStore:
         the snapshot being written and returns one, so later tables can be
         derived from earlier ones as written (the save is parsed only once).
         """
-        existing = self.find(tag)
-        if existing is not None:
-            return existing
-        latest = self.latest()
-        version = (latest.version + 1) if latest else 1
+        rows = self._manifests()
+        same = [r for r in rows if r.tag == tag]
+        if same:
+            return self._snapshot(max(same, key=lambda r: r.version))
+        version = max((r.version for r in rows), default=0) + 1
         snap = Snapshot(self.spark, f"{self.root}/v{version:010d}", version, tag)
-        counts = {}
-        for name in TABLE_NAMES:
+
+        def write(name: str) -> tuple[str, int]:
             df = tables[name]
             if callable(df):
                 df = df(snap)
             df.write.mode("overwrite").parquet(f"{snap.path}/{name}")
-            counts[name] = snap.table(name).count()
+            return name, snap.table(name).count()
+
+        # Tables given as DataFrames first, then those derived from them; each
+        # group is written as concurrent Spark jobs.
+        direct = [n for n in TABLE_NAMES if not callable(tables[n])]
+        derived = [n for n in TABLE_NAMES if callable(tables[n])]
+        counts = {}
+        for group in (direct, derived):
+            if not group:
+                continue
+            with ThreadPoolExecutor(max_workers=len(group)) as pool:
+                counts.update(dict(pool.map(write, group)))
         manifest = self.spark.createDataFrame(
             [(version, tag, json.dumps(counts), max_fetched_micros)], MANIFEST_SCHEMA
         )
