@@ -41,9 +41,6 @@ from quiverlake.sources.snapshot import (
 )
 from quiverlake.tables import PlayerTables, export_close_of
 
-INPUTS = ("entries", "users", "products", "watchlist")
-
-
 def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return landed.read_table(spark, source_dir, name)
 
@@ -215,12 +212,9 @@ def child_keys(children: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _children(t: PlayerTables) -> dict[str, DataFrame]:
-    return {n: t.child(n) for n in CHILD_SCHEMAS}
-
-
 def replace_children(spark: SparkSession, source_dir: str) -> DataFrame:
-    return child_keys(_children(tables(spark, source_dir)))
+    t = tables(spark, source_dir)
+    return child_keys({n: t.child(n) for n in CHILD_SCHEMAS})
 
 
 def refresh_player_tables(spark: SparkSession, source_dir: str) -> DataFrame:

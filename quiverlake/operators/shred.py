@@ -31,7 +31,6 @@ EQUIPMENT_PATH = "$.INVENTORY.equipment"
 EQUIPPED_PATH = "$.INVENTORY.equipped"
 SCREEN_OPENS_PATH = "$.METRICS.engagement.screenOpens"
 PURCHASE_LOG_PATH = "$.METRICS.monetization.purchaseLog"
-CHEST_OPENS_PATH = "$.METRICS.monetization.chestOpens"
 MATCH_LOG_PATH = "$.METRICS.matchLog"
 SESSION_SOURCES = ("$.METRICS.first7Days", "$.METRICS.recentSessions")
 FIRST_SESSION_PATH = "$.METRICS.firstSession"

@@ -94,7 +94,8 @@ def combine_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def name_columns(users: DataFrame, has_attempt: Column) -> list[Column]:
+def name_columns(has_attempt: Column) -> list[Column]:
+    """Directory names, only for players with at least one attempt."""
     return [
         F.when(has_attempt, F.col("_u.username")).alias("username"),
         F.when(has_attempt, F.col("_u.display_name")).alias("display_name"),
@@ -110,7 +111,7 @@ def players_from_partials(partials: DataFrame, users: DataFrame) -> DataFrame:
     has_attempt = F.col("_p.last_fetched_at").isNotNull()
     out = joined.select(
         F.col("_p.user_id").alias("user_id"),
-        *name_columns(users, has_attempt),
+        *name_columns(has_attempt),
         F.col("_p.discovered_at").alias("discovered_at"),
         F.col("_p.last_fetched_at").alias("last_fetched_at"),
         F.col("_p.status").alias("status"),

@@ -137,15 +137,6 @@ def attempt_status(version: Column, payload: Column, parsed: Column) -> Column:
     )
 
 
-def classified_attempts(entries: DataFrame) -> DataFrame:
-    """``latest_save`` rows with the decoded save and the attempt's status."""
-    latest = latest_save(entries)
-    parsed = F.try_parse_json("payload")
-    return latest.withColumn("parsed", parsed).withColumn(
-        "status", attempt_status(F.col("version"), F.col("payload"), F.col("parsed"))
-    )
-
-
 def classify_fetch(entries: DataFrame) -> DataFrame:
     """One row per fetch attempt: ``user_id``, ``fetched_at`` and its status."""
     latest = latest_save(entries)
