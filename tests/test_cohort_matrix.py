@@ -1,0 +1,100 @@
+"""Cohort-aware analytics under an active and an empty cohort, against their
+reference SQL with the same cohort terms added to its clean-player set."""
+
+import datetime as dt
+import os
+
+import pytest
+
+from quiverlake import jobs
+from quiverlake.operators.cohort import Cohort
+from quiverlake.operators.shred_sql import EXPLODE_SCREEN_OPENS_SQL
+from quiverlake.plans import combat, combat_sql, economy, economy_sql, engagement, engagement_sql, ftue, ftue_sql
+from quiverlake.plans import overview, overview_sql
+
+from test_reference_sql import bag, duck
+
+CLEAN_WHERE = "WHERE status = 'ok' AND coalesce(playtime_seconds, 0) < 864000000"
+
+ACTIVE = Cohort(
+    join_from=dt.date(2026, 4, 10),
+    join_to=dt.date(2026, 6, 10),
+    min_playtime_min=1,
+    max_playtime_h=50,
+    min_matches=1,
+    played_pvp=True,
+    opened_inventory=True,
+)
+ACTIVE_SQL = (
+    " AND join_date >= DATE '2026-04-10' AND join_date <= DATE '2026-06-10'"
+    " AND playtime_seconds >= 60 AND playtime_seconds <= 180000"
+    " AND coalesce(matches_played, 0) >= 1 AND coalesce(pvp_matches, 0) > 0"
+    f" AND user_id IN (SELECT user_id FROM ({EXPLODE_SCREEN_OPENS_SQL}) WHERE screen = 'Inventory')"
+)
+EMPTY = Cohort(min_matches=10**9)
+EMPTY_SQL = " AND coalesce(matches_played, 0) >= 1000000000"
+
+# Analytics over the cohort's players (child-row analytics use every row when
+# no term is active, so they are covered by the reference SQL tests instead).
+CASES = {
+    "kpi_summary": (overview.kpi_summary, overview_sql.KPI_SUMMARY_SQL),
+    "match_funnel": (overview.match_funnel, overview_sql.MATCH_FUNNEL_SQL),
+    "click_funnel": (overview.click_funnel, overview_sql.CLICK_FUNNEL_SQL),
+    "daily_signups": (overview.daily_signups, overview_sql.DAILY_SIGNUPS_SQL),
+    "daily_active": (overview.daily_active, overview_sql.DAILY_ACTIVE_SQL),
+    "aim_summary": (overview.aim_summary, overview_sql.AIM_SUMMARY_SQL),
+    "bucket_totals": (lambda t, c: overview.bucket_totals(t, "aim_buckets", c), overview_sql.BUCKET_TOTALS_SQL),
+    "headline_ratios": (overview.headline_ratios, overview_sql.HEADLINE_RATIOS_SQL),
+    "combat_stats": (combat.combat_stats, combat_sql.COMBAT_STATS_SQL),
+    "mode_split": (combat.mode_split, combat_sql.MODE_SPLIT_SQL),
+    "metric_percentiles": (
+        lambda t, c: combat.metric_percentiles(t, "playtime_seconds", c),
+        combat_sql.METRIC_PERCENTILES_SQL,
+    ),
+    "top_players": (lambda t, c: combat.top_players(t, "wins", 20, c), combat_sql.TOP_PLAYERS_SQL),
+    "load_summary": (combat.load_summary, combat_sql.LOAD_SUMMARY_SQL),
+    "currency_stats": (economy.currency_stats, economy_sql.CURRENCY_STATS_SQL),
+    "equipped_breakdown": (lambda t, c: economy.equipped_breakdown(t, "Bow", c), economy_sql.EQUIPPED_BREAKDOWN_SQL),
+    "monetization_summary": (economy.monetization_summary, economy_sql.MONETIZATION_SUMMARY_SQL),
+    "chest_opens_breakdown": (economy.chest_opens_breakdown, economy_sql.CHEST_OPENS_BREAKDOWN_SQL),
+    "purchasers": (lambda t, c: economy.purchasers(t, 50, c), economy_sql.PURCHASERS_SQL),
+    "chest_progress_summary": (economy.chest_progress_summary, economy_sql.CHEST_PROGRESS_SUMMARY_SQL),
+    "engagement_stats": (engagement.engagement_stats, engagement_sql.ENGAGEMENT_STATS_SQL),
+    "playtime_survival": (engagement.playtime_survival, engagement_sql.PLAYTIME_SURVIVAL_SQL),
+    "retention_by_signup": (engagement.retention_by_signup, engagement_sql.RETENTION_BY_SIGNUP_SQL),
+    "player_search": (lambda t, c: engagement.player_search(t, "", 30, c), engagement_sql.PLAYER_SEARCH_SQL),
+    "ftue_summary": (ftue.ftue_summary, ftue_sql.FTUE_SUMMARY_SQL),
+    "first_day_summary": (ftue.first_day_summary, ftue_sql.FIRST_DAY_SUMMARY_SQL),
+    "first_session_duration_dist": (ftue.first_session_duration_dist, ftue_sql.FIRST_SESSION_DURATION_DIST_SQL),
+    "first_session_games_dist": (ftue.first_session_games_dist, ftue_sql.FIRST_SESSION_GAMES_DIST_SQL),
+    "ftue_first_matches": (lambda t, c: ftue.ftue_first_matches(t, 3, c), ftue_sql.FTUE_FIRST_MATCHES_SQL),
+    "first_match_outcome_retention": (
+        ftue.first_match_outcome_retention,
+        ftue_sql.FIRST_MATCH_OUTCOME_RETENTION_SQL,
+    ),
+    "ftue_reach_funnel": (ftue.ftue_reach_funnel, ftue_sql.FTUE_REACH_FUNNEL_SQL),
+    "stayers_vs_quitters": (ftue.stayers_vs_quitters, ftue_sql.STAYERS_VS_QUITTERS_SQL),
+    "early_match_matchmaking": (
+        lambda t, c: ftue.early_match_matchmaking(t, 5, c),
+        ftue_sql.EARLY_MATCH_MATCHMAKING_SQL,
+    ),
+    "session_length_by_server_pop": (
+        ftue.session_length_by_server_pop,
+        ftue_sql.SESSION_LENGTH_BY_SERVER_POP_SQL,
+    ),
+}
+
+
+@pytest.mark.parametrize("which", ["active", "empty"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_cohort_matrix(spark, data_dir, name, which):
+    folder = os.path.join(data_dir, "sf0.01")
+    build, sql = CASES[name]
+    cohort, extra = (ACTIVE, ACTIVE_SQL) if which == "active" else (EMPTY, EMPTY_SQL)
+    assert CLEAN_WHERE in sql
+    cols, expected = duck(folder, sql.replace(CLEAN_WHERE, CLEAN_WHERE + extra))
+    t = jobs.tables(spark, folder)
+    got = build(t, cohort).select(*cols).collect()
+    assert bag(got) == bag(expected)
+    if which == "active":
+        assert build(t, cohort).count() >= 0
