@@ -328,130 +328,132 @@ def adhoc_sql(spark: SparkSession, source_dir: str, sql: str = DEFAULT_ADHOC_SQL
 
 
 # ---------------------------------------------------------------- analytics
+# Keyword parameters (cohort=Cohort(...), as_of=..., n=..., ...) pass through
+# to the analytic of the same name in quiverlake.plans.
 
 
 def _t(spark, source_dir) -> PlayerTables:
     return tables(spark, source_dir)
 
 
-def status_counts(spark, source_dir):
-    return overview.status_counts(_t(spark, source_dir))
+def status_counts(spark, source_dir, **params):
+    return overview.status_counts(_t(spark, source_dir), **params)
 
 
-def kpi_summary(spark, source_dir):
-    return overview.kpi_summary(_t(spark, source_dir))
+def kpi_summary(spark, source_dir, **params):
+    return overview.kpi_summary(_t(spark, source_dir), **params)
 
 
-def headline_ratios(spark, source_dir):
-    return overview.headline_ratios(_t(spark, source_dir))
+def headline_ratios(spark, source_dir, **params):
+    return overview.headline_ratios(_t(spark, source_dir), **params)
 
 
-def match_funnel(spark, source_dir):
-    return overview.match_funnel(_t(spark, source_dir))
+def match_funnel(spark, source_dir, **params):
+    return overview.match_funnel(_t(spark, source_dir), **params)
 
 
-def click_funnel(spark, source_dir):
-    return overview.click_funnel(_t(spark, source_dir))
+def click_funnel(spark, source_dir, **params):
+    return overview.click_funnel(_t(spark, source_dir), **params)
 
 
-def daily_signups(spark, source_dir):
-    return overview.daily_signups(_t(spark, source_dir))
+def daily_signups(spark, source_dir, **params):
+    return overview.daily_signups(_t(spark, source_dir), **params)
 
 
-def daily_active(spark, source_dir):
-    return overview.daily_active(_t(spark, source_dir))
+def daily_active(spark, source_dir, **params):
+    return overview.daily_active(_t(spark, source_dir), **params)
 
 
-def bucket_totals(spark, source_dir, col: str = "aim_buckets"):
-    return overview.bucket_totals(_t(spark, source_dir), col)
+def bucket_totals(spark, source_dir, col: str = "aim_buckets", **params):
+    return overview.bucket_totals(_t(spark, source_dir), col, **params)
 
 
-def aim_summary(spark, source_dir):
-    return overview.aim_summary(_t(spark, source_dir))
+def aim_summary(spark, source_dir, **params):
+    return overview.aim_summary(_t(spark, source_dir), **params)
 
 
-def combat_stats(spark, source_dir):
-    return combat.combat_stats(_t(spark, source_dir))
+def combat_stats(spark, source_dir, **params):
+    return combat.combat_stats(_t(spark, source_dir), **params)
 
 
-def mode_split(spark, source_dir):
-    return combat.mode_split(_t(spark, source_dir))
+def mode_split(spark, source_dir, **params):
+    return combat.mode_split(_t(spark, source_dir), **params)
 
 
-def metric_percentiles(spark, source_dir, metric: str = "playtime_seconds"):
-    return combat.metric_percentiles(_t(spark, source_dir), metric)
+def metric_percentiles(spark, source_dir, metric: str = "playtime_seconds", **params):
+    return combat.metric_percentiles(_t(spark, source_dir), metric, **params)
 
 
-def approx_metric_percentiles(spark, source_dir, metric: str = "playtime_seconds"):
-    return combat.approx_metric_percentiles(_t(spark, source_dir), metric)
+def approx_metric_percentiles(spark, source_dir, metric: str = "playtime_seconds", **params):
+    return combat.approx_metric_percentiles(_t(spark, source_dir), metric, **params)
 
 
-def top_players(spark, source_dir, metric: str = "wins", n: int = 20):
-    return combat.top_players(_t(spark, source_dir), metric, n)
+def top_players(spark, source_dir, metric: str = "wins", n: int = 20, **params):
+    return combat.top_players(_t(spark, source_dir), metric, n, **params)
 
 
-def load_summary(spark, source_dir):
-    return combat.load_summary(_t(spark, source_dir))
+def load_summary(spark, source_dir, **params):
+    return combat.load_summary(_t(spark, source_dir), **params)
 
 
-def currency_stats(spark, source_dir):
-    return economy.currency_stats(_t(spark, source_dir))
+def currency_stats(spark, source_dir, **params):
+    return economy.currency_stats(_t(spark, source_dir), **params)
 
 
-def equipped_breakdown(spark, source_dir, slot: str = "Bow"):
-    return economy.equipped_breakdown(_t(spark, source_dir), slot)
+def equipped_breakdown(spark, source_dir, slot: str = "Bow", **params):
+    return economy.equipped_breakdown(_t(spark, source_dir), slot, **params)
 
 
-def item_popularity(spark, source_dir):
-    return economy.item_popularity(_t(spark, source_dir))
+def item_popularity(spark, source_dir, **params):
+    return economy.item_popularity(_t(spark, source_dir), **params)
 
 
-def monetization_summary(spark, source_dir):
-    return economy.monetization_summary(_t(spark, source_dir))
+def monetization_summary(spark, source_dir, **params):
+    return economy.monetization_summary(_t(spark, source_dir), **params)
 
 
-def chest_opens_breakdown(spark, source_dir):
-    return economy.chest_opens_breakdown(_t(spark, source_dir))
+def chest_opens_breakdown(spark, source_dir, **params):
+    return economy.chest_opens_breakdown(_t(spark, source_dir), **params)
 
 
-def purchasers(spark, source_dir):
-    return economy.purchasers(_t(spark, source_dir))
+def purchasers(spark, source_dir, **params):
+    return economy.purchasers(_t(spark, source_dir), **params)
 
 
-def chest_progress_summary(spark, source_dir):
-    return economy.chest_progress_summary(_t(spark, source_dir))
+def chest_progress_summary(spark, source_dir, **params):
+    return economy.chest_progress_summary(_t(spark, source_dir), **params)
 
 
-def chest_progression(spark, source_dir):
-    return economy.chest_progression(_t(spark, source_dir))
+def chest_progression(spark, source_dir, **params):
+    return economy.chest_progression(_t(spark, source_dir), **params)
 
 
-def product_breakdown(spark, source_dir):
-    return economy.product_breakdown(_t(spark, source_dir))
+def product_breakdown(spark, source_dir, **params):
+    return economy.product_breakdown(_t(spark, source_dir), **params)
 
 
-def label_purchases(spark, source_dir):
-    return economy.label_purchases(_t(spark, source_dir), read(spark, source_dir, "products"))
+def label_purchases(spark, source_dir, **params):
+    return economy.label_purchases(_t(spark, source_dir), read(spark, source_dir, "products"), **params)
 
 
-def screen_open_aggregates(spark, source_dir):
-    return engagement.screen_open_aggregates(_t(spark, source_dir))
+def screen_open_aggregates(spark, source_dir, **params):
+    return engagement.screen_open_aggregates(_t(spark, source_dir), **params)
 
 
-def engagement_stats(spark, source_dir):
-    return engagement.engagement_stats(_t(spark, source_dir))
+def engagement_stats(spark, source_dir, **params):
+    return engagement.engagement_stats(_t(spark, source_dir), **params)
 
 
-def playtime_survival(spark, source_dir):
-    return engagement.playtime_survival(_t(spark, source_dir))
+def playtime_survival(spark, source_dir, **params):
+    return engagement.playtime_survival(_t(spark, source_dir), **params)
 
 
-def retention_by_signup(spark, source_dir):
-    return engagement.retention_by_signup(_t(spark, source_dir))
+def retention_by_signup(spark, source_dir, **params):
+    return engagement.retention_by_signup(_t(spark, source_dir), **params)
 
 
-def player_search(spark, source_dir, q: str = ""):
-    return engagement.player_search(_t(spark, source_dir), q)
+def player_search(spark, source_dir, q: str = "", **params):
+    return engagement.player_search(_t(spark, source_dir), q, **params)
 
 
 def _watchlist(spark, source_dir) -> DataFrame:
@@ -470,52 +472,52 @@ def player_screen_opens(spark, source_dir):
     return engagement.player_screen_opens(_t(spark, source_dir), _watchlist(spark, source_dir))
 
 
-def player_percentile(spark, source_dir, metric: str = "wins"):
-    return engagement.player_percentile(_t(spark, source_dir), _watchlist(spark, source_dir), metric)
+def player_percentile(spark, source_dir, metric: str = "wins", **params):
+    return engagement.player_percentile(_t(spark, source_dir), _watchlist(spark, source_dir), metric, **params)
 
 
-def profile_percentiles(spark, source_dir):
-    return engagement.profile_percentiles(_t(spark, source_dir), _watchlist(spark, source_dir))
+def profile_percentiles(spark, source_dir, **params):
+    return engagement.profile_percentiles(_t(spark, source_dir), _watchlist(spark, source_dir), **params)
 
 
-def ftue_summary(spark, source_dir):
-    return ftue.ftue_summary(_t(spark, source_dir))
+def ftue_summary(spark, source_dir, **params):
+    return ftue.ftue_summary(_t(spark, source_dir), **params)
 
 
-def first_day_summary(spark, source_dir):
-    return ftue.first_day_summary(_t(spark, source_dir))
+def first_day_summary(spark, source_dir, **params):
+    return ftue.first_day_summary(_t(spark, source_dir), **params)
 
 
-def first_session_duration_dist(spark, source_dir):
-    return ftue.first_session_duration_dist(_t(spark, source_dir))
+def first_session_duration_dist(spark, source_dir, **params):
+    return ftue.first_session_duration_dist(_t(spark, source_dir), **params)
 
 
-def first_session_games_dist(spark, source_dir):
-    return ftue.first_session_games_dist(_t(spark, source_dir))
+def first_session_games_dist(spark, source_dir, **params):
+    return ftue.first_session_games_dist(_t(spark, source_dir), **params)
 
 
-def ftue_first_matches(spark, source_dir):
-    return ftue.ftue_first_matches(_t(spark, source_dir))
+def ftue_first_matches(spark, source_dir, **params):
+    return ftue.ftue_first_matches(_t(spark, source_dir), **params)
 
 
-def first_match_outcome_retention(spark, source_dir):
-    return ftue.first_match_outcome_retention(_t(spark, source_dir))
+def first_match_outcome_retention(spark, source_dir, **params):
+    return ftue.first_match_outcome_retention(_t(spark, source_dir), **params)
 
 
-def ftue_reach_funnel(spark, source_dir):
-    return ftue.ftue_reach_funnel(_t(spark, source_dir))
+def ftue_reach_funnel(spark, source_dir, **params):
+    return ftue.ftue_reach_funnel(_t(spark, source_dir), **params)
 
 
-def stayers_vs_quitters(spark, source_dir):
-    return ftue.stayers_vs_quitters(_t(spark, source_dir))
+def stayers_vs_quitters(spark, source_dir, **params):
+    return ftue.stayers_vs_quitters(_t(spark, source_dir), **params)
 
 
-def early_match_matchmaking(spark, source_dir):
-    return ftue.early_match_matchmaking(_t(spark, source_dir))
+def early_match_matchmaking(spark, source_dir, **params):
+    return ftue.early_match_matchmaking(_t(spark, source_dir), **params)
 
 
-def session_length_by_server_pop(spark, source_dir):
-    return ftue.session_length_by_server_pop(_t(spark, source_dir))
+def session_length_by_server_pop(spark, source_dir, **params):
+    return ftue.session_length_by_server_pop(_t(spark, source_dir), **params)
 
 
 # ---------------------------------------------------------------- streams
