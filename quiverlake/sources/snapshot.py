@@ -53,20 +53,17 @@ def path_key(text: str) -> str:
 
 
 def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short hash of the files under ``paths`` (names, sizes, modification
-    times), read through Spark's file listing without opening the files."""
-    listing = (
+    """A short fingerprint of the files under ``paths`` (names, sizes and
+    modification times), reduced on the executors to one value: the file count
+    and the XOR of per-file hashes. The files themselves are not opened."""
+    files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(paths)
-        .select("path", "length", "modificationTime")
-        .orderBy("path")
-        .collect()
+        .select(F.xxhash64("path", "length", "modificationTime").alias("h"))
     )
-    h = hashlib.sha1()
-    for r in listing:
-        h.update(f"{r.path}|{r.length}|{r.modificationTime}\n".encode())
-    return h.hexdigest()[:16]
+    n, folded = files.agg(F.count(F.lit(1)), F.bit_xor("h")).first()
+    return f"{n}-{(folded or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
 @dataclass
