@@ -6,6 +6,8 @@ analytic is written as its own Parquet result table under one output folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,10 +71,12 @@ def materialise_dashboard(
     products: DataFrame,
     out_dir: str,
     cohort: Cohort = NO_COHORT,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Write every dashboard result under ``out_dir``; return (table_name, row_count).
 
-    The players table is persisted for the run since every analytic scans it.
+    The players table is persisted for the run since every analytic scans it,
+    and up to ``parallelism`` results are computed at once.
     """
     players = t.players.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -85,11 +89,15 @@ def materialise_dashboard(
             matches=t.matches,
             export_close=t.export_close,
         )
-        counts = []
-        for name, df in dashboard_results(shared, products, cohort).items():
+        def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+            name, df = item
             path = f"{out_dir}/{name}"
             df.write.mode("overwrite").parquet(path)
-            counts.append((name, spark.read.parquet(path).count()))
+            return name, spark.read.parquet(path).count()
+
+        # Results are independent: submit them as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            counts = list(pool.map(write, dashboard_results(shared, products, cohort).items()))
     finally:
         players.unpersist()
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
