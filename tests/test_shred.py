@@ -147,3 +147,21 @@ def test_truthiness_missing_is_false(spark):
 )
 def test_histogram_rule(spark, raw, expected):
     assert _one(spark, lambda v: histogram(v, "$.a"), raw) == expected
+
+
+def test_instance_in_two_slots_and_odd_logs(spark):
+    # Made-up save: one instance equipped in two slots (and a numeric slot value),
+    # a purchase log sent as an object, and a match log that is not a list.
+    save = {
+        "INVENTORY": {
+            "equipment": {"x": {"item_id": 42}, "5": {"item_id": "five"}},
+            "equipped": {"Spear": "x", "Bow": "x", "Zeta": "x", "Axe": 5},
+        },
+        "METRICS": {"monetization": {"purchaseLog": {"0": {"pid": "1"}}}, "matchLog": {"idx": 1}},
+    }
+    t = build_tables(spark, [entry("DATA/654321", "1", save, ts(1))])
+    p = t.players.first()
+    assert (p.equipped_bow, p.equipped_spear, p.equipped_axe) == ("42", "42", None)
+    slots = {r.instance_id: r.equipped_slot for r in t.equipment.collect()}
+    assert slots == {"x": "Zeta", "5": None}
+    assert t.purchases.count() == 0 and t.matches.count() == 0
