@@ -119,25 +119,44 @@ def player_search(t: PlayerTables, q: str = "", limit: int = 30, cohort: Cohort
     )
 
 
+# Largest requested-id list pushed into table scans as an IN filter; longer
+# lists are applied with a semi-join.
+LOOKUP_ID_LIMIT = 10_000
+
+
 def requested_ids(ids: DataFrame) -> DataFrame:
     return ids.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
 
 
+def only_requested(table: DataFrame, ids: DataFrame, limit: int = LOOKUP_ID_LIMIT) -> DataFrame:
+    """Rows of ``table`` whose ``user_id`` is requested.
+
+    A short list (at most ``limit`` ids, counted first) becomes an ``IN``
+    filter that reaches the Parquet scan, where row-group statistics on the
+    id-sorted tables skip most of the data; a longer one is a semi-join.
+    """
+    req = requested_ids(ids)
+    head = [r.user_id for r in req.limit(limit + 1).collect()]
+    if len(head) <= limit:
+        return table.filter(F.col("user_id").isin(head)) if head else table.limit(0)
+    return table.join(req, "user_id", "left_semi")
+
+
 def player_full(t: PlayerTables, ids: DataFrame) -> DataFrame:
     """All players columns of the requested ids that are clean; the cohort is ignored."""
-    return players_clean(t.players).join(requested_ids(ids), "user_id", "left_semi")
+    return players_clean(only_requested(t.players, ids))
 
 
 def player_equipment(t: PlayerTables, ids: DataFrame) -> DataFrame:
     """Equipment of the requested players, whatever their status."""
-    return t.equipment.join(requested_ids(ids), "user_id", "left_semi").orderBy(
+    return only_requested(t.equipment, ids).orderBy(
         "user_id", F.asc_nulls_last("equipped_slot"), "item_id", "instance_id"
     )
 
 
 def player_screen_opens(t: PlayerTables, ids: DataFrame) -> DataFrame:
     """Screen-open counters of the requested players, whatever their status."""
-    return t.screen_opens.join(requested_ids(ids), "user_id", "left_semi").orderBy(
+    return only_requested(t.screen_opens, ids).orderBy(
         "user_id", F.desc_nulls_first("opens"), "screen"
     )
 
@@ -170,7 +189,7 @@ def profile_percentiles(
 
     cohort_vals = long(C(t, cohort)).select("metric", "v")
     totals = cohort_vals.filter(F.col("v").isNotNull()).groupBy("metric").agg(F.count(F.lit(1)).alias("_total"))
-    clean = players_clean(t.players).join(req, "user_id", "left_semi")
+    clean = players_clean(only_requested(t.players, req))
     subject = long(clean).withColumn("_clean", F.lit(True))
     metric_list = F.array(*[F.lit(m) for m in metrics]) if metrics else F.array().cast("array<string>")
     grid = req.select("user_id", F.explode(metric_list).alias("metric"))

@@ -50,7 +50,9 @@ def refresh_player_tables(
     parsed once.
     """
     players = state.build_players(entries, users).select(*PLAYERS_SCHEMA.fieldNames())
-    tables: dict = {"players": players}
+    # Sorted by id within each file (no shuffle), so Parquet row-group ranges
+    # let look-ups of a few players skip most of the table.
+    tables: dict = {"players": players.sortWithinPartitions("user_id")}
     for name in CHILD_SCHEMAS:
         def build(snap: Snapshot, n: str = name) -> DataFrame:
             return state.build_child(snap.table("players"), n)
@@ -86,7 +88,7 @@ def apply_batch(
     batch_max = max_fetched_micros(batch_entries)
     candidates = [m for m in (prior.max_fetched_micros, batch_max) if m is not None]
     newest = max(candidates) if candidates else None
-    tables: dict = {"players": players.select(*PLAYERS_SCHEMA.fieldNames())}
+    tables: dict = {"players": players.select(*PLAYERS_SCHEMA.fieldNames()).sortWithinPartitions("user_id")}
     for name in CHILD_SCHEMAS:
         def build(snap: Snapshot, n: str = name) -> DataFrame:
             # Shred changed saves from the players table just written.
