@@ -36,13 +36,36 @@ def vget(v: Column | str, path: str, type_: str) -> Column:
     return F.try_variant_get(_col(v), path, type_)
 
 
+# Characters stripped around numeric strings: everything a scripting
+# language's str.strip() removes (ASCII and Unicode white space).
+WHITE_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+_OUTER_WHITE_SPACE = f"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _stripped_text(v: Column | str, path: str) -> Column:
+    return F.regexp_replace(vget(v, path, "string"), _OUTER_WHITE_SPACE, "")
+
+
 def int_rule(v: Column | str, path: str = "$", wide: bool = False) -> Column:
-    """Integer rule; ``wide`` selects a 64-bit result instead of 32-bit."""
-    return vget(v, path, "bigint" if wide else "int")
+    """Integer rule; ``wide`` selects a 64-bit result instead of 32-bit.
+
+    Numbers, booleans and ASCII-padded digit strings convert directly; only
+    when that gives NULL is the value re-read as text with Unicode white space
+    stripped, so clean data never pays for the second look.
+    """
+    typ = "bigint" if wide else "int"
+    text = _stripped_text(v, path)
+    fallback = F.when(text.rlike(_SIGNED_DIGITS), text.try_cast(typ))
+    return F.coalesce(vget(v, path, typ), fallback)
 
 
 def double_rule(v: Column | str, path: str = "$") -> Column:
-    return vget(v, path, "double")
+    """Double rule: numbers, booleans and numeric strings (any outer white space)."""
+    text = _stripped_text(v, path)
+    fallback = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
+    return F.coalesce(vget(v, path, "double"), fallback)
 
 
 def ts_rule(v: Column | str, path: str = "$") -> Column:
@@ -101,7 +124,7 @@ def histogram(v: Column | str, path: str, size: int = 6) -> Column:
     arr = as_array(v, path)
     cells = F.transform(
         F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda i: F.coalesce(F.try_variant_get(F.get(arr, i), "$", "int"), F.lit(0)),
+        lambda i: F.coalesce(int_rule(F.get(arr, i), "$"), F.lit(0)),
     )
     return F.when(arr.isNotNull(), cells).otherwise(
         F.array_repeat(F.lit(0), size)

@@ -58,7 +58,7 @@ def map_int_sum(data: Column, path: str) -> Column:
     total = F.aggregate(
         values,
         F.lit(0).cast("bigint"),
-        lambda acc, v: acc + F.coalesce(F.try_variant_get(v, "$", "bigint"), F.lit(0).cast("bigint")),
+        lambda acc, v: acc + F.coalesce(int_rule(v, "$", wide=True), F.lit(0).cast("bigint")),
     )
     return total.try_cast("int")
 

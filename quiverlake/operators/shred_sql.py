@@ -8,13 +8,18 @@ with it.
 
 from quiverlake.sources.landed_sql import LATEST_SAVE_SQL
 
-_TRIMMED = "regexp_replace(json_extract_string({j}, '$'), '^\\s+|\\s+$', '', 'g')"
+_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _trimmed(j: str) -> str:
+    """The text of a JSON string with all outer (ASCII and Unicode) white space removed."""
+    return f"regexp_replace(json_extract_string({j}, '$'), '^{_WS}+|{_WS}+$', '', 'g')"
 
 
 def _int(j: str, target: str = "BIGINT") -> str:
     """Integer rule on a JSON value: integers as is, booleans 0/1, other numbers
     truncated, signed digit strings parsed; else NULL; NULL outside the range."""
-    s = _TRIMMED.format(j=j)
+    s = _trimmed(j)
     return (
         f"(CASE json_type({j})"
         f" WHEN 'BIGINT' THEN TRY_CAST(json_extract_string({j}, '$') AS {target})"
@@ -27,13 +32,14 @@ def _int(j: str, target: str = "BIGINT") -> str:
 
 
 def _double(j: str) -> str:
-    s = _TRIMMED.format(j=j)
+    s = _trimmed(j)
     return (
         f"(CASE json_type({j})"
         f" WHEN 'BIGINT' THEN CAST({j} AS DOUBLE) WHEN 'UBIGINT' THEN CAST({j} AS DOUBLE)"
         f" WHEN 'DOUBLE' THEN CAST({j} AS DOUBLE)"
         f" WHEN 'BOOLEAN' THEN CASE WHEN CAST({j} AS VARCHAR) = 'true' THEN 1.0 ELSE 0.0 END"
-        f" WHEN 'VARCHAR' THEN TRY_CAST({s} AS DOUBLE)"
+        f" WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
+        f" THEN TRY_CAST({s} AS DOUBLE) END"
         f" END)"
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quiverlake.operators.cohort import NO_COHORT, Cohort, z
-from quiverlake.plans.overview import C, _count_if, _sum0
+from quiverlake.plans.overview import cohort_rows, _count_if, _sum0
 from quiverlake.functions.stats import unpivot_row, with_percentiles
 from quiverlake.tables import PlayerTables
 
@@ -47,7 +47,7 @@ def combat_stats(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
             (F.col(den) > 0) & F.col(num).isNotNull(), F.lit(100.0) * F.col(num) / F.col(den)
         )
 
-    return C(t, cohort).select(
+    return cohort_rows(t, cohort).select(
         "user_id",
         display_name().alias("name"),
         z("wins").cast("int").alias("wins"),
@@ -70,7 +70,7 @@ def combat_stats(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
 
 def mode_split(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
     """Lifetime bot versus PvP matches, wins and losses; two rows, always."""
-    row = C(t, cohort).agg(
+    row = cohort_rows(t, cohort).agg(
         *[
             _sum0(F.col(f"{m}_{k}")).alias(f"{m}_{k}")
             for m in ("bot", "pvp")
@@ -106,7 +106,7 @@ def metric_percentiles(t: PlayerTables, metric: str, cohort: Cohort = NO_COHORT)
     every distinct value of the metric.
     """
     _check_metric(metric, PERCENTILE_METRICS)
-    c = C(t, cohort)
+    c = cohort_rows(t, cohort)
     v = F.when(F.col(metric) > 0, F.col(metric))
     row = c.agg(
         F.coalesce(F.min(v).cast("double"), F.lit(0.0)).alias("p_min"),
@@ -126,7 +126,7 @@ def approx_metric_percentiles(
     fixed-size sketch per task. Extremes and mean stay exact."""
     _check_metric(metric, PERCENTILE_METRICS)
     v = F.when(F.col(metric) > 0, F.col(metric))
-    row = C(t, cohort).agg(
+    row = cohort_rows(t, cohort).agg(
         F.min(v).cast("double").alias("p_min"),
         F.percentile_approx(v, list(PERCENTILE_FRACTIONS), accuracy).alias("_p"),
         F.max(v).cast("double").alias("p_max"),
@@ -151,7 +151,7 @@ def top_players(t: PlayerTables, metric: str, n: int = 20, cohort: Cohort = NO_C
     """
     _check_metric(metric, LEADERBOARD_METRICS)
     return (
-        C(t, cohort)
+        cohort_rows(t, cohort)
         .filter(F.col(metric).isNotNull())
         .orderBy(F.col(metric).desc(), F.col("user_id").asc())
         .limit(n)
@@ -168,7 +168,7 @@ def top_players(t: PlayerTables, metric: str, n: int = 20, cohort: Cohort = NO_C
 
 def load_summary(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
     """Load samples and the mean, median and 90th percentile of the last load time."""
-    c = C(t, cohort)
+    c = cohort_rows(t, cohort)
     last = F.when(F.col("load_last_ms") > 0, F.col("load_last_ms"))
     row = c.agg(
         _count_if(F.col("load_count") > 0).alias("players_with_load"),

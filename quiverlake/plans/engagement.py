@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quiverlake.functions.stats import count_at_most, round_half_even, unpivot_row
 from quiverlake.operators.cohort import NO_COHORT, Cohort, cohort_child_rows, players_clean, z
-from quiverlake.plans.overview import C, _count_if, signup_window
+from quiverlake.plans.overview import cohort_rows, _count_if, signup_window
 from quiverlake.tables import PlayerTables
 
 # Playtime thresholds (seconds) of the survival curve.
@@ -45,7 +45,7 @@ def screen_open_aggregates(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataF
 
 
 def engagement_stats(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
-    return C(t, cohort).select(
+    return cohort_rows(t, cohort).select(
         "user_id",
         z("daily_login_claims").cast("int").alias("login_claims"),
         z("daily_quest_claims").cast("int").alias("quest_claims"),
@@ -62,7 +62,7 @@ def playtime_survival(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
     One aggregation computes all 19 tail counts; there is no per-threshold scan.
     """
     play = z("playtime_seconds")
-    row = C(t, cohort).agg(
+    row = cohort_rows(t, cohort).agg(
         F.count(F.lit(1)).alias("_n"),
         *[_count_if(play >= s).alias(f"_r{i}") for i, s in enumerate(SURVIVAL_THRESHOLDS)],
     )
@@ -88,7 +88,7 @@ def retention_by_signup(
     """Per signup day: players, those who played on a second day, those who played a match."""
     as_of = t.resolve_as_of(as_of)
     return (
-        signup_window(C(t, cohort), as_of, days)
+        signup_window(cohort_rows(t, cohort), as_of, days)
         .groupBy(F.col("join_date").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -102,7 +102,7 @@ def retention_by_signup(
 def player_search(t: PlayerTables, q: str = "", limit: int = 30, cohort: Cohort = NO_COHORT) -> DataFrame:
     """Cohort players whose name contains ``q`` (case-insensitive; ``%`` and ``_``
     act as wildcards) or whose id equals ``q``; top ``limit`` by playtime."""
-    c = C(t, cohort)
+    c = cohort_rows(t, cohort)
     if q:
         pattern = f"%{q}%"
         c = c.filter(
@@ -187,7 +187,7 @@ def profile_percentiles(
         )
         return df.select("user_id", stacked)
 
-    cohort_vals = long(C(t, cohort)).select("metric", "v")
+    cohort_vals = long(cohort_rows(t, cohort)).select("metric", "v")
     totals = cohort_vals.filter(F.col("v").isNotNull()).groupBy("metric").agg(F.count(F.lit(1)).alias("_total"))
     clean = players_clean(only_requested(t.players, req))
     subject = long(clean).withColumn("_clean", F.lit(True))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quiverlake.functions.stats import first_per_player, pct, round_half_even, unpivot_row, with_percentiles
 from quiverlake.operators.cohort import NO_COHORT, Cohort, inventory_openers, z
-from quiverlake.plans.overview import C, _count_if
+from quiverlake.plans.overview import cohort_rows, _count_if
 from quiverlake.tables import PlayerTables
 
 # First-session duration bins: (exclusive upper bound in seconds, label); the
@@ -53,7 +53,7 @@ def games(bot: str = "games_bot", pvp: str = "games_pvp") -> Column:
 
 
 def cohort_ids(t: PlayerTables, cohort: Cohort) -> DataFrame:
-    return C(t, cohort).select("user_id")
+    return cohort_rows(t, cohort).select("user_id")
 
 
 def first_sessions(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
@@ -93,7 +93,7 @@ def ftue_summary(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
 
 def first_day_summary(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
     """First-24-hour rollup over cohort players whose first day was recorded."""
-    rows = C(t, cohort).filter(F.col("first_day_recorded"))
+    rows = cohort_rows(t, cohort).filter(F.col("first_day_recorded"))
     return rows.agg(
         F.count(F.lit(1)).alias("players"),
         F.avg("first_day_playtime_s").alias("avg_playtime"),
@@ -152,7 +152,7 @@ def ftue_first_matches(t: PlayerTables, n_first: int = 3, cohort: Cohort = NO_CO
 def first_match_outcome_retention(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
     """Retention and activity grouped by the result of each player's first logged match."""
     fm = first_matches(t, cohort).select("user_id", "result")
-    rows = fm.join(C(t, cohort).select("user_id", "days_played", "matches_played", "playtime_seconds"), "user_id")
+    rows = fm.join(cohort_rows(t, cohort).select("user_id", "days_played", "matches_played", "playtime_seconds"), "user_id")
     r = F.col("result")
     outcome = F.when(r == 1, OUTCOME_WON).when(r == -1, OUTCOME_LOST).otherwise(OUTCOME_TIED)
     n = F.count(F.lit(1))
@@ -176,7 +176,7 @@ def with_opener_flag(c: DataFrame, t: PlayerTables) -> DataFrame:
 
 def ftue_reach_funnel(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
     """Eight independent reach counts with their share of those who joined."""
-    c = with_opener_flag(C(t, cohort), t)
+    c = with_opener_flag(cohort_rows(t, cohort), t)
     conds = [
         F.lit(True),
         z("matches_played") >= 1,
@@ -205,7 +205,7 @@ def ftue_reach_funnel(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
 
 def stayers_vs_quitters(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
     """Stayers, one-and-done players and same-day returners compared."""
-    c = with_opener_flag(C(t, cohort), t)
+    c = with_opener_flag(cohort_rows(t, cohort), t)
     fs = first_sessions(t, cohort).select(
         "user_id", F.col("duration_s").alias("_fdur"), games().alias("_fgames")
     )

@@ -26,7 +26,7 @@ from quiverlake.operators.cohort import (
 from quiverlake.tables import PlayerTables
 
 
-def C(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
+def cohort_rows(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
     """Clean players of the cohort."""
     return cohort_players(t.players, t.screen_opens, cohort)
 
@@ -131,7 +131,7 @@ def kpi_summary(t: PlayerTables, cohort: Cohort = NO_COHORT, as_of: dt.datetime
 
 def aim_summary(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
     """Totals of shots with aim data, tap-fires, aimed shots, and players with aim data."""
-    return C(t, cohort).agg(*aim_aggregates(F.lit(True)))
+    return cohort_rows(t, cohort).agg(*aim_aggregates(F.lit(True)))
 
 
 def headline_ratios(
@@ -181,7 +181,7 @@ def match_funnel(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
         z("pvp_wins") >= 1,
     ]
     names = [f"_n{i}" for i in range(len(conds))]
-    row = C(t, cohort).agg(*[_count_if(c).alias(n) for c, n in zip(conds, names)])
+    row = cohort_rows(t, cohort).agg(*[_count_if(c).alias(n) for c, n in zip(conds, names)])
     top = F.greatest(*[F.col(n) for n in names], F.lit(1))
     rows = unpivot_row(
         [
@@ -199,7 +199,7 @@ def match_funnel(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
 
 def click_funnel(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
     """Play-button clicks versus matches joined, for the PvP and bot paths."""
-    row = C(t, cohort).agg(
+    row = cohort_rows(t, cohort).agg(
         _sum0(F.col("play_match_clicks")).alias("pc"),
         _sum0(F.col("play_match_successful")).alias("ps"),
         _sum0(F.col("bot_match_clicks")).alias("bc"),
@@ -227,7 +227,7 @@ def daily_signups(
     """New players per signup day over a trailing window (no upper bound)."""
     as_of = t.resolve_as_of(as_of)
     return (
-        signup_window(C(t, cohort), as_of, days)
+        signup_window(cohort_rows(t, cohort), as_of, days)
         .groupBy(F.col("join_date").alias("day"))
         .agg(F.count(F.lit(1)).alias("new_players"))
         .orderBy("day")
@@ -241,7 +241,7 @@ def daily_active(
     as_of = t.resolve_as_of(as_of)
     since = F.lit(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
     return (
-        C(t, cohort)
+        cohort_rows(t, cohort)
         .filter(F.col("last_join_at") > since)
         .groupBy(utc_date(F.col("last_join_at")).alias("day"))
         .agg(F.count(F.lit(1)).alias("active"))
@@ -264,7 +264,7 @@ def bucket_totals(t: PlayerTables, col: str, cohort: Cohort = NO_COHORT) -> Data
     if col not in BUCKET_LABELS:
         raise ValueError(f"unknown histogram column {col!r}")
     labels = BUCKET_LABELS[col]
-    row = C(t, cohort).agg(
+    row = cohort_rows(t, cohort).agg(
         *[_sum0(F.get(F.col(col), i)).alias(f"_b{i}") for i in range(len(labels))]
     )
     return row.select(

@@ -30,7 +30,7 @@ def test_no_orphan_children(tables):
 
 
 def test_histogram_totals_are_conserved(tables):
-    clean = overview.C(tables)
+    clean = overview.cohort_rows(tables)
     for col in overview.BUCKET_LABELS:
         total = clean.select(F.aggregate(col, F.lit(0).cast("bigint"), lambda a, x: a + x).alias("s")).agg(
             F.coalesce(F.sum("s"), F.lit(0))
