@@ -194,7 +194,7 @@ def percentile_frame(
     values: DataFrame,
     fractions: Sequence[float],
     keys: Sequence[str] = (),
-    in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT,
+    in_memory_limit: int | None = None,
 ) -> DataFrame:
     """Exact percentiles of ``values.v`` per key group: keys, ``_n`` and ``_p``.
 
@@ -205,6 +205,8 @@ def percentile_frame(
     the same result without holding a group's values in one task.
     """
     keys = list(keys)
+    if in_memory_limit is None:
+        in_memory_limit = IN_MEMORY_DISTINCT_LIMIT
     present = values.filter(F.col("v").isNotNull())
     sized = present.groupBy(*keys).agg(F.approx_count_distinct("v", 0.02).alias("_d"))
     largest = sized.agg(F.max("_d")).first()[0] or 0
@@ -216,6 +218,30 @@ def percentile_frame(
     return exact_percentiles(present, fractions, keys)
 
 
+def inline_percentiles(
+    frame: DataFrame,
+    specs: Sequence[tuple[str, Column, float]],
+    in_memory_limit: int | None = None,
+) -> list[Column] | None:
+    """Exact percentile aggregates to add to an aggregation over ``frame``.
+
+    ``specs`` are (column name, value expression, fraction); NULL values are
+    ignored. One small job estimates each value's distinct count; when all are
+    within ``in_memory_limit`` the percentiles are returned as aggregate
+    expressions for the caller's own (single) aggregation. Otherwise None is
+    returned and the caller uses :func:`with_percentiles`, which never holds a
+    group's values in one task.
+    """
+    if in_memory_limit is None:
+        in_memory_limit = IN_MEMORY_DISTINCT_LIMIT
+    sizes = frame.agg(
+        *[F.approx_count_distinct(expr, 0.02).alias(f"_d{i}") for i, (_, expr, _) in enumerate(specs)]
+    ).first()
+    if any((d or 0) * 1.1 > in_memory_limit for d in sizes):
+        return None
+    return [F.percentile(expr, F.lit(float(frac))).alias(name) for name, expr, frac in specs]
+
+
 def with_percentiles(
     base: DataFrame,
     values: DataFrame,
@@ -223,7 +249,7 @@ def with_percentiles(
     names: Sequence[str],
     keys: Sequence[str] = (),
     default: float | None = None,
-    in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT,
+    in_memory_limit: int | None = None,
 ) -> DataFrame:
     """``base`` with exact percentiles of ``values.v`` added as columns ``names``.
 

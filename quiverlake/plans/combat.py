@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quiverlake.operators.cohort import NO_COHORT, Cohort, z
 from quiverlake.plans.overview import cohort_rows, _count_if, _sum0
-from quiverlake.functions.stats import unpivot_row, with_percentiles
+from quiverlake.functions.stats import inline_percentiles, unpivot_row, with_percentiles
 from quiverlake.tables import PlayerTables
 
 # Metrics with an exact percentile summary.
@@ -108,11 +108,17 @@ def metric_percentiles(t: PlayerTables, metric: str, cohort: Cohort = NO_COHORT)
     _check_metric(metric, PERCENTILE_METRICS)
     c = cohort_rows(t, cohort)
     v = F.when(F.col(metric) > 0, F.col(metric))
-    row = c.agg(
+    base = [
         F.coalesce(F.min(v).cast("double"), F.lit(0.0)).alias("p_min"),
         F.coalesce(F.max(v).cast("double"), F.lit(0.0)).alias("p_max"),
         F.coalesce(F.avg(v), F.lit(0.0)).alias("avg"),
-    )
+    ]
+    inline = inline_percentiles(c, [(n, v, f) for n, f in zip(PERCENTILE_NAMES, PERCENTILE_FRACTIONS)])
+    if inline is not None:
+        row = c.agg(*base, *inline)
+        pcts = [F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in PERCENTILE_NAMES]
+        return row.select("p_min", *pcts, "p_max", "avg")
+    row = c.agg(*base)
     positive = c.filter(F.col(metric) > 0).select(F.col(metric).alias("v"))
     row = with_percentiles(row, positive, PERCENTILE_FRACTIONS, PERCENTILE_NAMES, default=0.0)
     return row.select("p_min", *PERCENTILE_NAMES, "p_max", "avg")
@@ -170,10 +176,18 @@ def load_summary(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
     """Load samples and the mean, median and 90th percentile of the last load time."""
     c = cohort_rows(t, cohort)
     last = F.when(F.col("load_last_ms") > 0, F.col("load_last_ms"))
-    row = c.agg(
+    base = [
         _count_if(F.col("load_count") > 0).alias("players_with_load"),
         _sum0(F.col("load_count")).alias("total_samples"),
         F.coalesce(F.avg(last), F.lit(0.0)).alias("avg_last_ms"),
-    )
+    ]
+    names = ["median_last_ms", "p90_last_ms"]
+    inline = inline_percentiles(c, [(names[0], last, 0.5), (names[1], last, 0.9)])
+    if inline is not None:
+        row = c.agg(*base, *inline)
+        return row.select(
+            "players_with_load", "total_samples", "avg_last_ms",
+            *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in names],
+        )
     positive = c.filter(F.col("load_last_ms") > 0).select(F.col("load_last_ms").alias("v"))
-    return with_percentiles(row, positive, [0.5, 0.9], ["median_last_ms", "p90_last_ms"], default=0.0)
+    return with_percentiles(c.agg(*base), positive, [0.5, 0.9], names, default=0.0)

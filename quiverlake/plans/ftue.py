@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quiverlake.functions.stats import first_per_player, pct, round_half_even, unpivot_row, with_percentiles
+from quiverlake.functions.stats import (
+    first_per_player,
+    inline_percentiles,
+    pct,
+    round_half_even,
+    unpivot_row,
+    with_percentiles,
+)
 from quiverlake.operators.cohort import NO_COHORT, Cohort, inventory_openers, z
 from quiverlake.plans.overview import cohort_rows, _count_if
 from quiverlake.tables import PlayerTables
@@ -72,7 +79,7 @@ def ftue_summary(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
     f = first_sessions(t, cohort)
     n = F.count(F.lit(1))
     g = games()
-    row = f.agg(
+    base = [
         n.alias("players"),
         F.avg("duration_s").alias("avg_dur"),
         F.avg(g).alias("avg_games"),
@@ -82,9 +89,14 @@ def ftue_summary(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
         pct(_count_if(F.col("left_mid_match")), n).alias("pct_left_mid"),
         F.avg("aim_shots").alias("avg_aim_shots"),
         F.avg("players_on_leave").alias("avg_players_on_leave"),
-    )
-    row = with_percentiles(row, f.select(F.col("duration_s").alias("v")), [0.5], ["median_dur"])
-    row = with_percentiles(row, f.select(g.alias("v")), [0.5], ["median_games"])
+    ]
+    inline = inline_percentiles(f, [("median_dur", F.col("duration_s"), 0.5), ("median_games", g, 0.5)])
+    if inline is not None:
+        row = f.agg(*base, *inline)
+    else:
+        row = f.agg(*base)
+        row = with_percentiles(row, f.select(F.col("duration_s").alias("v")), [0.5], ["median_dur"])
+        row = with_percentiles(row, f.select(g.alias("v")), [0.5], ["median_games"])
     return row.select(
         "players", "avg_dur", "median_dur", "avg_games", "median_games", "pct_pvp", "pct_won",
         "pct_ended_loss", "pct_left_mid", "avg_aim_shots", "avg_players_on_leave",

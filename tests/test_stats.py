@@ -53,3 +53,29 @@ def test_round_half_even(spark):
     df = spark.createDataFrame([(0.25,), (0.35,), (12.5 / 2,), (2.675,)], "x double")
     got = [r.y for r in df.select(round_half_even(df.x, 1).alias("y")).collect()]
     assert got == [float(np.round(x, 1)) for x in (0.25, 0.35, 6.25, 2.675)]
+
+
+def test_distributed_percentile_path_matches_in_memory(spark, data_dir, monkeypatch):
+    import os
+
+    from quiverlake import jobs
+    from quiverlake.functions import stats
+    from quiverlake.plans import combat, economy, ftue, overview
+
+    t = jobs.tables(spark, os.path.join(data_dir, "sf0.01"))
+    builds = [
+        lambda: overview.kpi_summary(t),
+        lambda: combat.metric_percentiles(t, "playtime_seconds"),
+        lambda: combat.load_summary(t),
+        lambda: economy.chest_progress_summary(t),
+        lambda: ftue.ftue_summary(t),
+        lambda: ftue.session_length_by_server_pop(t),
+    ]
+    in_memory = [sorted(tuple(r) for r in b().collect()) for b in builds]
+    monkeypatch.setattr(stats, "IN_MEMORY_DISTINCT_LIMIT", 0)
+    distributed = [sorted(tuple(r) for r in b().collect()) for b in builds]
+    for a, b in zip(in_memory, distributed):
+        assert len(a) == len(b)
+        for ra, rb in zip(a, b):
+            for x, y in zip(ra, rb):
+                assert x == pytest.approx(y) if isinstance(x, float) else x == y
