@@ -1,7 +1,6 @@
 """Discovery, version choice, fetch classification and latest-state merges."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import entries_df, entry, ts, users_df
 from quiverlake.operators import state
