@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quiverlake.operators.shred import CHILD_BUILDERS, flatten_columns, shred_children
 from quiverlake.schemas import PLAYERS_SCHEMA
-from quiverlake.sources.landed import _version_order, attempt_status, player_store_rows
+from quiverlake.sources.landed import version_order, attempt_status, player_store_rows
 
 PARTIAL_COLUMNS = (
     "user_id",
@@ -43,7 +43,7 @@ def attempts(entries: DataFrame) -> DataFrame:
     best = rows.groupBy("store_name", "fetched_at").agg(
         F.first("user_id").alias("user_id"),
         F.max(F.col("entry_key").isNotNull()).alias("has_key"),
-        F.max_by(F.struct("entry_key", "payload"), _version_order(F.col("entry_key"))).alias("best"),
+        F.max_by(F.struct("entry_key", "payload"), version_order(F.col("entry_key"))).alias("best"),
     )
     version = F.regexp_replace("best.entry_key", r"^0+(?=[0-9])", "").try_cast("bigint")
     out = best.select(

@@ -92,7 +92,7 @@ def discover_players(entries: DataFrame) -> DataFrame:
     )
 
 
-def _version_order(key: Column) -> Column:
+def version_order(key: Column) -> Column:
     """Sort key for all-digit entry keys by numeric value; NULL for other keys."""
     stripped = F.regexp_replace(key, r"^0+(?=[0-9])", "")
     return F.when(key.rlike(r"^[0-9]+$"), F.struct(F.length(stripped), stripped))
@@ -106,7 +106,7 @@ def latest_save(entries: DataFrame) -> DataFrame:
     an older version is made when the newest payload is bad.
     """
     rows = player_store_rows(entries).filter(F.col("entry_key").isNotNull())
-    order = _version_order(F.col("entry_key"))
+    order = version_order(F.col("entry_key"))
     best = (
         rows.groupBy("store_name", "fetched_at")
         .agg(
