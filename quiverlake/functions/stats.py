@@ -12,6 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Largest number of distinct values (estimated, per group) for which exact
+# percentiles are computed by Spark's in-memory ``percentile`` aggregate, whose
+# final merge holds one (value, count) entry per distinct value in one task.
+IN_MEMORY_DISTINCT_LIMIT = 1_000_000
+
+
 def round_half_even(c: Column, digits: int) -> Column:
     """Round a double to ``digits`` decimals, ties to even, as NumPy/pandas do
     (``rint(x * 10^d) / 10^d``)."""
@@ -78,16 +84,22 @@ def _ranged_counts(values: DataFrame, keys: list[str], n_ranges: int, probes: Da
     broadcast), so every range holds a similar number of distinct values.
     """
     dist = values.filter(F.col("v").isNotNull()).groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("_c"))
-    fracs = [i / n_ranges for i in range(1, n_ranges)]
-    bounds = dist.groupBy(*keys).agg(F.percentile_approx(F.col("v").cast("double"), fracs, 1000).alias("_b"))
-
-    def with_range(df: DataFrame) -> DataFrame:
-        vd = F.col("v").cast("double")
-        return (
-            df.join(F.broadcast(bounds), keys, "left")
-            .withColumn("_r", F.coalesce(F.size(F.filter("_b", lambda b: b < vd)), F.lit(0)))
-            .drop("_b")
-        )
+    if n_ranges <= 1:
+        # One range per key: its window holds every distinct value of the key,
+        # which the caller has checked to be small.
+        def with_range(df: DataFrame) -> DataFrame:
+            return df.withColumn("_r", F.lit(0))
+    else:
+        fracs = [i / n_ranges for i in range(1, n_ranges)]
+        bounds = dist.groupBy(*keys).agg(F.percentile_approx(F.col("v").cast("double"), fracs, 1000).alias("_b"))
+
+        def with_range(df: DataFrame) -> DataFrame:
+            vd = F.col("v").cast("double")
+            return (
+                df.join(F.broadcast(bounds), keys, "left")
+                .withColumn("_r", F.coalesce(F.size(F.filter("_b", lambda b: b < vd)), F.lit(0)))
+                .drop("_b")
+            )
 
     u = with_range(dist.select(*keys, "v", "_c", F.lit(0).alias("_is_probe")))
     if probes is not None:
@@ -112,10 +124,15 @@ def count_at_most(
     probes: DataFrame,
     keys: Sequence[str] = (),
     n_ranges: int = 64,
+    in_memory_limit: int | None = None,
 ) -> DataFrame:
     """For each probe row, how many ``values`` rows (with the same ``keys``)
     have ``v`` at most the probe's ``v``. Exact and fully distributed.
 
+    When every key has at most ``in_memory_limit`` distinct values (estimated
+    first), each key is one ordered range; otherwise values are split into
+    ``n_ranges`` ranges so no task orders a whole key's values.
+
     ``values`` has columns ``keys + [v]``; ``probes`` has ``keys + [v]`` plus
     any others, which are kept, and gains ``n_at_most``. Probes with a NULL
     ``v`` get a NULL count. No probe is paired with any value row: probes are
@@ -125,6 +142,11 @@ def count_at_most(
     values, keys = _with_key(values, keys)
     if not had_keys:
         probes = probes.withColumn("_k", _single_group_key())
+    limit = IN_MEMORY_DISTINCT_LIMIT if in_memory_limit is None else in_memory_limit
+    sizes = values.groupBy(*keys).agg(F.approx_count_distinct("v", 0.02).alias("_d"))
+    largest = sizes.agg(F.max("_d")).first()[0] or 0
+    if largest * 1.1 <= limit:
+        n_ranges = 1
     probe_values = probes.filter(F.col("v").isNotNull()).select(*keys, "v").distinct()
     rows, _ = _ranged_counts(values, keys, n_ranges, probe_values)
     counted = rows.filter(F.col("_is_probe") == 1).select(*keys, "v", F.col("_cum").alias("n_at_most"))
@@ -184,10 +206,6 @@ def exact_percentiles(
     return out if had_keys else out.drop("_k")
 
 
-# Largest number of distinct values (estimated, per group) for which exact
-# percentiles are computed by Spark's in-memory ``percentile`` aggregate, whose
-# final merge holds one (value, count) entry per distinct value in one task.
-IN_MEMORY_DISTINCT_LIMIT = 1_000_000
 
 
 def percentile_frame(

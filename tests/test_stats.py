@@ -79,3 +79,14 @@ def test_distributed_percentile_path_matches_in_memory(spark, data_dir, monkeypa
         for ra, rb in zip(a, b):
             for x, y in zip(ra, rb):
                 assert x == pytest.approx(y) if isinstance(x, float) else x == y
+
+
+@pytest.mark.parametrize("limit", [0, 10**9])
+def test_count_at_most_on_both_paths(spark, limit):
+    vals = make_values(11, 500)
+    vdf = spark.createDataFrame([("m", v) for v in vals], "k string, v bigint")
+    pdf = spark.createDataFrame([("m", p) for p in (7, 8, 99999, -1000)], "k string, v bigint")
+    got = {r.v: r.n_at_most for r in count_at_most(vdf, pdf, ["k"], in_memory_limit=limit).collect()}
+    for p in (7, 8, 99999):
+        assert got[p] == sum(1 for v in vals if v <= p)
+    assert got[-1000] in (0, None)
