@@ -232,23 +232,35 @@ def record_failed_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.record_failed_fetch(tables(spark, source_dir).players)
 
 
-def refresh_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_backlog(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: dt.datetime | None = None,
+    refresh_after_hours: float = 12,
+    limit: int = 100,
+) -> DataFrame:
     t = tables(spark, source_dir)
-    return ingest.refresh_backlog(t.players, t.resolve_as_of(None))
+    return ingest.refresh_backlog(t.players, t.resolve_as_of(as_of), refresh_after_hours, limit)
 
 
-def ingest_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def ingest_summary(
+    spark: SparkSession,
+    source_dir: str,
+    window_from: dt.datetime | None = None,
+    window_to: dt.datetime | None = None,
+) -> DataFrame:
+    """Attempt counts of a batch window (default: the export's last UTC day)."""
     close = export_close(spark, source_dir)
-    return ingest.ingest_summary(
-        spark, read(spark, source_dir, "entries"), close - dt.timedelta(days=1), close
-    )
+    window_to = window_to or close
+    window_from = window_from or window_to - dt.timedelta(days=1)
+    return ingest.ingest_summary(spark, read(spark, source_dir, "entries"), window_from, window_to)
 
 
-def register_discovered(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Register the ids first seen in the export's last day against the state
-    before it, and publish the players table with stubs for the new ids."""
-    close = export_close(spark, source_dir)
-    cutoff = close - dt.timedelta(days=1)
+def register_discovered(spark: SparkSession, source_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Register the ids seen at or after ``cutoff`` (default: the start of the
+    export's last UTC day) against the state before it, and publish the players
+    table with stubs for the new ids."""
+    cutoff = cutoff or export_close(spark, source_dir) - dt.timedelta(days=1)
     entries = read(spark, source_dir, "entries")
     users = read(spark, source_dir, "users")
     report, stubs = ingest.register_discovered(entries, cutoff)
@@ -266,12 +278,25 @@ def register_discovered(spark: SparkSession, source_dir: str) -> DataFrame:
     return report
 
 
-def fetch_pass(spark: SparkSession, source_dir: str) -> DataFrame:
-    window = dt.timedelta(hours=12)
-    as_of = export_close(spark, source_dir) - window
+def fetch_pass(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: dt.datetime | None = None,
+    window: dt.timedelta = dt.timedelta(hours=12),
+    refresh_after_hours: float = 12,
+    limit: int = 100,
+) -> DataFrame:
+    """One refresh pass at ``as_of`` (default: the export close minus the window)."""
+    as_of = as_of or export_close(spark, source_dir) - window
     store = store_for(spark, source_dir, "fetch_passes")
     _, out = ingest.fetch_pass(
-        store, read(spark, source_dir, "entries"), read(spark, source_dir, "users"), as_of, window
+        store,
+        read(spark, source_dir, "entries"),
+        read(spark, source_dir, "users"),
+        as_of,
+        window,
+        refresh_after_hours,
+        limit,
     )
     return out
 
