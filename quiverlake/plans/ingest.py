@@ -31,7 +31,7 @@ from quiverlake.sources.landed import (
     classify_fetch,
 )
 from quiverlake.sources.snapshot import Snapshot, SnapshotStore, max_fetched_micros, path_key
-from quiverlake.tables import PlayerTables, export_close_of
+from quiverlake.tables import PlayerTables, export_close_of, utc_instant
 
 STATUSES = ("ok", "empty", "failed", "unfetched")
 
@@ -125,6 +125,7 @@ def refresh_backlog(
     Tier 2: last fetch failed, by fetch time. Tier 3 (only when
     ``refresh_after_hours`` > 0): ok or empty and fetched before the cutoff.
     """
+    as_of = utc_instant(as_of)
     st, last = F.col("status"), F.col("last_fetched_at")
     tier = F.when(st.isNull() | last.isNull(), 1).when(st == "failed", 2)
     if refresh_after_hours and refresh_after_hours > 0:
@@ -147,6 +148,7 @@ def ingest_summary(
 ) -> DataFrame:
     """A batch window's attempt counts per status beside all-time player counts
     (state built from rows before the window end), plus a ``total`` row."""
+    window_from, window_to = utc_instant(window_from), utc_instant(window_to)
     in_batch = (F.col("fetched_at") >= F.lit(window_from)) & (F.col("fetched_at") < F.lit(window_to))
     batch = (
         classify_fetch(entries.filter(in_batch))
@@ -183,7 +185,7 @@ def register_discovered(entries: DataFrame, cutoff: dt.datetime) -> tuple[DataFr
     (``is_new``, and ``discovered_at`` after the merge), and the stub rows to
     append to the players table for new ids.
     """
-    t = F.lit(cutoff)
+    t = F.lit(utc_instant(cutoff))
     known = discover_players(entries.filter(F.col("fetched_at") < t)).withColumnRenamed(
         "discovered_at", "_known_at"
     )
@@ -246,6 +248,7 @@ def fetch_pass(
     refresh backlog; attempts in ``[as_of, as_of + window)`` are applied to the
     targets only. Returns the published snapshot and the targets' bookkeeping.
     """
+    as_of = utc_instant(as_of)
     t0, t1 = F.lit(as_of), F.lit(as_of + window)
     tag = f"fetch-pass:{as_of.isoformat()}:{window.total_seconds()}:{refresh_after_hours}:{limit}"
     prior = refresh_player_tables(store, entries.filter(F.col("fetched_at") < t0), users, tag + ":prior")
