@@ -409,6 +409,10 @@ def metric_percentiles(spark, source_dir, metric: str = "playtime_seconds", **pa
     return combat.metric_percentiles(_t(spark, source_dir), metric, **params)
 
 
+def metric_percentiles_all(spark, source_dir, **params):
+    return combat.metric_percentiles_all(_t(spark, source_dir), **params)
+
+
 def approx_metric_percentiles(spark, source_dir, metric: str = "playtime_seconds", **params):
     return combat.approx_metric_percentiles(_t(spark, source_dir), metric, **params)
 

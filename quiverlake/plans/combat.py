@@ -191,3 +191,32 @@ def load_summary(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
         )
     positive = c.filter(F.col("load_last_ms") > 0).select(F.col("load_last_ms").alias("v"))
     return with_percentiles(c.agg(*base), positive, [0.5, 0.9], names, default=0.0)
+
+
+def metric_percentiles_all(
+    t: PlayerTables, cohort: Cohort = NO_COHORT, metrics: tuple[str, ...] = PERCENTILE_METRICS
+) -> DataFrame:
+    """:func:`metric_percentiles` for every metric at once: one row per metric.
+
+    The metrics are stacked into (metric, value) rows in one scan and the
+    percentiles are grouped by metric, so the whole table is read once.
+    """
+    for m in metrics:
+        _check_metric(m, PERCENTILE_METRICS)
+    c = cohort_rows(t, cohort)
+    stacked = F.inline(
+        F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v")) for m in metrics])
+    )
+    positive = c.select(stacked).filter(F.col("v") > 0)
+    stats = positive.groupBy("metric").agg(
+        F.min("v").alias("_min"), F.max("v").alias("_max"), F.avg("v").alias("_avg")
+    )
+    names = t.players.sparkSession.createDataFrame([(m,) for m in metrics], "metric string")
+    base = names.join(stats, "metric", "left").select(
+        "metric",
+        F.coalesce("_min", F.lit(0.0)).alias("p_min"),
+        F.coalesce("_max", F.lit(0.0)).alias("p_max"),
+        F.coalesce("_avg", F.lit(0.0)).alias("avg"),
+    )
+    row = with_percentiles(base, positive, PERCENTILE_FRACTIONS, PERCENTILE_NAMES, keys=["metric"], default=0.0)
+    return row.select("metric", "p_min", *PERCENTILE_NAMES, "p_max", "avg")

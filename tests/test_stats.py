@@ -70,6 +70,7 @@ def test_distributed_percentile_path_matches_in_memory(spark, data_dir, monkeypa
         lambda: economy.chest_progress_summary(t),
         lambda: ftue.ftue_summary(t),
         lambda: ftue.session_length_by_server_pop(t),
+        lambda: combat.metric_percentiles_all(t),
     ]
     in_memory = [sorted(tuple(r) for r in b().collect()) for b in builds]
     monkeypatch.setattr(stats, "IN_MEMORY_DISTINCT_LIMIT", 0)
