@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quiverlake.llm import jaccard_join
+from quiverlake.llm import jaccard_join, piece_encoding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +17,20 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share 90 % of their three-word shingles."""
     return jaccard_join.similar_documents(_table(spark, folder, "documents"), width=3, percent=90)
+
+
+def piece_model(path: str | None = None) -> bytes:
+    """A sentence-piece model file's content; by default the 32k model in ``$TOKENIZER_DIR``."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
+def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, digests of its sentence-piece ids and of the text decoded from them."""
+    encoded = piece_encoding.encode_documents(_table(spark, folder, "documents"), piece_model())
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
