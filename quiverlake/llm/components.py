@@ -25,12 +25,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = saved(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
         larger = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        larger = saved(larger.where("u > v").distinct())
-        lowest = saved(larger.groupBy("u").agg(F.min("v").alias("m")))
+        larger = larger.where("u > v").distinct()
+        lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
         smaller = larger.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = saved(smaller.where("u > v").union(lowest.select("u", F.col("m").alias("v"))).distinct())
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
+        if state == before or not state[0]:
             break
         before = state
     roots = edges.select(F.col("v").alias("id")).distinct()

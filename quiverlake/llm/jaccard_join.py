@@ -1,18 +1,18 @@
 """Near-copies of documents by the Jaccard similarity of their word shingles.
 
-A token-group matrix decides which documents are compared:
-
 1. Documents with equal shingle sets become one text.
-2. Min-hash bands bring similar texts together. Within a band only the links to
-   the band's first text are checked, never all pairs; the linked texts form groups.
-3. The matrix keeps, per group, the union of its members' shingles as a fixed-size
-   bitmap. Where a band holds several groups, the shingles that a text can share with
-   another group are bounded from above by the bitmap, and only groups whose bound
-   reaches the threshold are opened: the text is compared with their members there.
-
-Every reported link is checked on the full sets of 64-bit shingle hashes. A pair
-exactly at the threshold shares no band, and so may be missed, with a probability
-under 1 in 10 million; closer pairs far less often.
+2. Min-hash bands bring similar texts together: each text joins the cell of the first
+   text of every band it is in, so two texts that share a band share a cell.
+3. Within a cell, texts are put into small groups of similar ones and each group keeps
+   the union of its shingles. The shingles that a text has in a group's union bound its
+   overlap with every member, so only groups whose bound reaches the threshold are
+   opened, and the text is compared with their members.
+4. Cells are bounded. A larger one is cut into blocks around its first text; only texts
+   that stay apart from that text's component are then compared with the other blocks.
+
+Every link is checked on the full sets of 64-bit shingle hashes. A pair exactly at the
+threshold shares no band, and so is missed, with a probability under 1 in 10 million;
+closer pairs far less often.
 """
 
 from __future__ import annotations
@@ -31,7 +31,10 @@ from quiverlake.llm.words import lists, mix, shingle_sets, text_chunks
 
 BAND_ROWS = 4
 MISS_PROBABILITY = 1e-7
-BITMAP_BITS = 1 << 15
+CELL_TEXTS = 2048
+GROUP_TEXTS = 64
+GROUP_SHINGLES = 100_000
+OPEN_VALUES = 1 << 24
 
 
 def band_count(percent: int) -> int:
@@ -84,69 +87,98 @@ def _sets(width: int):
     return run, "id bigint, shingles array<bigint>"
 
 
-def _similar(a: str, b: str, percent: int) -> Column:
-    both = F.size(F.array_intersect(a, b))
-    return 100 * both >= percent * (F.size(a) + F.size(b) - both)
-
-
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold."""
-    one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
-    two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
-    return pairs.join(one, "a").join(two, "b").where(_similar("set_a", "set_b", percent)).select("a", "b")
-
-
-def _bitmaps(sets: DataFrame) -> DataFrame:
-    """Per text, its shingles hashed into one bitmap of ``BITMAP_BITS`` bits."""
+def _groups(sizes: np.ndarray) -> list[slice]:
+    """Cut a cell's texts into runs of at most GROUP_TEXTS texts and about GROUP_SHINGLES shingles."""
+    cuts, shingles = [0], 0
+    for k, size in enumerate(sizes):
+        if k > cuts[-1] and (k - cuts[-1] == GROUP_TEXTS or shingles + size > GROUP_SHINGLES):
+            cuts.append(k)
+            shingles = 0
+        shingles += size
+    return [slice(*x) for x in zip(cuts, [*cuts[1:], len(sizes)])]
+
+
+def linked_texts(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Component of each of a cell's texts: the place of one of its members in ``sets``."""
+    order = sorted(range(len(sets)), key=lambda k: int(sets[k][0]))  # similar texts mostly share their lowest hash
+    sizes = np.array([len(sets[k]) for k in order])
+    starts = np.cumsum(sizes) - sizes
+    tokens, flat = np.unique(np.concatenate([sets[k] for k in order]), return_inverse=True)
+    owner = np.repeat(np.arange(len(order)), sizes)
+    label = np.arange(len(order))
+    for group in _groups(sizes):
+        own = flat[starts[group.start] : starts[group.stop - 1] + sizes[group.stop - 1]]
+        column = np.full(len(tokens), -1)
+        union = np.unique(own)
+        column[union] = np.arange(len(union))
+        members = np.zeros((group.stop - group.start, len(union)), np.float32)
+        members[owner[starts[group.start] : starts[group.start] + len(own)] - group.start, column[own]] = 1
+        rest = flat[starts[group.start] :]
+        bound = np.add.reduceat(column[rest] >= 0, starts[group.start :] - starts[group.start], dtype=np.int64)
+        opens = group.start + np.flatnonzero(100 * bound >= percent * sizes[group.start :])
+        step = max(1, OPEN_VALUES // len(union))
+        for queries in (opens[k : k + step] for k in range(0, len(opens), step)):
+            rows = np.zeros((len(queries), len(union)), np.float32)
+            for row, q in enumerate(queries):
+                at = column[flat[starts[q] : starts[q] + sizes[q]]]
+                rows[row, at[at >= 0]] = 1
+            shared = np.rint(rows @ members.T).astype(np.int64)
+            near = 100 * shared >= percent * (sizes[queries][:, None] + sizes[group][None, :] - shared)
+            for member in np.flatnonzero(near.any(axis=0)):
+                joined = np.unique(label[[*queries[near[:, member]], group.start + member]])
+                if len(joined) > 1:
+                    label[np.isin(label, joined)] = joined[0]
+    out = np.empty(len(order), np.int64)
+    out[order] = np.array(order)[label]
+    return out
+
+
+def _cell_links(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the similar texts of every cell (columns cell, id)."""
+
+    def links(ids: list[int], shingles: list[np.ndarray]) -> list[tuple[int, int]]:
+        return [(a, ids[k]) for a, k in zip(ids, linked_texts(shingles, percent)) if a != ids[k]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, ids, shingles = None, [], []
         for batch in batches:
-            maps = []
-            for own in batch.column("shingles"):
-                bits = np.zeros(BITMAP_BITS, bool)
-                bits[own.values.to_numpy().view(np.uint64) % np.uint64(BITMAP_BITS)] = True
-                maps.append(np.packbits(bits).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(maps, pa.binary())], ["id", "bitmap"])
+            found = []
+            values = batch.column("shingles")
+            flat, offsets = values.values.to_numpy().view(np.uint64), values.offsets.to_numpy()
+            for k, (key, own) in enumerate(zip(batch.column("cell").to_pylist(), batch.column("id").to_pylist())):
+                if key != cell:
+                    found += links(ids, shingles) if len(ids) > 1 else []
+                    cell, ids, shingles = key, [], []
+                ids.append(own)
+                shingles.append(flat[offsets[k] : offsets[k + 1]])
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+        found = links(ids, shingles) if len(ids) > 1 else []
+        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    return sets.mapInArrow(run, "id bigint, bitmap binary")
+    filled = cells.join(sets, "id").select("cell", "id", "shingles")
+    return filled.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a bigint, b bigint")
 
 
-def _open_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between different groups that meet in a band.
+def _block(column: str, count: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.ceil(F.col(count) / CELL_TEXTS).cast("bigint"))
 
-    ``members``: band, id, label (the id's group). The smaller groups of a band query
-    its largest one and each other; a query is compared with a group's members only if
-    the group's token union can hold enough of its shingles.
-    """
-    groups = members.groupBy("band", "label").agg(F.count("*").alias("n"))
-    mixed = saved(groups.groupBy("band").agg(F.count("*").alias("groups"), F.max_by("label", F.struct("n", "label")).alias("largest")).where("groups > 1"))
-    members = saved(members.join(mixed, "band"))
-    wanted = members.select("id", "label").distinct()
-    maps = saved(_bitmaps(sets.join(wanted.select("id"), "id", "left_semi")))
-    unions = saved(maps.join(wanted, "id").groupBy("label").agg(F.bitmap_or_agg("bitmap").alias("tokens")))
-    queries = members.where("label <> largest").select("band", F.col("id").alias("a"), F.col("label").alias("own"))
-    cells = members.select("band", "label", "largest").distinct()
-    candidates = queries.join(cells, "band").where("own < label or label = largest").where("own <> label")
-    candidates = saved(candidates.select("band", "a", "label"))
-    sized = sets.select(F.col("id").alias("a"), F.size("shingles").alias("n"))
-    bound = _missing(candidates.select("a", "label").distinct().join(maps.withColumnRenamed("id", "a"), "a").join(unions, "label").join(sized, "a"))
-    qualifying = saved(bound.where(100 * (F.col("n") - F.col("missing")) >= percent * F.col("n")).select("a", "label"))
-    opened = candidates.join(qualifying, ["a", "label"]).join(members.select("band", "label", F.col("id").alias("b")), ["band", "label"])
-    return _links(opened.select("a", "b").distinct(), sets, percent)
-
-
-def _missing(pairs: DataFrame) -> DataFrame:
-    """Add how many bits of a query's bitmap its candidate group lacks: as many shingles at least are not shared."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lacks = [
-                int(np.bitwise_count(np.frombuffer(a, np.uint8) & ~np.frombuffer(b, np.uint8)).sum())
-                for a, b in zip(batch.column("bitmap").to_pylist(), batch.column("tokens").to_pylist())
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("label"), batch.column("n"), pa.array(lacks, pa.int32())], ["a", "label", "n", "missing"])
+def _large_cell_links(large: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links across the blocks of large cells (first, id, n), beyond those found within blocks.
 
-    return pairs.select("a", "label", "n", "bitmap", "tokens").mapInArrow(run, "a bigint, label bigint, n int, missing int")
+    Texts already connected with the cell's first text need no more links among themselves.
+    """
+    labels = connected_components(links)
+    large = large.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id"))
+    firsts = saved(large.where("id = first").select("first", F.col("label").alias("main")))
+    large = saved(large.join(firsts, "first").select("first", "id", "n", "label", "main"))
+    apart = large.where("label <> main")
+    counts = saved(apart.groupBy("first").agg(F.count("*").alias("apart")))
+    blocks = lambda count: F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / CELL_TEXTS) - 1))
+    queries = apart.join(counts, "first").select("first", "id", _block("id", "apart").alias("i"), blocks("n").alias("j"))
+    others = large.join(counts, "first").select("first", "id", blocks("apart").alias("i"), _block("id", "n").alias("j"))
+    cells = queries.union(others).distinct().select(F.xxhash64("first", "i", "j").alias("cell"), "id")
+    return _cell_links(cells, sets, percent)
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -165,13 +197,19 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     texts = saved(sketches.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("id")))
     banded = sketches.join(texts.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     banded = saved(banded.select(F.explode("bands").alias("band"), F.col("doc_id").alias("id")).distinct())
-    firsts = saved(banded.groupBy("band").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    shared = saved(banded.join(firsts, "band"))
+    firsts = saved(banded.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    cells = saved(banded.join(firsts, "band").select("first", "id").distinct())
+    counts = saved(cells.groupBy("first").agg(F.count("*").alias("n")))
+    cells = saved(cells.join(counts, "first"))
     run, schema = _sets(width)
-    sets = saved(docs.join(shared.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(run, schema))
-    links = saved(_links(shared.where("id <> b").select(F.col("id").alias("a"), "b").distinct(), sets, percent))
+    sets = saved(docs.join(cells.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(run, schema))
+    blocks = F.sequence(F.lit(0), F.ceil(F.col("n") / CELL_TEXTS) - 1)  # the first text is in every block
+    own = F.when(F.col("id") == F.col("first"), blocks).otherwise(F.array(_block("id", "n")))
+    blocked = cells.select("first", "id", F.explode(own).alias("block")).select(F.xxhash64("first", "block").alias("cell"), "id")
+    links = saved(_cell_links(blocked, sets, percent))
+    large = cells.where(F.col("n") > CELL_TEXTS)
+    if not large.isEmpty():
+        links = links.union(_large_cell_links(large, links, sets, percent))
     groups = connected_components(links)
-    members = shared.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("label"))
-    groups = connected_components(links.union(_open_groups(members, sets, percent)))
     classes = saved(texts.join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id")))
     return sketches.join(classes, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

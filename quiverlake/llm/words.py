@@ -15,7 +15,7 @@ import pyarrow as pa
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = np.random.RandomState(7).randint(1, 1 << 62, 256, dtype=np.int64).view(np.uint64)
-_PLACES = np.random.RandomState(11).randint(1, 1 << 62, 64, dtype=np.int64).view(np.uint64) | np.uint64(1)
+PLACES = np.random.RandomState(11).randint(1, 1 << 62, 64, dtype=np.int64).view(np.uint64) | np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -66,10 +66,10 @@ def hash_shingles(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[n
     padded = np.concatenate([hashes, np.zeros(width, np.uint64)])
     total = np.zeros(len(hashes), np.uint64)
     for place in range(width):
-        total += padded[place : place + len(hashes)] * _PLACES[place]
+        total += padded[place : place + len(hashes)] * PLACES[place]
     for k in np.flatnonzero((counts > 0) & (counts < width)):
         own = hashes[starts[k] : starts[k] + counts[k]]
-        total[starts[k]] = (own * _PLACES[: len(own)]).sum() + np.uint64(len(own))
+        total[starts[k]] = (own * PLACES[: len(own)]).sum() + np.uint64(len(own))
     kept = np.where(counts > 0, np.maximum(counts - width + 1, 1), 0)
     within = np.arange(len(hashes)) - np.repeat(starts, counts)
     return mix(total[within < np.repeat(kept, counts)]), kept
