@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiverlake.llm import decontamination, host_trust, jaccard_join, piece_encoding, quality
+from quiverlake.llm import decontamination, host_trust, jaccard_join, main_text, piece_encoding, quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ HOST_RULES = (
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url is allowed, by rule or by the trust of its host."""
     return host_trust.judge_urls(_table(spark, folder, "pages"), HOST_RULES)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return main_text.main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
