@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiverlake.llm import decontamination, host_trust, jaccard_join, main_text, piece_encoding, quality
+from quiverlake.llm import decontamination, host_trust, jaccard_join, main_text, piece_encoding, quality, text_likelihood, vector_copies
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +64,13 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     return main_text.main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def vector_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and classes of embeddings of equal label with a cosine of 0.93 or more."""
+    return vector_copies.similar_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document under models of the corpus."""
+    return text_likelihood.score_documents(_table(spark, folder, "documents"))
