@@ -1,7 +1,7 @@
 """Write pages as WARC files and audit replicas of them with Merkle trees.
 
-Each record is hashed, and so is each ordered range of FAN hashes with its byte offsets, up
-to one root per file. Two replicas are compared from the roots down: only the ranges
+Each record is hashed, and so is each ordered range of FAN hashes with their lengths in bytes,
+up to one root per file; all nodes keep their offsets. Two replicas are compared from the roots down: only the ranges
 that differ are followed, until the damaged records are found.
 """
 
@@ -68,7 +68,7 @@ def file_tree(data: bytes) -> list[tuple[int, int, int, int, bytes, str]]:
     for height in range(1, HEIGHT + 1):
         ranges = [level[k : k + FAN] for k in range(0, len(level), FAN)]
         level = [
-            (height, k, own[0][2], own[-1][3], hashlib.sha256(b"".join(b"%d %d " % n[2:4] + n[4] for n in own)).digest(), "")
+            (height, k, own[0][2], own[-1][3], hashlib.sha256(b"".join(b"%d " % (n[3] - n[2]) + n[4] for n in own)).digest(), "")
             for k, own in enumerate(ranges)
         ]
         nodes += level
@@ -95,7 +95,7 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
     """Records that differ between two hashed replicas: ``file, place``, also those that only one has."""
     suspects = None
     for level in range(HEIGHT, -1, -1):
-        one, two = (t.where(F.col("level") == level).select("file", "place", F.struct("start", "stop", "digest").alias(c)) for t, c in ((first, "a"), (second, "b")))
+        one, two = (t.where(F.col("level") == level).select("file", "place", F.col("digest").alias(c)) for t, c in ((first, "a"), (second, "b")))
         if suspects is not None:
             above = suspects.select("file", F.explode(F.sequence(F.col("place") * FAN, F.col("place") * FAN + FAN - 1)).alias("place"))
             one, two = (t.join(above, ["file", "place"], "left_semi") for t in (one, two))
