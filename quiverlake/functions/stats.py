@@ -12,12 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Largest number of distinct values (estimated, per group) for which exact
-# percentiles are computed by Spark's in-memory ``percentile`` aggregate, whose
-# final merge holds one (value, count) entry per distinct value in one task.
-IN_MEMORY_DISTINCT_LIMIT = 1_000_000
-
-
 def round_half_even(c: Column, digits: int) -> Column:
     """Round a double to ``digits`` decimals, ties to even, as NumPy/pandas do
     (``rint(x * 10^d) / 10^d``)."""
@@ -84,22 +78,16 @@ def _ranged_counts(values: DataFrame, keys: list[str], n_ranges: int, probes: Da
     broadcast), so every range holds a similar number of distinct values.
     """
     dist = values.filter(F.col("v").isNotNull()).groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("_c"))
-    if n_ranges <= 1:
-        # One range per key: its window holds every distinct value of the key,
-        # which the caller has checked to be small.
-        def with_range(df: DataFrame) -> DataFrame:
-            return df.withColumn("_r", F.lit(0))
-    else:
-        fracs = [i / n_ranges for i in range(1, n_ranges)]
-        bounds = dist.groupBy(*keys).agg(F.percentile_approx(F.col("v").cast("double"), fracs, 1000).alias("_b"))
-
-        def with_range(df: DataFrame) -> DataFrame:
-            vd = F.col("v").cast("double")
-            return (
-                df.join(F.broadcast(bounds), keys, "left")
-                .withColumn("_r", F.coalesce(F.size(F.filter("_b", lambda b: b < vd)), F.lit(0)))
-                .drop("_b")
-            )
+    fracs = [i / n_ranges for i in range(1, n_ranges)]
+    bounds = dist.groupBy(*keys).agg(F.percentile_approx(F.col("v").cast("double"), fracs, 1000).alias("_b"))
+
+    def with_range(df: DataFrame) -> DataFrame:
+        vd = F.col("v").cast("double")
+        return (
+            df.join(F.broadcast(bounds), keys, "left")
+            .withColumn("_r", F.coalesce(F.size(F.filter("_b", lambda b: b < vd)), F.lit(0)))
+            .drop("_b")
+        )
 
     u = with_range(dist.select(*keys, "v", "_c", F.lit(0).alias("_is_probe")))
     if probes is not None:
@@ -124,14 +112,11 @@ def count_at_most(
     probes: DataFrame,
     keys: Sequence[str] = (),
     n_ranges: int = 64,
-    in_memory_limit: int | None = None,
 ) -> DataFrame:
     """For each probe row, how many ``values`` rows (with the same ``keys``)
     have ``v`` at most the probe's ``v``. Exact and fully distributed.
 
-    When every key has at most ``in_memory_limit`` distinct values (estimated
-    first), each key is one ordered range; otherwise values are split into
-    ``n_ranges`` ranges so no task orders a whole key's values.
+    Values are split into ``n_ranges`` ranges, so no task orders a whole key's values.
 
     ``values`` has columns ``keys + [v]``; ``probes`` has ``keys + [v]`` plus
     any others, which are kept, and gains ``n_at_most``. Probes with a NULL
@@ -142,11 +127,6 @@ def count_at_most(
     values, keys = _with_key(values, keys)
     if not had_keys:
         probes = probes.withColumn("_k", _single_group_key())
-    limit = IN_MEMORY_DISTINCT_LIMIT if in_memory_limit is None else in_memory_limit
-    sizes = values.groupBy(*keys).agg(F.approx_count_distinct("v", 0.02).alias("_d"))
-    largest = sizes.agg(F.max("_d")).first()[0] or 0
-    if largest * 1.1 <= limit:
-        n_ranges = 1
     probe_values = probes.filter(F.col("v").isNotNull()).select(*keys, "v").distinct()
     rows, _ = _ranged_counts(values, keys, n_ranges, probe_values)
     counted = rows.filter(F.col("_is_probe") == 1).select(*keys, "v", F.col("_cum").alias("n_at_most"))
@@ -206,60 +186,6 @@ def exact_percentiles(
     return out if had_keys else out.drop("_k")
 
 
-
-
-def percentile_frame(
-    values: DataFrame,
-    fractions: Sequence[float],
-    keys: Sequence[str] = (),
-    in_memory_limit: int | None = None,
-) -> DataFrame:
-    """Exact percentiles of ``values.v`` per key group: keys, ``_n`` and ``_p``.
-
-    The distinct-value count is estimated first (a HyperLogLog sketch per task,
-    one small aggregate). When every group stays within ``in_memory_limit``
-    distinct values, Spark's exact ``percentile`` aggregate is used (its memory
-    is bounded by that estimate); otherwise :func:`exact_percentiles` computes
-    the same result without holding a group's values in one task.
-    """
-    keys = list(keys)
-    if in_memory_limit is None:
-        in_memory_limit = IN_MEMORY_DISTINCT_LIMIT
-    present = values.filter(F.col("v").isNotNull())
-    sized = present.groupBy(*keys).agg(F.approx_count_distinct("v", 0.02).alias("_d"))
-    largest = sized.agg(F.max("_d")).first()[0] or 0
-    if largest * 1.1 <= in_memory_limit:
-        return present.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.percentile(F.col("v"), [float(p) for p in fractions]).alias("_p"),
-        )
-    return exact_percentiles(present, fractions, keys)
-
-
-def inline_percentiles(
-    frame: DataFrame,
-    specs: Sequence[tuple[str, Column, float]],
-    in_memory_limit: int | None = None,
-) -> list[Column] | None:
-    """Exact percentile aggregates to add to an aggregation over ``frame``.
-
-    ``specs`` are (column name, value expression, fraction); NULL values are
-    ignored. One small job estimates each value's distinct count; when all are
-    within ``in_memory_limit`` the percentiles are returned as aggregate
-    expressions for the caller's own (single) aggregation. Otherwise None is
-    returned and the caller uses :func:`with_percentiles`, which never holds a
-    group's values in one task.
-    """
-    if in_memory_limit is None:
-        in_memory_limit = IN_MEMORY_DISTINCT_LIMIT
-    sizes = frame.agg(
-        *[F.approx_count_distinct(expr, 0.02).alias(f"_d{i}") for i, (_, expr, _) in enumerate(specs)]
-    ).first()
-    if any((d or 0) * 1.1 > in_memory_limit for d in sizes):
-        return None
-    return [F.percentile(expr, F.lit(float(frac))).alias(name) for name, expr, frac in specs]
-
-
 def with_percentiles(
     base: DataFrame,
     values: DataFrame,
@@ -267,7 +193,6 @@ def with_percentiles(
     names: Sequence[str],
     keys: Sequence[str] = (),
     default: float | None = None,
-    in_memory_limit: int | None = None,
 ) -> DataFrame:
     """``base`` with exact percentiles of ``values.v`` added as columns ``names``.
 
@@ -277,7 +202,7 @@ def with_percentiles(
     not by a join. Groups without values get ``default`` (NULL when None).
     """
     keys = list(keys)
-    pct = percentile_frame(values, fractions, keys, in_memory_limit).select(*keys, "_p")
+    pct = exact_percentiles(values, fractions, keys).select(*keys, "_p")
     rest = [f for f in base.schema.fields if f.name not in keys]
     left = base.select(*keys, *[f.name for f in rest], F.lit(None).cast("array<double>").alias("_p"))
     right = pct.select(*keys, *[F.lit(None).cast(f.dataType).alias(f.name) for f in rest], "_p")

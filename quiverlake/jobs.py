@@ -19,7 +19,6 @@ Defaults used when a job needs a parameter:
 
 from __future__ import annotations
 
-import dataclasses
 import datetime as dt
 import os
 
@@ -58,29 +57,13 @@ def store_for(spark: SparkSession, source_dir: str, purpose: str = "tables") ->
     return SnapshotStore(spark, state_root(spark, purpose, _source_key(source_dir)))
 
 
-# Snapshots already resolved in this process, by (state folder, source folder).
-_RESOLVED: dict[tuple[str, str], Snapshot] = {}
-
-
-def published_snapshot(spark: SparkSession, source_dir: str, refresh: bool = False) -> Snapshot:
-    """The snapshot of the six tables for this input, built if missing.
-
-    Analytics reuse the snapshot this process last resolved for the folder;
-    ``refresh`` re-checks the input files and rebuilds when they changed.
-    """
+def published_snapshot(spark: SparkSession, source_dir: str) -> Snapshot:
+    """The snapshot of the six tables for this input; built if missing or if the input files changed."""
     store = store_for(spark, source_dir)
-    key = (store.root, os.path.abspath(source_dir))
-    if not refresh and key in _RESOLVED:
-        # Rebind to the caller's session: the one that resolved it may be gone.
-        return dataclasses.replace(_RESOLVED[key], spark=spark)
     tag = "build:" + _fingerprint(spark, source_dir)
-    snap = store.find(tag)
-    if snap is None:
-        snap = ingest.refresh_player_tables(
-            store, read(spark, source_dir, "entries"), read(spark, source_dir, "users"), tag
-        )
-    _RESOLVED[key] = snap
-    return snap
+    return store.find(tag) or ingest.refresh_player_tables(
+        store, read(spark, source_dir, "entries"), read(spark, source_dir, "users"), tag
+    )
 
 
 def tables(spark: SparkSession, source_dir: str) -> PlayerTables:
@@ -220,12 +203,12 @@ def replace_children(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_player_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build (or confirm) the six tables for the folder's current files and
     return the players bookkeeping."""
-    snap = published_snapshot(spark, source_dir, refresh=True)
+    snap = published_snapshot(spark, source_dir)
     return ingest.players_bookkeeping(snap.table("players"))
 
 
 def write_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ingest.write_tables_report(spark, published_snapshot(spark, source_dir, refresh=True))
+    return ingest.write_tables_report(spark, published_snapshot(spark, source_dir))
 
 
 def record_failed_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -257,8 +240,8 @@ def ingest_summary(
 
 
 def register_discovered(spark: SparkSession, source_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
-    """Register the ids seen at or after ``cutoff`` (default: the start of the
-    export's last UTC day) against the state before it, and publish the players
+    """Register the ids seen at or after ``cutoff`` (default: the start of
+    the export's last UTC day) against the state before it, and publish the players
     table with stubs for the new ids."""
     cutoff = cutoff or export_close(spark, source_dir) - dt.timedelta(days=1)
     entries = read(spark, source_dir, "entries")
@@ -269,7 +252,9 @@ def register_discovered(spark: SparkSession, source_dir: str, cutoff: dt.datetim
     base = ingest.refresh_player_tables(
         store, entries.filter(F.col("fetched_at") < F.lit(cutoff)), users, tag + ":prior"
     )
-    if store.find(tag) is None:
+    if store.find(tag) is not None:  # all are known from the earlier run
+        report = report.withColumn("is_new", F.lit(False))
+    else:
         players = ingest.append_stubs(base.table("players"), stubs)
         tabs: dict = {"players": players}
         for n in CHILD_SCHEMAS:
@@ -284,10 +269,10 @@ def fetch_pass(
     as_of: dt.datetime | None = None,
     window: dt.timedelta = dt.timedelta(hours=12),
     refresh_after_hours: float = 12,
-    limit: int = 100,
+    limit: int | None = None,
 ) -> DataFrame:
-    """One refresh pass at ``as_of`` (default: the export close minus the window)."""
-    as_of = as_of or export_close(spark, source_dir) - window
+    """One refresh pass at ``as_of`` (default: 12 hours before the export's close)."""
+    as_of = as_of or export_close(spark, source_dir) - dt.timedelta(hours=12)
     store = store_for(spark, source_dir, "fetch_passes")
     _, out = ingest.fetch_pass(
         store,
@@ -297,6 +282,7 @@ def fetch_pass(
         window,
         refresh_after_hours,
         limit,
+        _fingerprint(spark, source_dir),
     )
     return out
 
@@ -559,7 +545,7 @@ def _stream_root(spark: SparkSession, source_dir: str, what: str) -> str:
 def _entry_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     from quiverlake.streaming.ingest import read_entry_stream
 
-    return read_entry_stream(spark, source_dir, "entries.parquet")
+    return read_entry_stream(spark, source_dir, "entries.parque[t]")
 
 
 def stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ not flattened are reachable with ``try_variant_get`` or ``data:path``.
 
 from __future__ import annotations
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from quiverlake.tables import PlayerTables
@@ -29,9 +30,13 @@ def register_views(t: PlayerTables) -> None:
 
 
 def run_sql(spark: SparkSession, t: PlayerTables, sql: str, args: dict | None = None) -> DataFrame:
-    """Run one read-only statement; anything other than a query is refused."""
-    head = sql.lstrip().split(None, 1)[0].upper() if sql.strip() else ""
-    if head not in ("SELECT", "WITH", "VALUES", "TABLE", "FROM"):
-        raise ValueError("only read-only queries are allowed")
+    """Run one read-only query; anything else is refused.
+
+    Only a query can stand in a subquery, so Spark's own parser tells the two apart.
+    """
     register_views(t)
+    try:
+        spark.sql(f"SELECT * FROM (\n{sql}\n)", args=args or {})
+    except ParseException as error:
+        raise ValueError("only read-only queries are allowed") from error
     return spark.sql(sql, args=args or {})

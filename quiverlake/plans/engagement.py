@@ -104,7 +104,7 @@ def player_search(t: PlayerTables, q: str = "", limit: int = 30, cohort: Cohort
     act as wildcards) or whose id equals ``q``; top ``limit`` by playtime."""
     c = cohort_rows(t, cohort)
     if q:
-        pattern = f"%{q}%"
+        pattern = "%" + q.replace("\\", "\\\\") + "%"
         c = c.filter(
             F.coalesce(F.col("username").ilike(pattern), F.lit(False))
             | F.coalesce(F.col("display_name").ilike(pattern), F.lit(False))
@@ -119,27 +119,13 @@ def player_search(t: PlayerTables, q: str = "", limit: int = 30, cohort: Cohort
     )
 
 
-# Largest requested-id list pushed into table scans as an IN filter; longer
-# lists are applied with a semi-join.
-LOOKUP_ID_LIMIT = 10_000
-
-
 def requested_ids(ids: DataFrame) -> DataFrame:
     return ids.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
 
 
-def only_requested(table: DataFrame, ids: DataFrame, limit: int = LOOKUP_ID_LIMIT) -> DataFrame:
-    """Rows of ``table`` whose ``user_id`` is requested.
-
-    A short list (at most ``limit`` ids, counted first) becomes an ``IN``
-    filter that reaches the Parquet scan, where row-group statistics on the
-    id-sorted tables skip most of the data; a longer one is a semi-join.
-    """
-    req = requested_ids(ids)
-    head = [r.user_id for r in req.limit(limit + 1).collect()]
-    if len(head) <= limit:
-        return table.filter(F.col("user_id").isin(head)) if head else table.limit(0)
-    return table.join(req, "user_id", "left_semi")
+def only_requested(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``table`` whose ``user_id`` is requested."""
+    return table.join(requested_ids(ids), "user_id", "left_semi")
 
 
 def player_full(t: PlayerTables, ids: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from quiverlake.functions.stats import (
     first_per_player,
-    inline_percentiles,
     pct,
     round_half_even,
     unpivot_row,
@@ -90,13 +89,9 @@ def ftue_summary(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
         F.avg("aim_shots").alias("avg_aim_shots"),
         F.avg("players_on_leave").alias("avg_players_on_leave"),
     ]
-    inline = inline_percentiles(f, [("median_dur", F.col("duration_s"), 0.5), ("median_games", g, 0.5)])
-    if inline is not None:
-        row = f.agg(*base, *inline)
-    else:
-        row = f.agg(*base)
-        row = with_percentiles(row, f.select(F.col("duration_s").alias("v")), [0.5], ["median_dur"])
-        row = with_percentiles(row, f.select(g.alias("v")), [0.5], ["median_games"])
+    row = f.agg(*base)
+    row = with_percentiles(row, f.select(F.col("duration_s").alias("v")), [0.5], ["median_dur"])
+    row = with_percentiles(row, f.select(g.alias("v")), [0.5], ["median_games"])
     return row.select(
         "players", "avg_dur", "median_dur", "avg_games", "median_games", "pct_pvp", "pct_won",
         "pct_ended_loss", "pct_left_mid", "avg_aim_shots", "avg_players_on_leave",

@@ -116,10 +116,8 @@ def write_tables_report(spark: SparkSession, snap: Snapshot) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def refresh_backlog(
-    players: DataFrame, as_of: dt.datetime, refresh_after_hours: float = 12, limit: int = 100
-) -> DataFrame:
-    """Players due a (re)fetch in three priority tiers, the first ``limit`` of them.
+def due_players(players: DataFrame, as_of: dt.datetime, refresh_after_hours: float = 12) -> DataFrame:
+    """Players due a (re)fetch, with their priority ``tier`` and the time ``_ts`` that orders it.
 
     Tier 1: never fetched (NULL status or fetch time), by discovery time.
     Tier 2: last fetch failed, by fetch time. Tier 3 (only when
@@ -132,7 +130,14 @@ def refresh_backlog(
         cutoff = F.lit(as_of) - F.make_dt_interval(secs=F.lit(float(refresh_after_hours) * 3600))
         tier = tier.when(st.isin("ok", "empty") & (last < cutoff), 3)
     ts = F.when(F.col("tier") == 1, F.col("discovered_at")).otherwise(last)
-    due = players.withColumn("tier", tier).filter(F.col("tier").isNotNull()).withColumn("_ts", ts)
+    return players.withColumn("tier", tier).filter(F.col("tier").isNotNull()).withColumn("_ts", ts)
+
+
+def refresh_backlog(
+    players: DataFrame, as_of: dt.datetime, refresh_after_hours: float = 12, limit: int = 100
+) -> DataFrame:
+    """The first ``limit`` players that are due (see :func:`due_players`), ranked."""
+    due = due_players(players, as_of, refresh_after_hours)
     top = due.orderBy("tier", F.asc_nulls_first("_ts"), "user_id").limit(limit)
     # At most ``limit`` rows remain, so one ordered window over them is bounded.
     w = Window.orderBy("tier", F.asc_nulls_first("_ts"), "user_id")
@@ -240,19 +245,24 @@ def fetch_pass(
     as_of: dt.datetime,
     window: dt.timedelta = dt.timedelta(hours=12),
     refresh_after_hours: float = 12,
-    limit: int = 100,
+    limit: int | None = None,
+    source: str = "",
 ) -> tuple[Snapshot, DataFrame]:
     """One refresh pass.
 
     Prior state is built from rows before ``as_of``; targets are that state's
     refresh backlog; attempts in ``[as_of, as_of + window)`` are applied to the
-    targets only. Returns the published snapshot and the targets' bookkeeping.
+    targets only. ``source`` identifies the input, so that a grown export
+    makes a new pass. Returns the published snapshot and the targets' bookkeeping.
     """
     as_of = utc_instant(as_of)
     t0, t1 = F.lit(as_of), F.lit(as_of + window)
-    tag = f"fetch-pass:{as_of.isoformat()}:{window.total_seconds()}:{refresh_after_hours}:{limit}"
+    tag = f"fetch-pass:{as_of.isoformat()}:{window.total_seconds()}:{refresh_after_hours}:{limit}:{source}"
     prior = refresh_player_tables(store, entries.filter(F.col("fetched_at") < t0), users, tag + ":prior")
-    targets = refresh_backlog(prior.table("players"), as_of, refresh_after_hours, limit).select("user_id")
+    if limit is None:
+        targets = due_players(prior.table("players"), as_of, refresh_after_hours).select("user_id")
+    else:
+        targets = refresh_backlog(prior.table("players"), as_of, refresh_after_hours, limit).select("user_id")
     window_rows = entries.filter((F.col("fetched_at") >= t0) & (F.col("fetched_at") < t1))
     # Attempts of target players only (any store name mapping to their id).
     batch = player_store_rows(window_rows).join(targets, "user_id", "left_semi").drop("user_id")

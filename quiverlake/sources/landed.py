@@ -21,7 +21,7 @@ from quiverlake.functions.coerce import is_empty_object_text, json_kind
 from quiverlake.schemas import INPUT_SCHEMAS
 
 PLAYER_STORE_PREFIX = "DATA/"
-PLAYER_STORE_PATTERN = r"^DATA/([0-9]{5,})$"
+PLAYER_STORE_PATTERN = r"\ADATA/([0-9]{5,})\z"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -95,7 +95,7 @@ def discover_players(entries: DataFrame) -> DataFrame:
 def version_order(key: Column) -> Column:
     """Sort key for all-digit entry keys by numeric value; NULL for other keys."""
     stripped = F.regexp_replace(key, r"^0+(?=[0-9])", "")
-    return F.when(key.rlike(r"^[0-9]+$"), F.struct(F.length(stripped), stripped))
+    return F.when(key.rlike(r"\A[0-9]+\z"), F.struct(F.length(stripped), stripped))
 
 
 def latest_save(entries: DataFrame) -> DataFrame:
@@ -208,17 +208,16 @@ def key_candidates(ids: DataFrame) -> DataFrame:
 def locate_player_entries(entries: DataFrame, ids: DataFrame) -> DataFrame:
     """Non-NULL entries, in any store, whose key fills a template with a given id.
 
-    Every template key contains the id's digits, and player ids have five or
-    more, so entries are first narrowed to keys holding such a digit run. That
-    drops version keys such as ``"1"``, which every player store shares and
-    which would otherwise pile into one task of the join on ``entry_key``.
+    Version keys such as ``"1"`` are shared by all stores, so ids under five
+    digits, of which there are at most 10,000, are broadcast and joined apart;
+    longer keys are rarely shared and join by key.
     """
     cands = key_candidates(ids.select("user_id").distinct())
-    hits = entries.filter(
-        F.col("payload").isNotNull()
-        & F.col("entry_key").isNotNull()
-        & F.col("entry_key").rlike("[0-9]{5,}")
-    ).join(cands, F.col("entry_key") == F.col("candidate_key"), "inner")
+    stored = entries.filter(F.col("payload").isNotNull() & F.col("entry_key").isNotNull())
+    same = F.col("entry_key") == F.col("candidate_key")
+    short = F.col("user_id").between(0, 9999)
+    long_keys = stored.filter(F.col("entry_key").rlike("[0-9]{5,}|-"))
+    hits = long_keys.join(cands.filter(~short), same).unionByName(stored.join(F.broadcast(cands.filter(short)), same))
     return hits.select(
         "user_id", "store_name", "entry_key", "fetched_at", "template", "payload"
     ).dropDuplicates(["user_id", "store_name", "entry_key", "fetched_at"])

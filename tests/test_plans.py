@@ -74,15 +74,3 @@ def test_attempt_aggregation_is_partial_before_the_shuffle(tables):
     text = plan_text(state.player_partials(entries))
     first_exchange = text.rfind("Exchange")
     assert "partial_max_by" in text[first_exchange:]
-
-
-def test_short_lookup_lists_reach_the_scan(spark, tables, tmp_path):
-    _, _, t = tables
-    path = str(tmp_path / "players")
-    t.players.select("user_id", "status", "playtime_seconds").write.parquet(path)
-    players = spark.read.parquet(path)
-    ids = spark.createDataFrame([(1000000001,), (1000000002,)], "user_id bigint")
-    looked_up = PlayerTables(players, *([t.equipment] * 5))
-    text = plan_text(engagement.player_full(looked_up, ids))
-    pushed = text[text.index("PushedFilters: [") :].split("]), ")[0]
-    assert "In(user_id, [1000000001,1000000002" in pushed

@@ -11,8 +11,7 @@ from quiverlake.operators.shred import flatten_players
 from quiverlake.operators.cohort_sql import COHORT_SQL
 from quiverlake.operators.players_sql import PLAYERS_SQL
 from quiverlake.operators.shred_sql import SHRED_SQL
-from quiverlake.plans import combat_sql, economy_sql, engagement_sql, ftue_sql, ingest_sql
-from quiverlake.plans.overview_sql import OVERVIEW_SQL
+from quiverlake.plans import ingest_sql
 from quiverlake.sources.landed_sql import LANDED_SQL
 from quiverlake.plans.overview import status_counts
 from quiverlake.operators import state
@@ -89,12 +88,7 @@ REFERENCE_SQL = {
     **LANDED_SQL,
     **SHRED_SQL,
     **COHORT_SQL,
-    **OVERVIEW_SQL,
     **PLAYERS_SQL,
-    **combat_sql.SQL,
-    **economy_sql.SQL,
-    **engagement_sql.SQL,
-    **ftue_sql.SQL,
     **ingest_sql.SQL,
 }
 

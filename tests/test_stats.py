@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from quiverlake.functions.stats import count_at_most, exact_percentiles, percentile_frame, round_half_even
+from quiverlake.functions.stats import count_at_most, exact_percentiles, round_half_even
 
 FRACTIONS = [0.1, 0.25, 0.5, 0.75, 0.9, 0.99]
 
@@ -17,11 +17,10 @@ def make_values(seed, n):
 
 
 @pytest.mark.parametrize("seed, n", [(1, 1), (2, 2), (3, 17), (4, 3000)])
-@pytest.mark.parametrize("limit", [0, 10**9])
-def test_percentiles_match_numpy_on_both_paths(spark, seed, n, limit):
+def test_percentiles_match_numpy(spark, seed, n):
     vals = make_values(seed, n)
     df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "v bigint")
-    row = percentile_frame(df, FRACTIONS, in_memory_limit=limit).first()
+    row = exact_percentiles(df, FRACTIONS).first()
     assert row._n == n
     assert np.allclose(row._p, np.percentile(vals, [f * 100 for f in FRACTIONS]))
 
@@ -55,39 +54,11 @@ def test_round_half_even(spark):
     assert got == [float(np.round(x, 1)) for x in (0.25, 0.35, 6.25, 2.675)]
 
 
-def test_distributed_percentile_path_matches_in_memory(spark, data_dir, monkeypatch):
-    import os
-
-    from quiverlake import jobs
-    from quiverlake.functions import stats
-    from quiverlake.plans import combat, economy, ftue, overview
-
-    t = jobs.tables(spark, os.path.join(data_dir, "sf0.01"))
-    builds = [
-        lambda: overview.kpi_summary(t),
-        lambda: combat.metric_percentiles(t, "playtime_seconds"),
-        lambda: combat.load_summary(t),
-        lambda: economy.chest_progress_summary(t),
-        lambda: ftue.ftue_summary(t),
-        lambda: ftue.session_length_by_server_pop(t),
-        lambda: combat.metric_percentiles_all(t),
-    ]
-    in_memory = [sorted(tuple(r) for r in b().collect()) for b in builds]
-    monkeypatch.setattr(stats, "IN_MEMORY_DISTINCT_LIMIT", 0)
-    distributed = [sorted(tuple(r) for r in b().collect()) for b in builds]
-    for a, b in zip(in_memory, distributed):
-        assert len(a) == len(b)
-        for ra, rb in zip(a, b):
-            for x, y in zip(ra, rb):
-                assert x == pytest.approx(y) if isinstance(x, float) else x == y
-
-
-@pytest.mark.parametrize("limit", [0, 10**9])
-def test_count_at_most_on_both_paths(spark, limit):
+def test_count_at_most_by_key(spark):
     vals = make_values(11, 500)
     vdf = spark.createDataFrame([("m", v) for v in vals], "k string, v bigint")
     pdf = spark.createDataFrame([("m", p) for p in (7, 8, 99999, -1000)], "k string, v bigint")
-    got = {r.v: r.n_at_most for r in count_at_most(vdf, pdf, ["k"], in_memory_limit=limit).collect()}
+    got = {r.v: r.n_at_most for r in count_at_most(vdf, pdf, ["k"]).collect()}
     for p in (7, 8, 99999):
         assert got[p] == sum(1 for v in vals if v <= p)
     assert got[-1000] in (0, None)
