@@ -16,7 +16,7 @@ functions.coerce    tolerant JSON coercion rules (integer, double, time, truthy)
 functions.stats     rounding, first rows, exact/distributed percentiles and ranks
 plans.*             analytics (overview, combat, economy, engagement, ftue),
                     ingest/maintenance jobs, ad-hoc SQL, dashboard materialisation
-plans.*_sql, operators.*_sql, sources.landed_sql
+plans.ingest_sql, operators.*_sql, sources.landed_sql
                     reference SQL (DuckDB) stating the same results, for tests
 streaming.ingest    Structured Streaming sinks for tables, attempt counts, discovery
 jobs                every query as a function of (spark, folder)
