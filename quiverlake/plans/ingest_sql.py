@@ -132,7 +132,7 @@ prior AS (
     FROM players
 ),
 targets AS (
-    SELECT user_id FROM prior WHERE tier IS NOT NULL ORDER BY tier, ts NULLS FIRST, user_id LIMIT 100
+    SELECT user_id FROM prior WHERE tier IS NOT NULL
 ),
 after AS (
     WITH {_AFTER}
