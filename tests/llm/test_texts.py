@@ -119,6 +119,14 @@ def test_model_beats_word_counts_on_held_out_text(spark):
     assert len(got) == 301 and sum(x.score for x in held) > sum(x.base_score for x in held)
 
 
+def test_network_learns_from_every_document(spark):
+    """One document among thousands is the only one to show what its language looks like."""
+    rows = [(k, "x", "a") for k in range(4000)] + [(5000, "y", "b c " * 3000)] + [(k, "y", "b c " * 50) for k in range(6000, 6040)]
+    table = spark.createDataFrame(rows, "doc_id bigint, lang string, text string").where("doc_id < 6000 or crc32(cast(cast(doc_id as string) as binary)) % 7 = 2")
+    held = [x for x in score_documents(table).where("doc_id >= 6000").collect()]
+    assert held and all(x.held_out and x.score > 0.5 * x.base_score for x in held)
+
+
 def test_shared_example_data(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "odd", "documents.parquet"))
     assert encode_documents(docs, piece_model()).where("size(ids) = 0").count() == docs.where("coalesce(text, '') = ''").count()
