@@ -43,6 +43,16 @@ def test_leaks_survive_replaced_words(spark):
     assert sorted((x.doc_id, x.item_id) for x in got.collect()) == [(1, 7), (2, 7)]
 
 
+def test_short_items_are_found_inside_longer_ones(spark):
+    """Every position of a copied passage is looked up, as another item may match just there."""
+    r = random.Random(8)
+    long, other = words(r, 40).split(), words(r, 30)
+    items = {0: long, **{k: long[k : k + 8] for k in range(1, 30)}, 50: long[5:8], 51: long[9:10], 52: [*long[5:7], "x"]}
+    docs = spark.createDataFrame([(1, f"{other} {' '.join(long)}"), (2, other), (3, " ".join(long[5:8]))], "doc_id bigint, text string")
+    got = find_leaks(docs, spark.createDataFrame([(k, " ".join(x)) for k, x in items.items()], "item_id int, text string")).collect()
+    assert {(x.doc_id, x.item_id) for x in got} == {*((1, k) for k in items if k != 52), (3, 50)}
+
+
 def test_chances_sum_to_one():
     counts = np.zeros(CLASSES**ORDER, np.int64)
     counts[np.random.RandomState(1).randint(0, 200_000, 50_000)] += 1
