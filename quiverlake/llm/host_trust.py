@@ -3,7 +3,7 @@
 Hosts that rules allow are trusted and hosts that rules block are distrusted. Personalised
 PageRank carries trust along links and distrust against them: who is linked from trusted
 hosts gains trust, who links to bad hosts gains distrust. A subdomain and its parent domain
-count as linked in both directions, as they share an owner. Only Spark's own functions are used.
+count as linked in both directions, as they share an owner, up to the domain of two labels. Only Spark's own functions are used.
 """
 
 from __future__ import annotations
@@ -43,13 +43,16 @@ def _by_rule(rules: Iterable[tuple[str, str, str]], value) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """Links between different hosts, ``src, dst, n``: those in the pages' html, and those of a host with its parent domain."""
+    """Links between different hosts, ``src, dst, n``: those in the pages' html, and those of each domain with its parent, also where no page is theirs."""
     hosts = pages.select(url_host(F.col("url")).alias("src"), "html")
     target = F.explode(F.regexp_extract_all("html", F.lit(r"(?i)<a\s[^>]*?href\s*=\s*[\"']?(https?://[^\"'\s>]+)"), F.lit(1)))
     linked = hosts.where("src <> '' and html like '%://%'").select("src", target.alias("url"))
     linked = linked.select("src", url_host(F.col("url")).alias("dst")).groupBy("src", "dst").agg(F.count("*").alias("n"))
     names = hosts.select("src").where("src <> ''").distinct()
-    parents = names.select("src", F.regexp_extract("src", r"\A[^.]+\.([^.]+\..+)\z", 1).alias("dst")).withColumn("n", F.lit(1).cast("bigint"))
+    labels = names.where(~F.col("src").rlike(r"\A[0-9.]+(:[0-9]*)?\z")).select(F.split("src", r"\.").alias("labels")).where("size(labels) > 2")
+    domains = labels.select("labels", F.explode(F.expr("sequence(1, size(labels) - 2)")).alias("k"))
+    domain = lambda k: F.array_join(F.slice("labels", k, F.size("labels")), ".")
+    parents = domains.select(domain(F.col("k")).alias("src"), domain(F.col("k") + 1).alias("dst")).distinct().withColumn("n", F.lit(1).cast("bigint"))
     both = parents.union(parents.select("dst", "src", "n"))
     return linked.union(both).where("src <> dst and src <> '' and dst <> ''").groupBy("src", "dst").agg(F.sum("n").alias("n"))
 

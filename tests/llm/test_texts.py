@@ -107,6 +107,12 @@ def test_longest_rule_wins(spark):
     assert got[4] == got[5] == ("", "", None, "allow") and got[6][:3] == ("example.com", "", None)
 
 
+def test_distrust_passes_domains_without_pages(spark):
+    pages = spark.createDataFrame([(1, "http://bad.site.org/", None), (2, "http://a.b.site.org/", None), (3, "http://a.b.else.org/", None)], "page_id bigint, url string, html string")
+    got = {x.page_id: x.verdict for x in judge_urls(pages, [("bad.site.org", "/", "block")]).collect()}
+    assert got == {1: "block", 2: "block", 3: "allow"}
+
+
 def test_gradients_match_differences():
     model, window = GatedModel(5), np.random.RandomState(1).randint(0, 5, (6, 3))
     model.weights = {k: v.astype(np.float64) * 5 for k, v in model.weights.items()}
