@@ -1,15 +1,17 @@
 """Write pages as WARC files and audit replicas of them with Merkle trees.
 
-Each record is hashed, and so is each ordered range of FAN hashes with their lengths in bytes,
-up to one root per file; all nodes keep their offsets. Two replicas are compared from the roots down: only the ranges
-that differ are followed, until the damaged records are found.
+Each record is stored as a gzip member of its own. Its stored bytes are hashed, and so is each ordered
+range of FAN hashes with their lengths in bytes, up to one root per file; all nodes keep their offsets.
+Two replicas are compared from the roots down: only the ranges that differ are followed, until the
+damaged records are found. A replica is never unpacked for this, so damaged and cut files are audited too.
 """
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import re
+import struct
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,13 +23,27 @@ from quiverlake.llm.storage import saved
 FAN, HEIGHT = 16, 3
 #: FAN ** HEIGHT records fill a tree; files are kept that small.
 RECORDS_PER_FILE = FAN**HEIGHT
+#: Every record's gzip member begins with these bytes. One that only fills up a record has a date, so it differs.
+HEADER = bytes.fromhex("1f8b08000000000000ff")
+FILLER = bytes.fromhex("1f8b08000100000000ff03000000000000000000")
 NODES = "file string, level int, place bigint, start bigint, stop bigint, digest binary, record string"
 
 
+def _member(record: bytes) -> bytes:
+    """A record as a gzip member, without the last byte, which is always zero."""
+    packed = HEADER + zlib.compress(record, 6, -15) + struct.pack("<II", zlib.crc32(record), len(record) & 0xFFFFFFFF)
+    return (packed + FILLER if packed[-1] else packed)[:-1]
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array([_member(x.as_py()) for x in batch.column("record")], pa.binary())], ["value"])
+
+
 def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> None:
     """Write ``pages`` (page_id, url, html) to a new folder as compressed WARC files.
 
-    A null page is a record without content. The text writer ends each row with the two line ends that close a record.
+    A null page is a record without content. The text writer ends each row with the zero byte that closes a member.
     """
     body = F.coalesce("html", F.lit(""))
     line = lambda *parts: F.concat(*(F.lit(p) if isinstance(p, str) else p for p in parts), F.lit("\r\n"))
@@ -41,8 +57,10 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
         line("Content-Length: ", F.octet_length(body).cast("string")),
         line(""),
         body,
+        F.lit("\r\n\r\n"),
     )
-    pages.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    packed = pages.select(record.cast("binary").alias("record")).mapInArrow(_pack, "value binary")
+    packed.select(F.col("value").cast("string")).write.option("lineSep", "\0").option("compression", "none").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
 
 
 def split_records(data: bytes) -> Iterator[tuple[int, int, str]]:
@@ -61,9 +79,28 @@ def split_records(data: bytes) -> Iterator[tuple[int, int, str]]:
         start = stop
 
 
-def file_tree(data: bytes) -> list[tuple[int, int, int, int, bytes, str]]:
-    """All nodes of a file's tree: level, place, start, stop, digest and, for records, their id."""
-    level = [(0, k, a, b, hashlib.sha256(data[a:b]).digest(), name) for k, (a, b, name) in enumerate(split_records(data))]
+def stored_ranges(data: bytes) -> list[tuple[int, int]]:
+    """Start and stop of each record's member in a file."""
+    starts = [m.start() for m in re.finditer(re.escape(HEADER), data)]
+    starts = [0, *starts[starts[:1] == [0] :]] if data else []
+    return list(zip(starts, [*starts[1:], len(data)]))
+
+
+def _name(member: bytes) -> str:
+    try:
+        head = zlib.decompressobj(31).decompress(member, 4096)
+    except zlib.error:
+        return ""
+    return next(split_records(head), (0, 0, ""))[2]
+
+
+def file_tree(data: bytes, ranges: list[tuple[int, int]] | None = None) -> list[tuple[int, int, int, int, bytes, str]]:
+    """All nodes of a file's tree: level, place, start, stop, digest and, for records, their id.
+
+    With ``ranges``, these parts of the file are hashed as its records, whatever they hold.
+    """
+    found = stored_ranges(data) if ranges is None else ranges
+    level = [(0, k, a, b, hashlib.sha256(data[a:b]).digest(), _name(data[a:b]) if ranges is None else "") for k, (a, b) in enumerate(found)]
     nodes = list(level)
     for height in range(1, HEIGHT + 1):
         ranges = [level[k : k + FAN] for k in range(0, len(level), FAN)]
@@ -75,20 +112,40 @@ def file_tree(data: bytes) -> list[tuple[int, int, int, int, bytes, str]]:
     return nodes
 
 
-def hash_replica(spark: SparkSession, folder: str) -> DataFrame:
-    """The trees of a folder's WARC files. Files are named by their writer's part and number."""
+def stored_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file, content`` of a folder's WARC files. Files are named by their writer's part and number."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
+    name = F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"^(part-\d+)-.*-(c\d+)\..*$", "$1-$2")
+    return files.select(name.alias("file"), "content")
+
+
+def hash_files(files: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """The trees of stored files (file, content).
+
+    ``index`` holds the trees of a sound replica with the same bytes: its records' offsets are then
+    used, so that a damaged or cut file still shows which records are sound.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch.column("file").to_pylist(), batch.column("content")):
-                nodes = file_tree(gzip.decompress(content.as_py()))
+            for name, content, ranges in zip(*(batch.column(c) for c in ("file", "content", "ranges"))):
+                own = ranges.as_py()
+                nodes = file_tree(content.as_py(), own and sorted((x["start"], x["stop"]) for x in own))
                 kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string()]
                 columns = [pa.array([n[k] for n in nodes], kind) for k, kind in enumerate(kinds)]
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(nodes), pa.string()), *columns], [x.split()[0] for x in NODES.split(", ")])
+                yield pa.RecordBatch.from_arrays([pa.array([name.as_py()] * len(nodes), pa.string()), *columns], [x.split()[0] for x in NODES.split(", ")])
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder)
-    name = F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"^(part-\d+)-.*-(c\d+)\..*$", "$1-$2")
-    return saved(files.select(name.alias("file"), "content").mapInArrow(run, NODES))
+    if index is None:
+        files = files.withColumn("ranges", F.lit(None).cast("array<struct<start: bigint, stop: bigint>>"))
+    else:
+        ranges = index.where("level = 0").groupBy("file").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
+        files = files.join(ranges, "file", "left")
+    return saved(files.select("file", "content", "ranges").mapInArrow(run, NODES))
+
+
+def hash_replica(spark: SparkSession, folder: str, index: DataFrame | None = None) -> DataFrame:
+    """The trees of a folder's WARC files; for ``index`` see ``hash_files``."""
+    return hash_files(stored_files(spark, folder), index)
 
 
 def audit(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """WARC files written by the library, one replica damaged on purpose (made up for the test)."""
 
+import gzip
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from quiverlake.llm.warc_fixity import audit_records, hash_replica, split_records, write_warc
@@ -19,6 +22,22 @@ def test_only_damaged_records_are_reported(spark, tmp_path):
     assert all(x.intact for x in audit_records(trees[0], trees[0]).collect())
 
 
+def test_damaged_and_cut_files_are_audited(spark, tmp_path):
+    pages = spark.createDataFrame([(k, f"http://a.org/{k}", f"<p>{k}</p>é") for k in range(100)], "page_id bigint, url string, html string").coalesce(1)
+    write_warc(pages, str(tmp_path / "one"))
+    sound = hash_replica(spark, str(tmp_path / "one"))
+    (file,) = Path(tmp_path, "one").glob("part-*")
+    data = bytearray(file.read_bytes())
+    assert gzip.decompress(data).count(b"WARC-Record-ID") == 100
+    starts = {x.record: x.start for x in sound.where("level = 0").collect()}
+    data[starts["urn:page:7"]] ^= 1  # made up: a damaged member head, a damaged body and a cut file
+    data[starts["urn:page:20"] + 60] ^= 1
+    Path(tmp_path, "two").mkdir()
+    Path(tmp_path, "two", file.name).write_bytes(data[: starts["urn:page:97"] + 30])
+    got = audit_records(sound, hash_replica(spark, str(tmp_path / "two"), sound)).where("not intact").collect()
+    assert {x.record for x in got} == {f"urn:page:{k}" for k in (7, 20, 97, 98, 99)}
+
+
 def test_damaged_heads_cost_one_record():
     record = b"WARC/1.1\r\nWARC-Record-ID: <urn:page:1>\r\nContent-Length: 2\r\n\r\nab\r\n\r\n"
     found = list(split_records(record + record.replace(b"Length: 2", b"Length: 9") + record))
