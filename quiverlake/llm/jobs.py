@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiverlake.llm import decontamination, host_trust, jaccard_join, main_text, piece_encoding, quality, text_likelihood, vector_copies
+from quiverlake.llm import (
+    decontamination,
+    fill_in_middle,
+    host_trust,
+    jaccard_join,
+    main_text,
+    piece_encoding,
+    quality,
+    text_likelihood,
+    toxicity,
+    vector_copies,
+    whitening,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +86,23 @@ def vector_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """log10 probability of every document under models of the corpus."""
     return text_likelihood.score_documents(_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    rows = whitening.whiten(_table(spark, folder, "embeddings"))
+    return rows.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, with digests of the output and of the text restored from it."""
+    done = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return done.withColumn("restored_sha256", F.sha2(text, 256)).withColumn("output_sha256", F.sha2("output", 256)).drop("output")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is toxic, learned from labels outside a held-out fifth of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~held_out))
+    return scored.withColumn("held_out", held_out)
