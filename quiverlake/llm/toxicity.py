@@ -38,6 +38,8 @@ RIDGE = 1.0
 #: Letters and digits, A-Z in lower case; all else below 128 becomes a space. Bytes beyond ASCII are letters.
 _LETTERS = bytes(ord(chr(c).lower()) if c < 128 and chr(c).isalnum() else c if c >= 128 else 32 for c in range(256))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Masks for the first 0 to 8 bytes of a little-endian word.
+_FIRST_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -52,19 +54,27 @@ class Words:
     @classmethod
     def of(cls, texts: list[str | bytes | None]) -> "Words":
         raw = [t if isinstance(t, bytes) else (t or "").encode("utf-8", "surrogatepass") for t in texts]
-        data = np.frombuffer(b" ".join([b"", *raw, b" " * ORDER]).translate(_LETTERS), np.uint8)
+        data = np.frombuffer(b" ".join([b"", *raw, b" " * 16]).translate(_LETTERS), np.uint8)
         edges = np.flatnonzero(np.diff(data != 32)) + 1
         starts, ends = edges[::2], edges[1::2]
         stops = 1 + np.cumsum([len(x) + 1 for x in raw])
         return cls(data, starts, ends, np.diff(np.searchsorted(starts, stops), prepend=0))
 
-    def beginnings(self) -> np.ndarray:
-        """Hashes of the first 1 to ``ORDER`` letters of every word, one column per length; after the end they stay the same."""
-        found = np.zeros((len(self.starts), ORDER), np.uint64)
-        key = np.zeros(len(self.starts), np.uint64)
+    def hashes(self) -> np.ndarray:
+        """A hash of every word's first ``ORDER`` letters."""
+        eight = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+        sizes = self.ends - self.starts + 1
+        low = eight[self.starts] & _FIRST_BYTES[np.minimum(sizes, 8)]
+        return mix(mix(low) + (eight[self.starts + 8] & _FIRST_BYTES[np.clip(sizes - 8, 0, ORDER - 8)]))
+
+    def beginnings(self, rows: np.ndarray) -> np.ndarray:
+        """Hashes of the first 1 to ``ORDER`` letters of some words, one column per length; after the end they stay the same."""
+        starts, ends = self.starts[rows], self.ends[rows]
+        found = np.zeros((len(rows), ORDER), np.uint64)
+        key = np.zeros(len(rows), np.uint64)
         for k in range(ORDER):
-            letters = self.data[np.minimum(self.starts + k, len(self.data) - 1)].astype(np.uint64)
-            key = np.where(self.starts + k <= self.ends, mix(key * _STEP + letters + np.uint64(1)), key)
+            letters = self.data[starts + k].astype(np.uint64)
+            key = np.where(starts + k <= ends, mix(key * _STEP + letters + np.uint64(1)), key)
             found[:, k] = key
         return found
 
@@ -75,7 +85,7 @@ def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words.of(texts)
         if not len(words.starts):
             continue
-        own = words.beginnings()[:, -1]
+        own = words.hashes()
         before = np.concatenate([[np.uint64(0)], own[:-1]])
         before[(np.cumsum(words.counts) - words.counts)[words.counts > 0]] = 0
         toxic = np.repeat(batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int32), words.counts)
@@ -88,7 +98,8 @@ def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every beginning of each word with the one that is a letter shorter, and the word's uses by class."""
     for batch in batches:
-        keys = Words.of(batch.column("word").to_pylist()).beginnings()
+        words = Words.of(batch.column("word").to_pylist())
+        keys = words.beginnings(np.arange(len(words.starts)))
         parents = np.hstack([np.zeros((len(keys), 1), np.uint64), keys[:, :-1]])
         row, depth = np.nonzero(keys != parents)
         uses = [batch.column(c).take(pa.array(row)) for c in ("ordinary", "toxic")]
@@ -109,9 +120,8 @@ class ClassModels:
 
     def log_ratios(self, words: Words) -> np.ndarray:
         """The logarithm of each word's probability in toxic text over that in ordinary text."""
-        keys = words.beginnings()
-        _, first, places = np.unique(keys[:, -1], return_index=True, return_inverse=True)
-        distinct = keys[first]
+        _, first, places = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        distinct = words.beginnings(first)
         at, whole = np.full(len(first), len(self.keys)), np.ones(len(first), bool)
         for k in range(ORDER):
             found = _find(self.keys, distinct[:, k])
@@ -236,7 +246,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):
-            chance = 1 / (1 + np.exp(-np.clip(_scores(texts, models) @ weights[:-1] + weights[-1], -700, 700)))
+            chance = np.exp(-np.logaddexp(0, -(_scores(texts, models) @ weights[:-1] + weights[-1])))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(chance), pa.array((chance >= 0.5).astype(np.int32))], ["doc_id", "score", "predicted"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -3,7 +3,8 @@
 Each record is stored as a gzip member of its own. Its stored bytes are hashed, and so is each ordered
 range of FAN hashes with their lengths in bytes, up to one root per file; all nodes keep their offsets.
 Two replicas are compared from the roots down: only the ranges that differ are followed, until the
-damaged records are found. A replica is never unpacked for this, so damaged and cut files are audited too.
+damaged records are found. Each file is hashed where it is read, by itself: only hashes are sent between
+tasks, never contents. A sound record ends where its gzip member does; a damaged one at the next member's head.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 
 from quiverlake.llm.storage import saved
 
-FAN, HEIGHT = 16, 3
-#: FAN ** HEIGHT records fill a tree; files are kept that small.
-RECORDS_PER_FILE = FAN**HEIGHT
+FAN, HEIGHT = 64, 3
+#: A file ends after so many bytes or records, which fill a tree; a longer record has a file to itself.
+BYTES_PER_FILE, RECORDS_PER_FILE = 32 << 20, FAN**HEIGHT
 #: Every record's gzip member begins with these bytes. One that only fills up a record has a date, so it differs.
 HEADER = bytes.fromhex("1f8b08000000000000ff")
 FILLER = bytes.fromhex("1f8b08000100000000ff03000000000000000000")
@@ -36,14 +37,28 @@ def _member(record: bytes) -> bytes:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per file, its records one after another."""
+    waiting, size = [], 0
+
+    def file() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([b"\0".join(waiting)], pa.binary())], ["value"])
+
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([pa.array([_member(x.as_py()) for x in batch.column("record")], pa.binary())], ["value"])
+        for record in batch.column("record"):
+            member = _member(record.as_py())
+            if waiting and (size + len(member) > BYTES_PER_FILE or len(waiting) == RECORDS_PER_FILE):
+                yield file()
+                waiting, size = [], 0
+            waiting.append(member)
+            size += len(member) + 1
+    if waiting:
+        yield file()
 
 
 def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> None:
     """Write ``pages`` (page_id, url, html) to a new folder as compressed WARC files.
 
-    A null page is a record without content. The text writer ends each row with the zero byte that closes a member.
+    A null page is a record without content. The text writer ends each file with the zero byte that closes its last member.
     """
     body = F.coalesce("html", F.lit(""))
     line = lambda *parts: F.concat(*(F.lit(p) if isinstance(p, str) else p for p in parts), F.lit("\r\n"))
@@ -60,7 +75,7 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
         F.lit("\r\n\r\n"),
     )
     packed = pages.select(record.cast("binary").alias("record")).mapInArrow(_pack, "value binary")
-    packed.select(F.col("value").cast("string")).write.option("lineSep", "\0").option("compression", "none").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    packed.select(F.col("value").cast("string")).write.option("lineSep", "\0").option("compression", "none").option("maxRecordsPerFile", 1).text(folder)
 
 
 def split_records(data: bytes) -> Iterator[tuple[int, int, str]]:
@@ -79,28 +94,28 @@ def split_records(data: bytes) -> Iterator[tuple[int, int, str]]:
         start = stop
 
 
-def stored_ranges(data: bytes) -> list[tuple[int, int]]:
-    """Start and stop of each record's member in a file."""
-    starts = [m.start() for m in re.finditer(re.escape(HEADER), data)]
-    starts = [0, *starts[starts[:1] == [0] :]] if data else []
-    return list(zip(starts, [*starts[1:], len(data)]))
-
-
-def _name(member: bytes) -> str:
-    try:
-        head = zlib.decompressobj(31).decompress(member, 4096)
-    except zlib.error:
-        return ""
-    return next(split_records(head), (0, 0, ""))[2]
-
+def stored_records(data: bytes) -> Iterator[tuple[int, int, str]]:
+    """Start, stop and id of each record's stored bytes in a file; the id of a damaged record is empty."""
+    start = 0
+    while start < len(data):
+        following = data.find(HEADER, start + 1)
+        stop, name = following if following >= 0 else len(data), ""
+        member = zlib.decompressobj(31)
+        try:
+            record = member.decompress(data[start:stop])
+            if member.eof:
+                stop -= len(member.unused_data)
+                stop += len(FILLER) if data.startswith(FILLER, stop) else 0
+                name = next(split_records(record), (0, 0, ""))[2]
+        except zlib.error:
+            pass
+        yield start, stop, name
+        start = stop
 
-def file_tree(data: bytes, ranges: list[tuple[int, int]] | None = None) -> list[tuple[int, int, int, int, bytes, str]]:
-    """All nodes of a file's tree: level, place, start, stop, digest and, for records, their id.
 
-    With ``ranges``, these parts of the file are hashed as its records, whatever they hold.
-    """
-    found = stored_ranges(data) if ranges is None else ranges
-    level = [(0, k, a, b, hashlib.sha256(data[a:b]).digest(), _name(data[a:b]) if ranges is None else "") for k, (a, b) in enumerate(found)]
+def file_tree(data: bytes) -> list[tuple[int, int, int, int, bytes, str]]:
+    """All nodes of a file's tree: level, place, start, stop, digest and, for records, their id."""
+    level = [(0, k, a, b, hashlib.sha256(data[a:b]).digest(), name) for k, (a, b, name) in enumerate(stored_records(data))]
     nodes = list(level)
     for height in range(1, HEIGHT + 1):
         ranges = [level[k : k + FAN] for k in range(0, len(level), FAN)]
@@ -119,45 +134,37 @@ def stored_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(name.alias("file"), "content")
 
 
-def hash_files(files: DataFrame, index: DataFrame | None = None) -> DataFrame:
-    """The trees of stored files (file, content).
-
-    ``index`` holds the trees of a sound replica with the same bytes: its records' offsets are then
-    used, so that a damaged or cut file still shows which records are sound.
-    """
+def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string()]
+    for batch in batches:
+        for name, content in zip(batch.column("file"), batch.column("content")):
+            nodes = file_tree(content.as_py())
+            columns = [pa.array([n[k] for n in nodes], kind) for k, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([pa.array([name.as_py()] * len(nodes), pa.string()), *columns], [x.split()[0] for x in NODES.split(", ")])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content, ranges in zip(*(batch.column(c) for c in ("file", "content", "ranges"))):
-                own = ranges.as_py()
-                nodes = file_tree(content.as_py(), own and sorted((x["start"], x["stop"]) for x in own))
-                kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string()]
-                columns = [pa.array([n[k] for n in nodes], kind) for k, kind in enumerate(kinds)]
-                yield pa.RecordBatch.from_arrays([pa.array([name.as_py()] * len(nodes), pa.string()), *columns], [x.split()[0] for x in NODES.split(", ")])
 
-    if index is None:
-        files = files.withColumn("ranges", F.lit(None).cast("array<struct<start: bigint, stop: bigint>>"))
-    else:
-        ranges = index.where("level = 0").groupBy("file").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
-        files = files.join(ranges, "file", "left")
-    return saved(files.select("file", "content", "ranges").mapInArrow(run, NODES))
+def hash_files(files: DataFrame) -> DataFrame:
+    """The trees of stored files (file, content)."""
+    return saved(files.select("file", "content").mapInArrow(_trees, NODES))
 
 
-def hash_replica(spark: SparkSession, folder: str, index: DataFrame | None = None) -> DataFrame:
-    """The trees of a folder's WARC files; for ``index`` see ``hash_files``."""
-    return hash_files(stored_files(spark, folder), index)
+def hash_replica(spark: SparkSession, folder: str) -> DataFrame:
+    """The trees of a folder's WARC files."""
+    return hash_files(stored_files(spark, folder))
 
 
 def audit(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Records that differ between two hashed replicas: ``file, place``, also those that only one has."""
+    """Records of the first hashed replica that the second does not have unchanged in the same file: ``file, place``."""
     suspects = None
     for level in range(HEIGHT, -1, -1):
         one, two = (t.where(F.col("level") == level).select("file", "place", F.col("digest").alias(c)) for t, c in ((first, "a"), (second, "b")))
         if suspects is not None:
-            above = suspects.select("file", F.explode(F.sequence(F.col("place") * FAN, F.col("place") * FAN + FAN - 1)).alias("place"))
-            one, two = (t.join(above, ["file", "place"], "left_semi") for t in (one, two))
-        suspects = saved(one.join(two, ["file", "place"], "full").where("not a <=> b").select("file", "place"))
-    return suspects
+            above = suspects.select("file", F.col("place").alias("above"))
+            one, two = (t.withColumn("above", F.expr(f"place div {FAN}")).join(above, ["file", "above"], "left_semi").drop("above") for t in (one, two))
+        suspects = saved(one.join(two, ["file", "place"], "full").where("not a <=> b"))
+    # Where damage hides a record's head, those behind it are found at other places; their hashes tell them.
+    found = suspects.where("b is not null").select("file", F.col("b").alias("a"))
+    return suspects.where("a is not null").join(found, ["file", "a"], "left_anti").select("file", "place")
 
 
 def audit_records(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def bit_planes(block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
                 planes.append(np.pad(plane, (0, -len(plane) % 8)).view(np.uint64))
                 dims.append(d)
                 powers.append(bit)
-    words = np.array(planes, np.uint64).reshape(len(planes), -1)
+    words = np.array(planes, np.uint64).reshape(len(planes), -(-len(block) // 64))
     return words, np.array(dims, np.int64), np.array(powers, np.int64), shift
 
 

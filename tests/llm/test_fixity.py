@@ -3,9 +3,10 @@
 import gzip
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from quiverlake.llm.warc_fixity import audit_records, hash_replica, split_records, write_warc
+from quiverlake.llm.warc_fixity import HEADER, _member, _pack, audit_records, hash_replica, split_records, stored_records, write_warc
 
 
 def test_only_damaged_records_are_reported(spark, tmp_path):
@@ -34,10 +35,33 @@ def test_damaged_and_cut_files_are_audited(spark, tmp_path):
     data[starts["urn:page:20"] + 60] ^= 1
     Path(tmp_path, "two").mkdir()
     Path(tmp_path, "two", file.name).write_bytes(data[: starts["urn:page:97"] + 30])
-    got = audit_records(sound, hash_replica(spark, str(tmp_path / "two"), sound)).where("not intact").collect()
+    got = audit_records(sound, hash_replica(spark, str(tmp_path / "two"))).where("not intact").collect()
     assert {x.record for x in got} == {f"urn:page:{k}" for k in (7, 20, 97, 98, 99)}
 
 
+def test_records_behind_damage_are_still_found():
+    data = b"".join(_member(b"WARC/1.1\r\nWARC-Record-ID: <%d>\r\nContent-Length: 0\r\n\r\n\r\n\r\n" % k) + b"\0" for k in range(6))
+    sound = list(stored_records(data))
+    assert [name for *_, name in sound] == list("012345") and sound[-1][1] == len(data)
+    hurt = bytearray(data)  # made up: the body of record 2 and the head of record 3
+    hurt[sound[2][0] + 30] ^= 1
+    hurt[sound[3][0]] ^= 1
+    assert [x for x in stored_records(bytes(hurt)) if x[2]] == [sound[k] for k in (0, 1, 4, 5)]
+
+
+def test_long_files_are_split(spark, tmp_path, monkeypatch):
+    assert [len(b.column(0)) for b in _pack(iter([pa.record_batch([pa.array([b"x"] * 5)], ["record"])]))] == [1]
+    monkeypatch.setattr("quiverlake.llm.warc_fixity.BYTES_PER_FILE", 60)
+    files = list(_pack(iter([pa.record_batch([pa.array([b"x"] * 5 + [bytes(range(99))])], ["record"])])))
+    assert len(files) > 2 and b"\0".join(b.column(0)[0].as_py() for b in files).count(HEADER) == 6
+
+
+def test_an_empty_replica(spark, tmp_path):
+    write_warc(spark.createDataFrame([], "page_id bigint, url string, html string"), str(tmp_path / "none"))
+    trees = hash_replica(spark, str(tmp_path / "none"))
+    assert audit_records(trees, trees).count() == 0
+
+
 def test_damaged_heads_cost_one_record():
     record = b"WARC/1.1\r\nWARC-Record-ID: <urn:page:1>\r\nContent-Length: 2\r\n\r\nab\r\n\r\n"
     found = list(split_records(record + record.replace(b"Length: 2", b"Length: 9") + record))
