@@ -27,7 +27,7 @@ CALIBRATION_SHARE = 4
 #: Letters (bytes of UTF-8, with the word's end as one) that the models look at; longer words count by their beginning.
 ORDER = 14
 #: Beginnings of words that the models hold at most, the most widely used ones, and how widely used they must be.
-MODEL_ENTRIES, LEAST_USE = 1_000_000, 3
+MODEL_ENTRIES, LEAST_USE = 250_000, 3
 #: Part of each count that is left to letters not seen after the same beginning.
 DISCOUNT = 0.75
 #: Lengths in words of the passages that a text is judged by, besides the whole text.
