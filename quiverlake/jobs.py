@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiverlake.operators import cohort as cohort_ops
-from quiverlake.operators import shred
+from quiverlake.operators import history, shred
 from quiverlake.operators.cohort import NO_COHORT, Cohort
-from quiverlake.plans import combat, economy, engagement, ftue, ingest, overview
+from quiverlake.plans import audit, combat, economy, engagement, ftue, ingest, overview, retention
 from quiverlake.schemas import CHILD_SCHEMAS, CHILD_SHORT_NAMES
 from quiverlake.sources import landed
 from quiverlake.sources.snapshot import (
@@ -241,20 +241,20 @@ def ingest_summary(
 
 def register_discovered(spark: SparkSession, source_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
     """Register the ids seen at or after ``cutoff`` (default: the start of
-    the export's last UTC day) against the state before it, and publish the players
-    table with stubs for the new ids."""
+    the export's last UTC day) and publish the players table with stubs for the new ones.
+
+    New are ids that the table published last doesn't hold. Before the first
+    run, that table is built from the rows before ``cutoff``."""
     cutoff = cutoff or export_close(spark, source_dir) - dt.timedelta(days=1)
     entries = read(spark, source_dir, "entries")
     users = read(spark, source_dir, "users")
-    report, stubs = ingest.register_discovered(entries, cutoff)
     store = store_for(spark, source_dir, "registrations")
-    tag = f"register:{_fingerprint(spark, source_dir)}:{cutoff.isoformat()}"
-    base = ingest.refresh_player_tables(
-        store, entries.filter(F.col("fetched_at") < F.lit(cutoff)), users, tag + ":prior"
+    base = store.latest() or ingest.refresh_player_tables(
+        store, entries.filter(F.col("fetched_at") < F.lit(cutoff)), users, f"before:{cutoff.isoformat()}"
     )
-    if store.find(tag) is not None:  # all are known from the earlier run
-        report = report.withColumn("is_new", F.lit(False))
-    else:
+    report, stubs = ingest.register_discovered(entries, cutoff, base.table("players"))
+    if not stubs.isEmpty():
+        tag = f"register:{base.version}:{cutoff.isoformat()}"
         players = ingest.append_stubs(base.table("players"), stubs)
         tabs: dict = {"players": players}
         for n in CHILD_SCHEMAS:
@@ -535,6 +535,39 @@ def session_length_by_server_pop(spark, source_dir, **params):
     return ftue.session_length_by_server_pop(_t(spark, source_dir), **params)
 
 
+def active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention.active_users(_t(spark, source_dir))
+
+
+def retention_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention.retention_curve(_t(spark, source_dir))
+
+
+def return_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention.return_prediction(_t(spark, source_dir))
+
+
+def audit_saves(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.audit_saves(_t(spark, source_dir))
+
+
+# ---------------------------------------------------------------- history
+
+
+def player_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.player_history(read(spark, source_dir, "entries"))
+
+
+def play_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the archive's ``matches`` and ``sessions`` tables and return what they hold in short."""
+    out = _scratch(spark, source_dir, "archives")
+    written = {}
+    for name, rows in history.play_archive(read(spark, source_dir, "entries")).items():
+        rows.write.parquet(f"{out}/{name}")
+        written[name] = spark.read.schema(rows.schema).parquet(f"{out}/{name}")
+    return history.archive_summary(written)
+
+
 # ---------------------------------------------------------------- streams
 
 

@@ -10,6 +10,8 @@ shuffle is needed to deduplicate session or match rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,12 +55,13 @@ def resolve_slot(data: Column, slot: str) -> Column:
 
 
 def map_int_sum(data: Column, path: str) -> Column:
-    """Sum of an object's member values under the integer rule, NULL members as 0."""
+    """Sum of an object's member values under the integer rule, NULL members as 0;
+    NULL when it leaves the column's range, however large the members are."""
     values = F.map_values(F.coalesce(as_object(data, path), F.create_map().cast("map<string,variant>")))
     total = F.aggregate(
         values,
-        F.lit(0).cast("bigint"),
-        lambda acc, v: acc + F.coalesce(int_rule(v, "$", wide=True), F.lit(0).cast("bigint")),
+        F.lit(0).cast("decimal(38,0)"),
+        lambda acc, v: (acc + F.coalesce(int_rule(v, "$", wide=True), F.lit(0))).cast("decimal(38,0)"),
     )
     return total.try_cast("int")
 
@@ -203,16 +206,17 @@ def explode_purchases(saves: DataFrame) -> DataFrame:
     return rows.select(*_typed("player_purchases", cols))
 
 
-def _first_copy_rows(saves: DataFrame, cells: Column, cell_name: str) -> DataFrame:
+def _first_copy_rows(saves: DataFrame, cells: Column, cell_name: str, keep: Sequence[str] = ()) -> DataFrame:
     """Explode candidate cells; keep object cells with an ``idx`` whose first
-    occurrence (in candidate order) they are."""
+    occurrence (in candidate order) they are. Columns named in ``keep`` stay."""
     def idx_of(c: Column) -> Column:
         return F.when(is_json_object(c), int_rule(c, "$.idx"))
 
     return (
-        saves.select("user_id", cells.alias("_cells"))
+        saves.select("user_id", *keep, cells.alias("_cells"))
         .select(
             "user_id",
+            *keep,
             F.transform("_cells", idx_of).alias("_idxs"),
             F.posexplode("_cells").alias("_pos", cell_name),
         )
@@ -232,9 +236,11 @@ def session_candidates(data: Column) -> Column:
     return F.concat(first_arr, *[F.coalesce(as_array(data, p), empty) for p in SESSION_SOURCES])
 
 
-def merge_sessions(saves: DataFrame) -> DataFrame:
-    """One row per session ``idx``; the first candidate with each idx wins."""
-    rows = _first_copy_rows(saves, session_candidates(F.col("data")), "_s")
+def merge_sessions(saves: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per session ``idx``; the first candidate with each idx wins.
+
+    Columns of ``saves`` named in ``keep`` follow the table's own."""
+    rows = _first_copy_rows(saves, session_candidates(F.col("data")), "_s", keep)
     s = F.col("_s")
 
     def i(field: str) -> Column:
@@ -268,14 +274,16 @@ def merge_sessions(saves: DataFrame) -> DataFrame:
         "left_mid_match": truthy(s, "$.leftMidMatch"),
         "players_on_leave": i("playersOnLeave"),
     }
-    return rows.select(*_typed("player_sessions", cols))
+    return rows.select(*_typed("player_sessions", cols), *keep)
+
 
+def explode_matches(saves: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per logged match with an ``idx``; first copy in log order wins.
 
-def explode_matches(saves: DataFrame) -> DataFrame:
-    """One row per logged match with an ``idx``; first copy in log order wins."""
+    Columns of ``saves`` named in ``keep`` follow the table's own."""
     empty = F.array().cast("array<variant>")
     cells = F.coalesce(as_array(F.col("data"), MATCH_LOG_PATH), empty)
-    rows = _first_copy_rows(saves, cells, "_m")
+    rows = _first_copy_rows(saves, cells, "_m", keep)
     m = F.col("_m")
     cols = {
         "user_id": F.col("user_id"),
@@ -289,7 +297,7 @@ def explode_matches(saves: DataFrame) -> DataFrame:
         "my_power": int_rule(m, "$.myPower"),
         "result": int_rule(m, "$.result"),
     }
-    return rows.select(*_typed("player_matches", cols))
+    return rows.select(*_typed("player_matches", cols), *keep)
 
 
 CHILD_BUILDERS = {

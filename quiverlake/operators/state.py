@@ -33,19 +33,24 @@ PARTIAL_COLUMNS = (
 )
 
 
-def attempts(entries: DataFrame) -> DataFrame:
+def attempts(entries: DataFrame, per: str = "store_name") -> DataFrame:
     """One row per fetch attempt of a player store, listing-only ones included.
 
     Columns: user_id, store_name, fetched_at, has_key, entry_key, payload,
     parsed (the decoded save) and status (NULL for listing-only attempts).
+    With ``per="user_id"``, a player has one attempt per instant: of several
+    stores that name the same player, the first by name counts. Such names differ only in
+    the zeros that pad the id, so the longest is the first.
     """
     rows = player_store_rows(entries)
-    best = rows.groupBy("store_name", "fetched_at").agg(
-        F.first("user_id").alias("user_id"),
-        F.max(F.col("entry_key").isNotNull()).alias("has_key"),
-        F.max_by(F.struct("entry_key", "payload"), version_order(F.col("entry_key"))).alias("best"),
+    has_key = F.col("entry_key").isNotNull()
+    order = F.struct(has_key, F.length("store_name"), version_order(F.col("entry_key")), F.col("entry_key"))
+    found = rows.groupBy(per, "fetched_at").agg(
+        F.max_by(F.struct("user_id", "store_name", "entry_key", "payload"), order).alias("best")
     )
-    version = F.regexp_replace("best.entry_key", r"^0+(?=[0-9])", "").try_cast("bigint")
+    best = found.select("best.user_id", "best.store_name", "fetched_at", F.col("best.entry_key").isNotNull().alias("has_key"), "best")
+    digits = F.when(F.col("best.entry_key").rlike(r"\A[0-9]+\z"), F.col("best.entry_key"))
+    version = F.regexp_replace(digits, r"^0+(?=[0-9])", "").try_cast("bigint")
     out = best.select(
         "user_id",
         "store_name",
@@ -61,8 +66,8 @@ def attempts(entries: DataFrame) -> DataFrame:
 
 def player_partials(entries: DataFrame) -> DataFrame:
     """Per-player state summary of a set of landed rows (see module doc)."""
-    att = attempts(entries)
-    order = F.struct("fetched_at", "store_name")
+    att = attempts(entries, per="user_id")
+    order = F.col("fetched_at")
     return att.groupBy("user_id").agg(
         F.min("fetched_at").alias("discovered_at"),
         F.max_by(F.struct("fetched_at", "status"), F.when(F.col("has_key"), order)).alias("_last"),

@@ -183,21 +183,21 @@ def ingest_summary(
     return rows.unionByName(total)
 
 
-def register_discovered(entries: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
+def register_discovered(entries: DataFrame, cutoff: dt.datetime, players: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Register ids discovered at or after ``cutoff`` against those known before it.
 
+    Known are the ids of the stored ``players`` table, or without one those seen before ``cutoff``.
     Returns ``(report, stubs)``: one report row per id found in the batch
     (``is_new``, and ``discovered_at`` after the merge), and the stub rows to
     append to the players table for new ids.
     """
     t = F.lit(utc_instant(cutoff))
-    known = discover_players(entries.filter(F.col("fetched_at") < t)).withColumnRenamed(
-        "discovered_at", "_known_at"
-    )
+    known = discover_players(entries.filter(F.col("fetched_at") < t)) if players is None else players
+    known = known.select("user_id", F.col("discovered_at").alias("_known_at"))
     batch = discover_players(entries.filter(F.col("fetched_at") >= t))
     report = batch.join(known, "user_id", "left").select(
         "user_id",
-        F.col("_known_at").isNull().alias("is_new"),
+        F.isnull("_known_at").alias("is_new"),
         F.coalesce("_known_at", "discovered_at").alias("discovered_at"),
     )
     stubs = report.filter("is_new").select("user_id", "discovered_at")
