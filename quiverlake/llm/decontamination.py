@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from quiverlake.llm.storage import saved
 from quiverlake.llm.words import PLACES, hash_words, lists, mix, text_chunks
 
-#: Word positions that count, in a window of eight words.
-MASKS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 4, 6, 7), (0, 1, 3, 5, 6, 7), (0, 1, 2, 3, 4, 5))
+#: Word positions that count, in a window of eight words. Wherever a fifth of 8 to 20 words is replaced, one of
+#: these masks still meets its item somewhere: the replaced words fall on positions that it ignores.
+MASKS = ((0, 1, 2, 4, 7), (2, 3, 5, 6, 7), (0, 1, 4, 5, 6), (2, 4, 5, 6, 7))
 SPAN = 8
 #: A leak is this many aligned words (or the whole item, if shorter) of which SIMILARITY are equal.
 OVERLAP = 20

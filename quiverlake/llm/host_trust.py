@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from quiverlake.llm.storage import saved
 
-STEPS = 5
 DAMPING = 0.85
+#: Ranks are settled once so many steps reach no new host and move no more than this share of all rank.
+STEPS, TOLERANCE = 5, 0.01
 
 
 def lower_ascii(text: Column) -> Column:
@@ -58,16 +59,25 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Personalised PageRank over ``links`` (src, dst, n) from ``seeds`` (host, weight): ``host, rank``."""
+    """Personalised PageRank over ``links`` (src, dst, n) from ``seeds`` (host, weight): ``host, rank``.
+
+    Every host that links lead to gets a rank, however far it is from the seeds.
+    """
     out = links.groupBy("src").agg(F.sum("n").alias("all"))
     shares = saved(links.join(saved(out), "src").select("src", "dst", (F.col("n") / F.col("all")).alias("share")))
     seeds = saved(seeds.select("host", "weight"))
     start = seeds.select("host", ((1 - DAMPING) * F.col("weight")).alias("rank"))
     ranks = seeds.select("host", F.col("weight").alias("rank"))
-    for _ in range(STEPS):
-        passed = shares.join(ranks, shares.src == ranks.host).select(F.col("dst").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
-        ranks = passed.union(start).groupBy("host").agg(F.sum("rank").alias("rank"))
-    return ranks
+    while True:
+        before = ranks.select("host", F.col("rank").alias("was"))
+        for _ in range(STEPS):
+            passed = shares.join(ranks, shares.src == ranks.host).select(F.col("dst").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
+            ranks = passed.union(start).groupBy("host").agg(F.sum("rank").alias("rank"))
+        ranks = saved(ranks)
+        moved = F.sum(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("was", F.lit(0.0))))
+        found = ranks.join(before, "host", "full").agg(F.count_if(F.isnull("was")).alias("new"), moved.alias("moved"), F.sum("rank").alias("all")).first()
+        if not found.new and (found.moved or 0) <= TOLERANCE * (found.all or 0):
+            return ranks
 
 
 def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]], threshold: float = 0.5) -> DataFrame:

@@ -2,8 +2,10 @@
 
 Every element's subtree is hashed and counted per host: subtrees that recur on many different
 pages of a host are its template and are deleted. Elements that are never main text (menus,
-forms, scripts, adverts, comments and the like) go by tag, role or class name. Headings and
-paragraphs inside an article are the author's, even if repeated, and always stay.
+forms, scripts, adverts, comments and the like) go by tag, role or class name; where a name may be
+misleading, an element that holds most of the page's text stays. Headings and
+paragraphs inside an article are the author's, even if repeated, and always stay. Text
+outside articles counts like text inside them.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ MARKED = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|nav\w*|menu|breadcrumbs?|sidebar|"
     r"footer|masthead|comments?|replies|disqus|share|social|related|newsletter|subscribe|widget|search|login|contentinfo|complementary)(?:$|[\s_-])"
 )
+#: Those of them that no main text ever bears, however long the element is.
+CERTAIN = re.compile(r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|comments?|replies|disqus|contentinfo|complementary)(?:$|[\s_-])")
 NAMES = re.compile(r"(?i)\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 
 
@@ -115,26 +119,29 @@ def _walk(element: Element, template: set[int], blocks: list[list[str]], hashes:
     return int.from_bytes(hashlib.blake2b("\x00".join(own).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
 
 
-def _articles(element: Element) -> list[Element]:
-    """The outermost articles that are not dropped, or else the outermost main elements."""
-    for wanted in ("article", "main"):
-        found, stack = [], [element]
-        while stack:
-            now = stack.pop()
-            if now.tag == wanted:
-                found.append(now)
-            else:
-                stack += [c for c in reversed(now.children) if isinstance(c, Element) and not _dropped(c, False)]
-        if found:
-            return found
-    return [element]
+def _clear_doubtful_marks(root: Element) -> None:
+    """Forget misleading names of elements that hold more than half of the page's text."""
+    order, stack = [], [root]
+    while stack:
+        element = stack.pop()
+        order.append(element)
+        stack += [c for c in element.children if isinstance(c, Element) and c.tag not in NEVER and not (c.marks and CERTAIN.search(c.marks))]
+    doubtful = [e for e in order if e.marks and MARKED.search(e.marks) and not CERTAIN.search(e.marks)]
+    if doubtful:
+        sizes: dict[int, int] = {}
+        for e in reversed(order):  # children come before their parents
+            sizes[id(e)] = sum(len(c.strip()) if isinstance(c, str) else sizes.get(id(c), 0) for c in e.children)
+        for e in doubtful:
+            if 2 * sizes[id(e)] > sizes[id(root)]:
+                e.marks = ""
 
 
 def page_text(page: str | None, template: set[int], hashes: list[int] | None = None) -> str:
     """A page's main text: blocks in page order, one a line, white space within a block as one space."""
     blocks: list[list[str]] = [[]]
-    for element in _articles(parse(page or "")):
-        _walk(element, template, blocks, hashes)
+    root = parse(page or "")
+    _clear_doubtful_marks(root)
+    _walk(root, template, blocks, hashes)
     lines = (" ".join("".join(b).split()) for b in blocks)
     return "\n".join(x for x in lines if x)
 

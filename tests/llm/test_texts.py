@@ -1,18 +1,20 @@
 """Text operators against direct versions, on small made-up rows."""
 
+import math
 import os
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from quiverlake.llm.chat_format import conversation_digests, format_conversations, locate_turns
-from quiverlake.llm.decontamination import find_leaks
+from quiverlake.llm.decontamination import MASKS, OVERLAP, SIMILARITY, SPAN, find_leaks
 from quiverlake.llm.gated_model import GatedModel
 from quiverlake.llm.host_trust import judge_urls
 from quiverlake.llm.jobs import HOST_RULES, piece_model
-from quiverlake.llm.main_text import main_text
+from quiverlake.llm.main_text import main_text, page_text
 from quiverlake.llm.piece_encoding import PieceEncoder, encode_documents
 from quiverlake.llm.quality import CLASSES, ORDER, judge_quality, kneser_ney
 from quiverlake.llm.text_likelihood import score_documents
@@ -97,6 +99,42 @@ def test_articles_without_menus_and_repeated_boxes(spark):
     assert got == {k: f"T{k} & co\nOne two.\nSame line" for k in range(12)} | {50: "", 51: "", 52: "plain <text"}
 
 
+def test_text_outside_articles_counts():
+    story = "<p>A long story of its own.</p>" * 3
+    assert page_text(f"<article>Teaser</article><div>{story}</div>", set()).count("story") == 3
+    assert page_text(f'<nav>x</nav><section id="search">{story}</section><div class="notice">We bake.</div>', set()).count("\n") == 2
+    assert page_text(f'<div class="social policy">{story}</div><div class="comments">{story * 3}</div>', set()).count("story") == 3
+
+
+def test_template_is_removed_like_a_direct_version(spark):
+    """Boxes outside articles that recur on a tenth of a host's pages go, all others stay (made up for the test)."""
+    r = random.Random(4)
+    boxes = [f"<div><span>Box {k}</span></div>" for k in range(12)]
+    pages, chosen = [], []
+    for k in range(60):
+        own = [b for n, b in enumerate(boxes) if r.random() < (0.5 if n < 6 else 0.03)]
+        chosen.append(own)
+        pages.append((k, f"http://h{k % 2}.org/{k}", f"<body>{''.join(own)}<article><h1>Title {k}</h1><p>Same line</p></article></body>"))
+    got = {x.page_id: x.text.split("\n") for x in main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    for k, own in enumerate(chosen):
+        stays = [b for b in own if sum(b in chosen[j] for j in range(k % 2, 60, 2)) < 5]
+        assert got[k] == [*(b[11:-13] for b in stays), f"Title {k}", "Same line"]
+
+
+def test_masks_miss_no_allowed_replacement():
+    for size in range(SPAN, OVERLAP + 1):
+        for gone in combinations(range(size), size - math.ceil(SIMILARITY * size)):
+            assert any(not any(at + p in gone for p in mask) for mask in MASKS for at in range(size - SPAN + 1)), (size, gone)
+
+
+def test_trust_reaches_distant_hosts(spark):
+    """A chain of links far longer than one round of steps (made up for the test)."""
+    page = lambda k: (k, f"http://h{k}.org/", f'<a href="http://h{k + 1}.org/">next</a>')
+    pages = spark.createDataFrame([page(k) for k in range(18)], "page_id bigint, url string, html string")
+    got = {x.page_id: x.verdict for x in judge_urls(pages, [("h17.org", "/", "block")]).collect()}
+    assert set(got.values()) == {"block"}
+
+
 def test_longest_rule_wins(spark):
     urls = ["http://WWW.Example.com/en/1?x", "https://a.example.com/en/", "http://b.net/es/#t", "http://b.net/de/", "x", None, "ftp://example.com?q"]
     pages = spark.createDataFrame([(k, u, None) for k, u in enumerate(urls)], "page_id bigint, url string, html string")
