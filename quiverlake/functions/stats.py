@@ -134,54 +134,54 @@ def count_at_most(
     return out if had_keys else out.drop("_k")
 
 
-def exact_percentiles(
-    values: DataFrame,
-    fractions: Sequence[float],
-    keys: Sequence[str] = (),
-    n_ranges: int = 64,
-) -> DataFrame:
+#: Ranks that a sketch finds are right to one in so many rows; brackets around a percentile leave room for several times that.
+SKETCH_ACCURACY, SKETCH_MARGIN = 10_000, 4
+
+
+def exact_percentiles(values: DataFrame, fractions: Sequence[float], keys: Sequence[str] = ()) -> DataFrame:
     """Exact continuous percentiles (linear interpolation between the two
-    closest ranks) of ``v`` per key group, fully distributed.
+    closest ranks) of ``v`` per key group, from two passes over ``values``.
 
     Returns keys, ``_n`` (non-NULL values) and ``_p``: an array of doubles in
     the order of ``fractions``. Groups without values are absent.
 
-    Unlike an in-memory percentile aggregate, no task ever holds all distinct
-    values of a group: values are counted per distinct value, ranked through
-    range-wise prefix sums, and only the rows at the wanted ranks are read.
+    The first pass brackets each percentile between two values with a sketch of
+    fixed size. The second counts the few values inside each bracket one by one, and those on
+    either side only as a whole, before anything is shuffled. So no task ever holds a group's values.
     """
     had_keys = bool(keys)
-    values, keys = _with_key(values, keys)
-    rows, ranges = _ranged_counts(values, keys, n_ranges)
-    n = ranges.groupBy(*keys).agg(F.sum("_tot").alias("_n"))
-    wanted = F.inline(
-        F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(float(p)).alias("_f")) for i, p in enumerate(fractions)])
+    values, keys = _with_key(values.filter(F.col("v").isNotNull()), keys)
+    fractions = [float(f) for f in fractions]
+    margin = SKETCH_MARGIN / SKETCH_ACCURACY
+    ends = [end for f in fractions for end in (max(0.0, f - margin), min(1.0, f + margin))]
+    bounds = values.groupBy(*keys).agg(F.count("v").alias("_n"), F.percentile_approx("v", ends, SKETCH_ACCURACY).alias("_b"))
+    brackets = F.inline(F.array(*[F.struct(F.lit(i).alias("_i"), F.get("_b", 2 * i).alias("_lo"), F.get("_b", 2 * i + 1).alias("_hi")) for i in range(len(fractions))]))
+    side = F.when(F.col("v") < F.col("_lo"), -1).when(F.col("v") > F.col("_hi"), 1).otherwise(0)
+    counted = (
+        values.select(*keys, "v")
+        .join(bounds if had_keys else F.broadcast(bounds), keys)
+        .select(*keys, "_n", "v", brackets)
+        .select(*keys, "_n", "_i", "v", side.alias("_side"))
+        .groupBy(*keys, "_n", "_i", "_side", F.when(F.col("_side") == 0, F.col("v")).alias("_v"))
+        .agg(F.count("v").alias("_c"), F.min("v").alias("_min"), F.max("v").alias("_max"))
     )
-    targets = (
-        n.select(*keys, "_n", wanted)
-        .withColumn("_pos", (F.col("_n") - 1) * F.col("_f"))
-        .withColumn("_lo", F.floor("_pos"))
-        .withColumn("_hi", F.ceil("_pos"))
+    upto = Window.partitionBy(*keys, "_i").orderBy("_side", "_v").rowsBetween(Window.unboundedPreceding, 0)
+    place = F.element_at(F.array(*[F.lit(f) for f in fractions]), F.col("_i") + 1) * (F.col("_n") - 1)
+    ranked = counted.withColumn("_end", F.sum("_c").over(upto)).withColumn("_at", place)
+
+    def value_at(rank: Column) -> Column:
+        """The value of this rank (from 0). Outside the bracket, only the closest value on either side is known."""
+        here = (rank >= F.col("_end") - F.col("_c")) & (rank < F.col("_end"))
+        known = F.when(F.col("_side") < 0, rank == F.col("_end") - 1).when(F.col("_side") > 0, rank == F.col("_end") - F.col("_c")).otherwise(F.lit(True))
+        found = F.when(F.col("_side") < 0, F.col("_max")).otherwise(F.col("_min")).cast("double")
+        return F.max(F.when(here, F.when(known, found).otherwise(F.raise_error(F.lit("a percentile lies outside its bracket")).cast("double"))))
+
+    both = ranked.groupBy(*keys, "_n", "_i").agg(
+        F.first("_at").alias("_at"), value_at(F.floor("_at")).alias("_low"), value_at(F.ceil("_at")).alias("_high")
     )
-    ranks = targets.select(*keys, "_i", F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
-    # Which range holds each wanted rank: a join of two small frames (at most
-    # 2 x len(fractions) ranks and n_ranges ranges per key).
-    placed = ranks.join(ranges, keys).filter(
-        (F.col("_rank") >= F.col("_off")) & (F.col("_rank") < F.col("_off") + F.col("_tot"))
-    ).select(*keys, "_i", "_rank", "_r")
-    hits = (
-        rows.join(placed, [*keys, "_r"])
-        .filter((F.col("_rank") >= F.col("_cum") - F.col("_c")) & (F.col("_rank") < F.col("_cum")))
-        .select(*keys, "_i", "_rank", F.col("v").cast("double").alias("_v"))
-    )
-    lo = hits.select(*keys, "_i", F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = hits.select(*keys, "_i", F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi"))
-    interp = (
-        targets.join(lo, [*keys, "_i", "_lo"]).join(hi, [*keys, "_i", "_hi"])
-        .withColumn("_val", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_pos") - F.col("_lo")))
-    )
-    out = interp.groupBy(*keys, "_n").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_i", "_val"))), lambda x: x["_val"]).alias("_p")
+    value = F.col("_low") + (F.col("_high") - F.col("_low")) * (F.col("_at") - F.floor("_at"))
+    out = both.groupBy(*keys, "_n").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_i", value.alias("_value")))), lambda x: x["_value"]).alias("_p")
     )
     return out if had_keys else out.drop("_k")
 
@@ -201,16 +201,24 @@ def with_percentiles(
     combined by a union and a group-by (at most one row per key on each side),
     not by a join. Groups without values get ``default`` (NULL when None).
     """
-    keys = list(keys)
-    pct = exact_percentiles(values, fractions, keys).select(*keys, "_p")
-    rest = [f for f in base.schema.fields if f.name not in keys]
-    left = base.select(*keys, *[f.name for f in rest], F.lit(None).cast("array<double>").alias("_p"))
-    right = pct.select(*keys, *[F.lit(None).cast(f.dataType).alias(f.name) for f in rest], "_p")
-    firsts = [F.first(f.name, ignorenulls=True).alias(f.name) for f in rest]
-    both = left.unionByName(right)
-    grouped = both.groupBy(*keys).agg(*firsts, F.first("_p", ignorenulls=True).alias("_p"))
-    cols = []
-    for i, name in enumerate(names):
-        c = F.get(F.col("_p"), i)
-        cols.append((F.coalesce(c, F.lit(default)) if default is not None else c).alias(name))
-    return grouped.select(*[c for c in base.columns], *cols)
+    found = exact_percentiles(values, fractions, keys)
+    return _with_columns(base, found.select(*keys, *[F.get("_p", i).alias(name) for i, name in enumerate(names)]), keys, default)
+
+
+def with_medians(base: DataFrame, rows: DataFrame, medians: dict[str, Column], default: float | None = None) -> DataFrame:
+    """The one-row aggregate ``base`` with the exact median of each of several expressions over ``rows``.
+
+    All medians come from the same two passes; NULL values don't count.
+    """
+    kinds = [F.struct(F.lit(name).alias("_name"), c.cast("bigint").alias("v")) for name, c in medians.items()]
+    found = exact_percentiles(rows.select(F.inline(F.array(*kinds))), [0.5], ["_name"])
+    row = found.agg(*[F.max(F.when(F.col("_name") == name, F.get("_p", 0))).alias(name) for name in medians])
+    return _with_columns(base, row, [], default)
+
+
+def _with_columns(base: DataFrame, more: DataFrame, keys: Sequence[str], default: float | None) -> DataFrame:
+    names = [c for c in more.columns if c not in keys]
+    both = base.unionByName(more, allowMissingColumns=True)
+    grouped = both.groupBy(*keys).agg(*[F.first(c, ignorenulls=True).alias(c) for c in both.columns if c not in keys])
+    filled = [(F.coalesce(c, F.lit(default)) if default is not None else F.col(c)).alias(c) for c in names]
+    return grouped.select(*base.columns, *filled)

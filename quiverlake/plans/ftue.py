@@ -16,6 +16,7 @@ from quiverlake.functions.stats import (
     pct,
     round_half_even,
     unpivot_row,
+    with_medians,
     with_percentiles,
 )
 from quiverlake.operators.cohort import NO_COHORT, Cohort, inventory_openers, z
@@ -90,8 +91,7 @@ def ftue_summary(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:
         F.avg("players_on_leave").alias("avg_players_on_leave"),
     ]
     row = f.agg(*base)
-    row = with_percentiles(row, f.select(F.col("duration_s").alias("v")), [0.5], ["median_dur"])
-    row = with_percentiles(row, f.select(g.alias("v")), [0.5], ["median_games"])
+    row = with_medians(row, f, {"median_dur": F.col("duration_s"), "median_games": g})
     return row.select(
         "players", "avg_dur", "median_dur", "avg_games", "median_games", "pct_pvp", "pct_won",
         "pct_ended_loss", "pct_left_mid", "avg_aim_shots", "avg_players_on_leave",

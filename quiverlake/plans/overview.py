@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quiverlake.functions.stats import round_half_even, unpivot_row, utc_date, with_percentiles
+from quiverlake.functions.stats import round_half_even, unpivot_row, utc_date, with_medians
 from quiverlake.operators.cohort import (
     NO_COHORT,
     PLAUSIBLE_PLAYTIME_LIMIT,
@@ -122,12 +122,11 @@ def kpi_summary(t: PlayerTables, cohort: Cohort = NO_COHORT, as_of: dt.datetime
     """One row of headline counts, totals, means and medians."""
     as_of = t.resolve_as_of(as_of)
     flagged = flagged_players(t, cohort)
-    medians = (("playtime_seconds", "median_playtime_sec"), ("matches_played", "median_matches"))
-    row = flagged.agg(*kpi_aggregates(as_of))
-    for col, name in medians:
-        positive = flagged.filter(F.col("_in_c") & (F.col(col) > 0)).select(F.col(col).alias("v"))
-        row = with_percentiles(row, positive, [0.5], [name], default=0.0)
-    return row.select(*KPI_COLUMNS)
+    medians = {
+        "median_playtime_sec": _positive("playtime_seconds", F.col("_in_c")),
+        "median_matches": _positive("matches_played", F.col("_in_c")),
+    }
+    return with_medians(flagged.agg(*kpi_aggregates(as_of)), flagged, medians, default=0.0).select(*KPI_COLUMNS)
 
 
 def aim_summary(t: PlayerTables, cohort: Cohort = NO_COHORT) -> DataFrame:

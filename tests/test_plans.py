@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from quiverlake import jobs
 from quiverlake.operators import state
 from quiverlake.plans import combat, engagement, ftue, overview
 from quiverlake.sources import landed
@@ -58,6 +59,15 @@ def test_analytics_plans_stay_in_the_jvm(spark, tables, build):
         assert banned not in text
 
 
+@pytest.mark.parametrize(
+    "build, column",
+    [(jobs.kpi_summary, "playtime_seconds"), (jobs.ftue_summary, "duration_s"), (jobs.metric_percentiles, "playtime_seconds"), (jobs.load_summary, "load_last_ms")],
+)
+def test_summaries_read_their_table_three_times_at_most(spark, data_dir, build, column):
+    text = plan_text(build(spark, os.path.join(data_dir, "sf0.001")))
+    assert 0 < sum("FileScan parquet" in line and f"{column}#" in line for line in text.splitlines()) <= 3
+
+
 def test_distributed_percentiles_use_keyed_joins_only(spark):
     from quiverlake.functions.stats import count_at_most, exact_percentiles
 

@@ -25,6 +25,17 @@ def test_percentiles_match_numpy(spark, seed, n):
     assert np.allclose(row._p, np.percentile(vals, [f * 100 for f in FRACTIONS]))
 
 
+@pytest.mark.parametrize("kind", ["spread", "hot", "few", "doubles"])
+def test_percentiles_of_many_values(spark, kind):
+    """More values than the sketch keeps, so that brackets matter."""
+    r = np.random.default_rng(7)
+    n = 60_001
+    vals = {"spread": r.integers(-(10**12), 10**12, n), "hot": np.where(r.random(n) < 0.5, 7, r.integers(0, 10**6, n)), "few": r.integers(0, 5, n), "doubles": r.normal(size=n)}[kind]
+    df = spark.createDataFrame([(v,) for v in vals.tolist()], "v double" if kind == "doubles" else "v bigint").repartition(9)
+    fractions = [0.0, *FRACTIONS, 1.0]
+    assert np.allclose(exact_percentiles(df, fractions).first()._p, np.percentile(vals, [100 * f for f in fractions]), rtol=1e-12)
+
+
 def test_grouped_distributed_percentiles(spark):
     data = [("a", v) for v in make_values(5, 500)] + [("b", v) for v in make_values(6, 3)]
     df = spark.createDataFrame(data, "g string, v bigint")
