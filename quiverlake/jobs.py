@@ -259,7 +259,7 @@ def register_discovered(spark: SparkSession, source_dir: str, cutoff: dt.datetim
         tabs: dict = {"players": players}
         for n in CHILD_SCHEMAS:
             tabs[n] = base.table(n)
-        store.publish(tabs, tag, base.max_fetched_micros)
+        store.publish(tabs, tag, base.max_fetched_micros, base=base)
     return report
 
 
@@ -613,9 +613,9 @@ def stream_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
     return discovered_players(spark, root + "/discovered")
 
 
-def dashboard_snapshot(spark, source_dir, cohort: Cohort = NO_COHORT):
+def dashboard_snapshot(spark, source_dir, cohort: Cohort = NO_COHORT, as_of: dt.datetime | None = None):
     from quiverlake.plans.dashboard import materialise_dashboard
 
     t = _t(spark, source_dir)
     out = _scratch(spark, source_dir, "dashboards")
-    return materialise_dashboard(spark, t, read(spark, source_dir, "products"), out, cohort)
+    return materialise_dashboard(spark, t, read(spark, source_dir, "products"), out, cohort, as_of)

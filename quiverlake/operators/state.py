@@ -64,9 +64,23 @@ def attempts(entries: DataFrame, per: str = "store_name") -> DataFrame:
     return out.withColumn("status", F.when(F.col("has_key"), status))
 
 
-def player_partials(entries: DataFrame) -> DataFrame:
-    """Per-player state summary of a set of landed rows (see module doc)."""
+def attempt_register(entries: DataFrame) -> DataFrame:
+    """The fetch attempts in a set of landed rows with their highest version (-1 without one); payloads are not read."""
+    rows = player_store_rows(entries.select("store_name", "entry_key", "fetched_at")).where("entry_key is not null")
+    digits = F.when(F.col("entry_key").rlike(r"\A[0-9]+\z"), F.col("entry_key")).try_cast("bigint")
+    return rows.groupBy("user_id", "fetched_at").agg(F.coalesce(F.max(digits), F.lit(-1)).cast("bigint").alias("version"))
+
+
+def player_partials(entries: DataFrame, applied: DataFrame | None = None) -> DataFrame:
+    """Per-player state summary of a set of landed rows (see module doc).
+
+    Attempts that the register ``applied`` holds with the same or a higher version are left out: when a row
+    of an old attempt lands again without the others, it must not speak for the attempt.
+    """
     att = attempts(entries, per="user_id")
+    if applied is not None:
+        known = applied.groupBy("user_id", "fetched_at").agg(F.max("version").alias("known"))
+        att = att.join(known, ["user_id", "fetched_at"], "left").where("known is null or version > known")
     order = F.col("fetched_at")
     return att.groupBy("user_id").agg(
         F.min("fetched_at").alias("discovered_at"),
@@ -140,14 +154,17 @@ def to_partials(players: DataFrame) -> DataFrame:
     return players.select(*PARTIAL_COLUMNS)
 
 
-def merge_players(prior: DataFrame, batch_entries: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_players(
+    prior: DataFrame, batch_entries: DataFrame, users: DataFrame, applied: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Apply a batch of landed rows to a stored players table.
 
     Returns ``(players, changed)``: the new players table and the ids whose
     ``data`` changed (their child rows must be rebuilt). Players the batch does
-    not touch pass through unchanged without being re-shredded.
+    not touch pass through unchanged without being re-shredded. ``applied`` holds the attempts that
+    ``prior`` already reflects (see :func:`player_partials`).
     """
-    new = player_partials(batch_entries)
+    new = player_partials(batch_entries, applied)
     touched_ids = new.select("user_id")
     untouched = prior.join(touched_ids, "user_id", "left_anti")
     prior_touched = prior.join(touched_ids, "user_id", "left_semi")

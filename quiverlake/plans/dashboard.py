@@ -6,6 +6,7 @@ analytic is written as its own Parquet result table under one output folder.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -60,7 +61,7 @@ def dashboard_results(t: PlayerTables, products: DataFrame, cohort: Cohort = NO_
         out[f"equipped_breakdown__{slot.lower()}"] = economy.equipped_breakdown(t, slot, cohort)
     for metric in combat.PERCENTILE_METRICS:
         out[f"metric_percentiles__{metric}"] = combat.metric_percentiles(t, metric, cohort)
-    for metric in ("wins", "playtime_seconds", "matches_played"):
+    for metric in combat.LEADERBOARD_METRICS:
         out[f"top_players__{metric}"] = combat.top_players(t, metric, cohort=cohort)
     return out
 
@@ -71,10 +72,13 @@ def materialise_dashboard(
     products: DataFrame,
     out_dir: str,
     cohort: Cohort = NO_COHORT,
+    as_of: dt.datetime | None = None,
     parallelism: int = 8,
 ) -> DataFrame:
     """Write every dashboard result under ``out_dir``; return (table_name, row_count).
 
+    All of them are reported as of one instant, by default the close of the export.
+
     The players table is persisted for the run since every analytic scans it,
     and up to ``parallelism`` results are computed at once.
     """
@@ -87,7 +91,7 @@ def materialise_dashboard(
             purchases=t.purchases,
             sessions=t.sessions,
             matches=t.matches,
-            export_close=t.export_close,
+            export_close=t.resolve_as_of(as_of),
         )
         def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
             name, df = item

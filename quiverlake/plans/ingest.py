@@ -57,7 +57,7 @@ def refresh_player_tables(
         def build(snap: Snapshot, n: str = name) -> DataFrame:
             return state.build_child(snap.table("players"), n)
         tables[name] = build
-    return store.publish(tables, tag, max_fetched_micros(entries))
+    return store.publish(tables, tag, max_fetched_micros(entries), state.attempt_register(entries))
 
 
 def apply_batch(
@@ -79,7 +79,12 @@ def apply_batch(
     prior = base if base is not None else store.latest()
     if prior is None:
         return refresh_player_tables(store, batch_entries, users, tag)
-    players, changed = state.merge_players(prior.table("players"), batch_entries, users)
+    register = state.attempt_register(batch_entries)
+    applied = prior.applied_attempts()
+    if applied is not None:  # only the batch's own time span is read
+        first, last = batch_entries.select(F.unix_micros("fetched_at").alias("at")).agg(F.min("at"), F.max("at")).first()
+        applied = applied.where(F.col("fetched_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+    players, changed = state.merge_players(prior.table("players"), batch_entries, users, applied)
     # The ids whose save changed feed all six writes: materialise them once
     # (a small table on shared storage) instead of re-deriving them per write.
     changed_path = f"{store.root}/_batches/{path_key(tag)}/changed"
@@ -97,7 +102,7 @@ def apply_batch(
             kept = prior.table(n).join(changed, "user_id", "left_anti")
             return kept.select(*_child_cols(n)).unionByName(fresh.select(*_child_cols(n)))
         tables[name] = build
-    return store.publish(tables, tag, newest)
+    return store.publish(tables, tag, newest, register, prior)
 
 
 def player_tables(snap: Snapshot) -> PlayerTables:

@@ -8,6 +8,9 @@ never see a half-written set of tables: a parent and its children always come
 from the same run. Publishing under a tag that already has a manifest returns
 the existing snapshot, which makes re-running the same job harmless.
 
+Beside the tables lies a register of the fetch attempts that the run applied. A manifest names the
+versions whose registers make up the snapshot's past, so an attempt that lands again is known.
+
 Where tables live is up to the caller; :func:`state_root` derives a default
 from the session's shared checkpoint folder (``spark.checkpoint.dir``).
 """
@@ -25,7 +28,8 @@ from pyspark.errors import AnalysisException
 
 from quiverlake.schemas import CHILD_SCHEMAS, PLAYERS_SCHEMA, TABLE_NAMES
 
-MANIFEST_SCHEMA = "version bigint, tag string, row_counts string, max_fetched_micros bigint"
+MANIFEST_SCHEMA = "version bigint, tag string, row_counts string, max_fetched_micros bigint, attempt_versions string"
+ATTEMPTS_SCHEMA = "user_id bigint, fetched_at timestamp, version bigint"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -75,6 +79,14 @@ class Snapshot:
     row_counts: dict[str, int] = field(default_factory=dict)
     # Latest landed fetched_at, as microseconds since the epoch (UTC).
     max_fetched_micros: int | None = None
+    # Versions of the same store whose registers hold the attempts applied so far.
+    attempt_versions: list[int] = field(default_factory=list)
+
+    def applied_attempts(self) -> DataFrame | None:
+        """The attempts applied so far, ``user_id, fetched_at, version``; None if none is registered."""
+        root = self.path.rsplit("/", 1)[0]
+        paths = [f"{root}/v{v:010d}/attempts" for v in self.attempt_versions]
+        return self.spark.read.schema(ATTEMPTS_SCHEMA).parquet(*paths) if paths else None
 
     def table(self, name: str) -> DataFrame:
         if name == "players":
@@ -109,6 +121,7 @@ class SnapshotStore:
             row.tag,
             json.loads(row.row_counts or "{}"),
             row.max_fetched_micros,
+            json.loads(row.attempt_versions or "[]"),
         )
 
     def latest(self) -> Snapshot | None:
@@ -126,12 +139,15 @@ class SnapshotStore:
         tables: dict[str, DataFrame],
         tag: str,
         max_fetched_micros: int | None = None,
+        attempts: DataFrame | None = None,
+        base: Snapshot | None = None,
     ) -> Snapshot:
         """Write the tables as the next version, then its manifest.
 
         ``tables`` maps table name to a DataFrame or to a callable that takes
         the snapshot being written and returns one, so later tables can be
         derived from earlier ones as written (the save is parsed only once).
+        ``attempts`` are those that this run applied to the snapshot ``base``.
         """
         rows = self._manifests()
         same = [r for r in rows if r.tag == tag]
@@ -157,8 +173,12 @@ class SnapshotStore:
                 continue
             with ThreadPoolExecutor(max_workers=len(group)) as pool:
                 counts.update(dict(pool.map(write, group)))
+        snap.attempt_versions = list(base.attempt_versions) if base else []
+        if attempts is not None:
+            attempts.write.mode("overwrite").parquet(f"{snap.path}/attempts")
+            snap.attempt_versions.append(version)
         manifest = self.spark.createDataFrame(
-            [(version, tag, json.dumps(counts), max_fetched_micros)], MANIFEST_SCHEMA
+            [(version, tag, json.dumps(counts), max_fetched_micros, json.dumps(snap.attempt_versions))], MANIFEST_SCHEMA
         )
         manifest.coalesce(1).write.mode("overwrite").json(f"{snap.path}/_manifest")
         snap.row_counts = counts

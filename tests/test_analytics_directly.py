@@ -15,6 +15,7 @@ import pytest
 from quiverlake import jobs
 from quiverlake.operators.cohort import NO_COHORT, Cohort
 from quiverlake.plans import combat, economy, engagement, ftue, overview
+from quiverlake.plans.dashboard import materialise_dashboard
 
 AS_OF = dt.datetime(2026, 6, 16, tzinfo=dt.timezone.utc)
 COHORTS = {
@@ -328,3 +329,16 @@ def test_requested_players(export):
     assert_same_rows(full.select("user_id", "status", "coins").collect(), [(p.user_id, p.status, p.coins) for p in export.clean() if p.user_id in asked])
     assert_same_rows(engagement.player_equipment(t, export.watchlist).select("user_id", "instance_id", "level").collect(), [(r.user_id, r.instance_id, r.level) for r in export.equipment if r.user_id in asked])
     assert_same_rows(engagement.player_screen_opens(t, export.watchlist).collect(), [tuple(r) for r in export.screen_opens if r.user_id in asked])
+
+
+def test_dashboard_reports_one_instant(spark, export, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "odd")
+    products = jobs.read(spark, folder, "products")
+    active = {}
+    for day in (10, 16):
+        out = str(tmp_path / str(day))
+        written = {r.table_name for r in materialise_dashboard(spark, export.tables, products, out, as_of=AS_OF.replace(day=day)).collect()}
+        assert {f"top_players__{m}" for m in combat.LEADERBOARD_METRICS} <= written and len(combat.LEADERBOARD_METRICS) == 17
+        active[day] = spark.read.parquet(f"{out}/kpi_summary").first().active_7d
+    late = lambda day: sum(p.last_join_at is not None and p.last_join_at > (AS_OF.replace(day=day) - dt.timedelta(days=7)).replace(tzinfo=None) for p in export.clean())
+    assert active == {10: late(10), 16: late(16)} and active[10] != active[16]
