@@ -1,14 +1,15 @@
 """Near-copies among embeddings by an inverted multi-index.
 
-Two codebooks, one for each half of the vectors, form a grid of cells. From a vector's own
-place, cells are visited in the order of their distance until none that is left can hold a
-vector within the similarity; so the search finds every link, not just most. Cosines are
-then computed in double precision, in blocks of bounded size.
+Two codebooks, one for each half of the vectors, form a grid of cells. Every vector lies in the
+cell of its nearest centres. A multi-sequence traversal visits the cells from the nearest on, and
+stops at a distance beyond which fewer than one in a thousand of the farthest links would lie.
+Cosines are then computed in double precision, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -19,39 +20,76 @@ from quiverlake.llm.components import connected_components
 from quiverlake.llm.storage import saved
 
 #: Vectors that the codebooks are fitted to at most; all vectors are indexed.
-SAMPLE = 10_000
-CODES = 16
+SAMPLE = 20_000
+#: Share of the links just at the threshold that the traversal reaches; of closer ones it reaches more.
+RECALL = 0.999
+#: Codes per half of the vectors; between these bounds the cells grow in number with the vectors.
+FEWEST_CODES, MOST_CODES = 16, 512
 BLOCK = 4096
 
 
-def fit_codebook(points: np.ndarray, codes: int = CODES, rounds: int = 10) -> np.ndarray:
+def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distance of every point from every centre."""
+    return (points**2).sum(1)[:, None] - 2 * points @ centres.T + (centres**2).sum(1)
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    parts = (points[k : k + BLOCK] for k in range(0, len(points), BLOCK))
+    return np.concatenate([_squares(part, centres).argmin(1) for part in parts])
+
+
+def fit_codebook(points: np.ndarray, codes: int = FEWEST_CODES, rounds: int = 10) -> np.ndarray:
     """Centres of ``points`` by k-means; fewer if there are fewer different points."""
     centres = np.unique(points, axis=0)
     centres = centres[np.random.RandomState(5).permutation(len(centres))[:codes]]
     for _ in range(rounds):
-        nearest = ((points**2).sum(1)[:, None] - 2 * points @ centres.T + (centres**2).sum(1)).argmin(1)
+        nearest = _nearest(points, centres)
         centres = np.array([points[nearest == k].mean(0) if (nearest == k).any() else c for k, c in enumerate(centres)])
     return np.unique(centres, axis=0)
 
 
-def _distances(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's code, and the least squared distance from it to any point of each code's region."""
-    squares = (points**2).sum(1)[:, None] - 2 * points @ centres.T + (centres**2).sum(1)
-    apart = np.sqrt(((centres[:, None] - centres[None]) ** 2).sum(2))
-    np.fill_diagonal(apart, np.inf)
-    least = np.zeros_like(squares)
-    for k in range(len(centres)):  # the plane halfway between two centres bounds a region
-        least = np.maximum(least, (squares - squares[:, k : k + 1]) / (2 * apart[k]))
-    return squares.argmin(1), least**2
+def nearest_cells(first: np.ndarray, second: np.ndarray, margin: float) -> list[int]:
+    """Cells in the order of their distance, up to ``margin`` beyond the nearest one.
 
-
-def visited_cells(units: np.ndarray, books: tuple[np.ndarray, np.ndarray], similarity: float) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Each unit vector's own cell, and all cells that can hold vectors of at least this cosine."""
-    half = books[0].shape[1]
-    (one, near), (two, far) = _distances(units[:, :half], books[0]), _distances(units[:, half:], books[1])
-    cells = (near[:, :, None] + far[:, None, :]).reshape(len(units), -1)
-    reach = 2 - 2 * similarity + 1e-9
-    return one * len(books[1]) + two, [np.flatnonzero(row <= reach) for row in cells]
+    ``first`` and ``second`` hold a vector's squared distances from the centres of either codebook; a
+    cell's distance is the sum of two. The queue holds the next cell of each row that was entered.
+    """
+    rows, columns = first.argsort(), second.argsort()
+    a, b = first[rows].tolist(), second[columns].tolist()
+    queue, found = [(a[0] + b[0], 0, 0)], []
+    limit = a[0] + b[0] + margin
+    while queue and queue[0][0] <= limit:
+        _, i, j = heappop(queue)
+        found.append(int(rows[i]) * len(b) + int(columns[j]))
+        if j + 1 < len(b):
+            heappush(queue, (a[i] + b[j + 1], i, j + 1))
+        if j == 0 and i + 1 < len(a):
+            heappush(queue, (a[i + 1] + b[0], i + 1, 0))
+    return found
+
+
+def stop_margin(units: np.ndarray, books: tuple[np.ndarray, np.ndarray], similarity: float, recall: float = RECALL) -> float:
+    """How far beyond the nearest cell a traversal must go to reach this share of the farthest links.
+
+    Each sampled unit vector gets two partners just at the threshold: one moved towards another vector of
+    the sample, as texts differ along the data's own directions, and one moved in a random direction.
+    """
+    r, half = np.random.RandomState(7), books[0].shape[1]
+    margins = []
+    for other in (units[r.permutation(len(units))], r.standard_normal(units.shape)):
+        excess = []
+        for k in range(0, len(units), BLOCK):
+            own, aside = units[k : k + BLOCK], other[k : k + BLOCK]
+            aside = aside - (aside * own).sum(1, keepdims=True) * own
+            aside /= np.maximum(np.sqrt((aside**2).sum(1, keepdims=True)), 1e-9)
+            partner = similarity * own + np.sqrt(max(0, 1 - similarity**2)) * aside
+            beyond = 0.0
+            for part, book in ((slice(None, half), books[0]), (slice(half, None), books[1])):
+                squares = _squares(own[:, part], book)
+                beyond = beyond + squares[np.arange(len(own)), _nearest(partner[:, part], book)] - squares.min(1)
+            excess.append(beyond)
+        margins.append(np.quantile(np.concatenate(excess), recall))
+    return float(max(margins)) + 1e-9
 
 
 def _units(column: pa.Array, size: int) -> np.ndarray:
@@ -113,25 +151,30 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.93) -> DataFrame:
     ``vectors`` has ``vec_id, embedding, label``. Returns ``vec_id, n_links, component_id, kept``,
     one row per row: the number of other vectors linked directly, the smallest vec_id reachable over
     links, and whether that is its own. Vectors without label, and those that are null, empty,
-    zero or hold null or non-finite values, link with nothing.
+    zero or hold null or non-finite values, link with nothing. Links are found with a recall of
+    ``RECALL`` at least, and none is below ``similarity``.
     """
     vectors = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"), "label")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
     texts = saved(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")))
-    size = texts.agg(F.max(F.size("embedding"))).first()[0]
+    size, texts_found = texts.agg(F.max(F.size("embedding")), F.count("*")).first()
     if size is None:
         return vectors.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     sample = _units(texts.orderBy(F.xxhash64("id")).limit(SAMPLE).select("embedding").toArrow().column(0).combine_chunks(), size)
     half = (size + 1) // 2
-    books = fit_codebook(sample[:, :half]), fit_codebook(sample[:, half:])
+    codes = int(np.clip(np.sqrt(texts_found / BLOCK), FEWEST_CODES, MOST_CODES))
+    books = fit_codebook(sample[:, :half], codes), fit_codebook(sample[:, half:], codes)
+    margin = stop_margin(sample, books, similarity)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
-                own, seen = visited_cells(_units(part.column("embedding"), size), books, similarity)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(own.astype(np.int64)), pa.array([x.tolist() for x in seen], pa.list_(pa.int64()))], [*part.schema.names, "own", "seen"])
+                units = _units(part.column("embedding"), size)
+                near = zip(_squares(units[:, :half], books[0]), _squares(units[:, half:], books[1]))
+                seen = [nearest_cells(first, second, margin) for first, second in near]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array([x[0] for x in seen], pa.int64()), pa.array(seen, pa.list_(pa.int64()))], [*part.schema.names, "own", "seen"])
 
     columns = ["id", "weight", "embedding", "label"]
     kind = texts.schema["label"].dataType.simpleString()

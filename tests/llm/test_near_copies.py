@@ -8,7 +8,7 @@ import pytest
 
 from quiverlake.llm.components import connected_components
 from quiverlake.llm.jaccard_join import linked_texts, similar_documents
-from quiverlake.llm.vector_copies import similar_vectors
+from quiverlake.llm.vector_copies import fit_codebook, nearest_cells, similar_vectors, stop_margin
 
 
 def components(nodes, links):
@@ -79,3 +79,29 @@ def test_vectors_match_comparison_of_all_pairs(spark):
     assert len(links) > 100 and len(got) == len(rows)
     for k, *_ in rows:
         assert (got[k].n_links, got[k].component_id, got[k].kept) == (sum(k in x for x in links), label[k], label[k] == k)
+
+
+def test_cells_are_visited_nearest_first():
+    r = np.random.RandomState(3)
+    for rows, columns in ((1, 1), (1, 7), (9, 4)):
+        first, second = r.randint(0, 5, rows).astype(float), r.rand(columns)
+        sums = (first[:, None] + second).reshape(-1)
+        for margin in (0, 0.5, 2, 100):
+            got = nearest_cells(first, second, margin)
+            assert sums[got].tolist() == sorted(sums[sums <= sums.min() + margin]) and len(set(got)) == len(got)
+
+
+def test_few_cells_hold_nearly_all_links():
+    """Recall against all pairs, for links spread between the threshold and equality."""
+    r = np.random.RandomState(6)
+    units = r.standard_normal((3000, 24)) * np.linspace(0.3, 2, 24)
+    units[1500:] = units[:1500] + r.rand(1500, 1) * 0.55 * r.standard_normal((1500, 24)) * np.linspace(0.3, 2, 24)
+    units /= np.sqrt((units**2).sum(1, keepdims=True))
+    books = fit_codebook(units[:, :12]), fit_codebook(units[:, 12:])
+    margin = stop_margin(units, books, 0.93)
+    apart = [((units[:, None, part] - book) ** 2).sum(2) for part, book in ((slice(12), books[0]), (slice(12, None), books[1]))]
+    seen = [nearest_cells(a, b, margin) for a, b in zip(*apart)]
+    links = np.argwhere(np.triu(units @ units.T >= 0.93, 1))
+    found = sum(seen[b][0] in seen[a] for a, b in links)
+    assert len(links) > 800 and found >= 0.99 * len(links)
+    assert np.mean([len(x) for x in seen]) < 128
