@@ -2,7 +2,7 @@
 
 Two codebooks, one for each half of the vectors, form a grid of cells. Every vector lies in the
 cell of its nearest centres. A multi-sequence traversal visits the cells from the nearest on, and
-stops at a distance beyond which fewer than one in a thousand of the farthest links would lie.
+stops at a distance beyond which fewer than one in a hundred of the farthest links would lie.
 Cosines are then computed in double precision, in blocks of bounded size.
 """
 
@@ -22,7 +22,7 @@ from quiverlake.llm.storage import saved
 #: Vectors that the codebooks are fitted to at most; all vectors are indexed.
 SAMPLE = 20_000
 #: Share of the links just at the threshold that the traversal reaches; of closer ones it reaches more.
-RECALL = 0.999
+RECALL = 0.99
 #: Codes per half of the vectors; between these bounds the cells grow in number with the vectors.
 FEWEST_CODES, MOST_CODES = 16, 512
 BLOCK = 4096
@@ -71,25 +71,23 @@ def nearest_cells(first: np.ndarray, second: np.ndarray, margin: float) -> list[
 def stop_margin(units: np.ndarray, books: tuple[np.ndarray, np.ndarray], similarity: float, recall: float = RECALL) -> float:
     """How far beyond the nearest cell a traversal must go to reach this share of the farthest links.
 
-    Each sampled unit vector gets two partners just at the threshold: one moved towards another vector of
-    the sample, as texts differ along the data's own directions, and one moved in a random direction.
+    Each sampled unit vector gets a partner just at the threshold, moved in a random direction in
+    which every dimension counts by its spread in the sample.
     """
     r, half = np.random.RandomState(7), books[0].shape[1]
-    margins = []
-    for other in (units[r.permutation(len(units))], r.standard_normal(units.shape)):
-        excess = []
-        for k in range(0, len(units), BLOCK):
-            own, aside = units[k : k + BLOCK], other[k : k + BLOCK]
-            aside = aside - (aside * own).sum(1, keepdims=True) * own
-            aside /= np.maximum(np.sqrt((aside**2).sum(1, keepdims=True)), 1e-9)
-            partner = similarity * own + np.sqrt(max(0, 1 - similarity**2)) * aside
-            beyond = 0.0
-            for part, book in ((slice(None, half), books[0]), (slice(half, None), books[1])):
-                squares = _squares(own[:, part], book)
-                beyond = beyond + squares[np.arange(len(own)), _nearest(partner[:, part], book)] - squares.min(1)
-            excess.append(beyond)
-        margins.append(np.quantile(np.concatenate(excess), recall))
-    return float(max(margins)) + 1e-9
+    spread, excess = units.std(0) + 1e-9, []
+    for k in range(0, len(units), BLOCK):
+        own = units[k : k + BLOCK]
+        aside = r.standard_normal(own.shape) * spread
+        aside -= (aside * own).sum(1, keepdims=True) * own
+        aside /= np.maximum(np.sqrt((aside**2).sum(1, keepdims=True)), 1e-12)
+        partner = similarity * own + np.sqrt(max(0, 1 - similarity**2)) * aside
+        beyond = 0.0
+        for part, book in ((slice(None, half), books[0]), (slice(half, None), books[1])):
+            squares = _squares(own[:, part], book)
+            beyond = beyond + squares[np.arange(len(own)), _nearest(partner[:, part], book)] - squares.min(1)
+        excess.append(beyond)
+    return float(np.quantile(np.concatenate(excess), recall)) + 1e-9
 
 
 def _units(column: pa.Array, size: int) -> np.ndarray:
