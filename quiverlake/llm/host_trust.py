@@ -59,24 +59,26 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Personalised PageRank over ``links`` (src, dst, n) from ``seeds`` (host, weight): ``host, rank``.
+    """Personalised PageRank of several kinds at once: ``kind, host, rank``.
 
-    Every host that links lead to gets a rank, however far it is from the seeds.
+    Each kind has its own ``links`` (kind, src, dst, n) and ``seeds`` (kind, host, weight). Every host
+    that links lead to gets a rank, however far it is from the seeds.
     """
-    out = links.groupBy("src").agg(F.sum("n").alias("all"))
-    shares = saved(links.join(saved(out), "src").select("src", "dst", (F.col("n") / F.col("all")).alias("share")))
-    seeds = saved(seeds.select("host", "weight"))
-    start = seeds.select("host", ((1 - DAMPING) * F.col("weight")).alias("rank"))
-    ranks = seeds.select("host", F.col("weight").alias("rank"))
+    key = ["kind", "host"]
+    out = links.groupBy("kind", "src").agg(F.sum("n").alias("all"))
+    shares = links.join(out, ["kind", "src"]).select("kind", F.col("src").alias("host"), "dst", (F.col("n") / F.col("all")).alias("share"))
+    shares = saved(shares)
+    start = seeds.select(*key, ((1 - DAMPING) * F.col("weight")).alias("rank"))
+    ranks = seeds.select(*key, F.col("weight").cast("double").alias("rank"))
     while True:
-        before = ranks.select("host", F.col("rank").alias("was"))
+        before = ranks.select(*key, F.col("rank").alias("was"))
         for _ in range(STEPS):
-            passed = shares.join(ranks, shares.src == ranks.host).select(F.col("dst").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
-            ranks = passed.union(start).groupBy("host").agg(F.sum("rank").alias("rank"))
+            passed = shares.join(ranks, key).select("kind", F.col("dst").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
+            ranks = passed.union(start).groupBy(*key).agg(F.sum("rank").alias("rank"))
         ranks = saved(ranks)
         moved = F.sum(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("was", F.lit(0.0))))
-        found = ranks.join(before, "host", "full").agg(F.count_if(F.isnull("was")).alias("new"), moved.alias("moved"), F.sum("rank").alias("all")).first()
-        if not found.new and (found.moved or 0) <= TOLERANCE * (found.all or 0):
+        settled = (F.count_if(F.isnull("was")) == 0) & (moved <= TOLERANCE * F.coalesce(F.sum("rank"), F.lit(0.0)))
+        if all(kind.settled for kind in ranks.join(before, key, "full").groupBy("kind").agg(settled.alias("settled")).collect()):
             return ranks
 
 
@@ -92,12 +94,12 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]], threshol
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = urls.withColumn("rule", _by_rule(rules, lambda h, p, v: h + p)).withColumn("ruled", _by_rule(rules, lambda h, p, v: v))
     known = judged.where("ruled is not null and host <> ''").groupBy("host", "ruled").agg(F.count("*").alias("weight"))
-    known = saved(known)
+    seeds = saved(known.select(F.col("ruled").alias("kind"), "host", "weight"))
     links = saved(host_links(pages))
-    trust = spread(links, known.where("ruled = 'allow'")).withColumnRenamed("rank", "trust")
-    back = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n")
-    distrust = spread(back, known.where("ruled = 'block'")).withColumnRenamed("rank", "distrust")
-    ranks = trust.join(distrust, "host", "full").na.fill(0.0)
-    ranks = saved(ranks.select("host", (F.col("distrust") / (F.col("trust") + F.col("distrust"))).alias("distrust")))
+    forth = links.select(F.lit("allow").alias("kind"), "src", "dst", "n")
+    back = links.select(F.lit("block").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"), "n")
+    ranks = spread(forth.union(back), seeds)
+    distrust = F.sum(F.when(F.col("kind") == "block", F.col("rank")).otherwise(0.0)) / F.sum("rank")
+    ranks = saved(ranks.groupBy("host").agg(distrust.alias("distrust")))
     verdict = F.coalesce("ruled", F.when(F.col("distrust") > threshold, "block").otherwise("allow"))
     return judged.join(ranks, "host", "left").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "distrust")
