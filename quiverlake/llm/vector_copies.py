@@ -72,7 +72,8 @@ def stop_margin(units: np.ndarray, books: tuple[np.ndarray, np.ndarray], similar
     """How far beyond the nearest cell a traversal must go to reach this share of the farthest links.
 
     Each sampled unit vector gets a partner just at the threshold, moved in a random direction in
-    which every dimension counts by its spread in the sample.
+    which every dimension counts by its spread in the sample. The traversal also reaches every link
+    between two sampled vectors, so it misses none while all vectors are in the sample.
     """
     r, half = np.random.RandomState(7), books[0].shape[1]
     spread, excess = units.std(0) + 1e-9, []
@@ -87,7 +88,14 @@ def stop_margin(units: np.ndarray, books: tuple[np.ndarray, np.ndarray], similar
             squares = _squares(own[:, part], book)
             beyond = beyond + squares[np.arange(len(own)), _nearest(partner[:, part], book)] - squares.min(1)
         excess.append(beyond)
-    return float(np.quantile(np.concatenate(excess), recall)) + 1e-9
+    margin = np.quantile(np.concatenate(excess), recall)
+    first, second = _nearest(units[:, :half], books[0]), _nearest(units[:, half:], books[1])
+    for k in range(0, len(units), 128):
+        own = units[k : k + 128]
+        one, two = _squares(own[:, :half], books[0]), _squares(own[:, half:], books[1])
+        a, b = np.nonzero(own @ units.T >= similarity - 1e-9)
+        margin = max(margin, (one[a, first[b]] + two[a, second[b]] - one.min(1)[a] - two.min(1)[a]).max(initial=0))
+    return float(margin) + 1e-9
 
 
 def _units(column: pa.Array, size: int) -> np.ndarray:
