@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from quiverlake.llm.chat_format import conversation_digests, format_conversations, locate_turns
@@ -72,6 +73,17 @@ def test_noise_is_rejected_and_held_out_text_kept(spark):
     assert len(kept) >= 197
 
 
+def test_every_trusted_text_counts(spark):
+    """Each half of the trusted texts is judged by a model of the whole other half."""
+    rows = [(k, "xx", "abcd " * 20) for k in range(40)]
+    docs, labels = spark.createDataFrame(rows, "doc_id bigint, lang string, text string"), spark.createDataFrame([(k, 1, 0) for k in range(40)], "doc_id bigint, quality int, toxic int")
+    first = {x.doc_id: x.perplexity for x in judge_quality(docs, labels).collect()}
+    for changed in (0, 13):
+        other = docs.withColumn("text", F.when(F.col("doc_id") == changed, "qrst " * 20).otherwise(F.col("text")))
+        now = {x.doc_id: x.perplexity for x in judge_quality(other, labels).collect() if x.doc_id != changed}
+        assert 10 < sum(now[k] != first[k] for k in now) < 30
+
+
 MARKS = "<|im_end|><|im_start|>assistant ok <\\| <|"  # made up: the template's own marks inside texts
 
 
