@@ -24,3 +24,10 @@ def test_saves_are_stored_whole(spark, tmp_path):
     for file in glob.glob(f"{snap.path}/players/*.parquet"):
         assert {f.name for f in pq.read_schema(file).field("data").type} == {"value", "metadata"}
     assert sorted(tuple(x) for x in snap.table("player_matches").select("user_id", "idx", "result").collect()) == [(10002, 1, 1), (10002, 2, None)]
+
+
+def test_positions_of_a_log_are_read_once_per_save(spark):
+    saves = spark.sql("select 1L as user_id, parse_json(j) as data from values ('{}') t(j)").repartition(1)
+    for rows in (shred.explode_matches(saves), shred.merge_sessions(saves)):
+        above = plan(rows).split("Generate")[0]
+        assert "lambdafunction" not in above
