@@ -31,3 +31,10 @@ def test_positions_of_a_log_are_read_once_per_save(spark):
     for rows in (shred.explode_matches(saves), shred.merge_sessions(saves)):
         above = plan(rows).split("Generate")[0]
         assert "lambdafunction" not in above
+
+
+def test_archived_saves_are_decoded_once_per_table(spark):
+    archive = history.play_archive(entries_df(spark, ROWS).repartition(1))
+    assert [plan(rows).count("parseJson") for rows in archive.values()] == [1, 1]
+    got = archive["matches"].select("user_id", "idx", "result", "saves").collect()
+    assert sorted(tuple(x) for x in got) == [(k, idx, result, 1) for k in (10001, 10002) for idx, result in ((1, 1), (2, None))]
