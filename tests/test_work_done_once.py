@@ -38,3 +38,9 @@ def test_archived_saves_are_decoded_once_per_table(spark):
     assert [plan(rows).count("parseJson") for rows in archive.values()] == [1, 1]
     got = archive["matches"].select("user_id", "idx", "result", "saves").collect()
     assert sorted(tuple(x) for x in got) == [(k, idx, result, 1) for k in (10001, 10002) for idx, result in ((1, 1), (2, None))]
+
+
+def test_exported_payloads_are_picked_once(spark, tmp_path):
+    rows = ingest.export_saves(entries_df(spark, ROWS), str(tmp_path / "out"))
+    assert "Aggregate" not in plan(rows)
+    assert rows.count() == spark.read.text(str(tmp_path / "out")).count() == 4
