@@ -5,6 +5,7 @@ import glob
 import pyarrow.parquet as pq
 from conftest import entries_df, entry, ts, users_df
 
+from quiverlake import jobs
 from quiverlake.operators import history, shred
 from quiverlake.plans import ingest
 from quiverlake.sources.snapshot import SPLIT_VARIANTS, SnapshotStore
@@ -44,3 +45,13 @@ def test_exported_payloads_are_picked_once(spark, tmp_path):
     rows = ingest.export_saves(entries_df(spark, ROWS), str(tmp_path / "out"))
     assert "Aggregate" not in plan(rows)
     assert rows.count() == spark.read.text(str(tmp_path / "out")).count() == 4
+
+
+def test_jobs_with_their_own_tables_do_not_build_the_six_first(spark, tmp_path):
+    folder = str(tmp_path)
+    entries_df(spark, ROWS).write.parquet(f"{folder}/entries.parquet")
+    users_df(spark).write.parquet(f"{folder}/users.parquet")
+    assert jobs.export_close(spark, folder) == ts(3)
+    found = {r.user_id: r.is_new for r in jobs.register_discovered(spark, folder).collect()}
+    assert found == {10002: True, 10003: True}
+    assert jobs.store_for(spark, folder).latest() is None
