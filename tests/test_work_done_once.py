@@ -54,4 +54,5 @@ def test_jobs_with_their_own_tables_do_not_build_the_six_first(spark, tmp_path):
     assert jobs.export_close(spark, folder) == ts(3)
     found = {r.user_id: r.is_new for r in jobs.register_discovered(spark, folder).collect()}
     assert found == {10002: True, 10003: True}
+    assert jobs.fetch_pass(spark, folder, as_of=ts(2)).count() == 1
     assert jobs.store_for(spark, folder).latest() is None
