@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quiverlake.llm.decontamination import find_leaks
+from quiverlake.llm.id_filter import with_ids
 from quiverlake.llm.jaccard_join import similar_documents
 from quiverlake.llm.jobs import piece_model
 from quiverlake.llm.piece_encoding import encode_documents
@@ -24,7 +25,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     Null and empty texts are dropped. Without trusted text all others stay. Repeated rows are judged alike.
     """
     judged = judge_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return docs.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi")
+    return with_ids(docs, judged.where("kept"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +43,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item. Null and empty texts hold none and stay, as do repeated rows."""
     leaks = find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
+    return docs.join(saved(leaks.select("doc_id").distinct()), "doc_id", "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

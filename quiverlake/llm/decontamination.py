@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quiverlake.llm.id_filter import collect_bits, perhaps_with_ids
 from quiverlake.llm.storage import saved
 from quiverlake.llm.words import PLACES, hash_words, lists, mix, text_chunks
 
@@ -106,11 +107,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     sums = items.agg(F.count("*").alias("seeds"), F.collect_set("span").alias("spans")).first()
     size = 1 << min(max((BITS_PER_SEED * sums.seeds).bit_length(), LEAST_BITS), MOST_BITS)
     slots = items.select(F.expr(f"(seed & {size - 1}L) + 1").alias("slot"))
-    rows = slots.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
-    packed = np.zeros((size // 32768, 4096), np.uint8)
-    for row in rows:  # at most ``size`` bits in all
-        packed[row.part - 1] = np.frombuffer(row.bits, np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(packed.reshape(-1))
+    shared = docs.sparkSession.sparkContext.broadcast(collect_bits(slots, size))
     spans = set(sums.spans)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,10 +116,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner)), pa.array(keys.view(np.int64)), pa.array(at)], ["doc_id", "seed", "doc_at"])
 
     hits = docs.mapInArrow(search, "doc_id bigint, seed bigint, doc_at bigint")
-    lined_up = hits.join(items, "seed").select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct()
+    lined_up = saved(hits.join(items, "seed").select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct())
     words = benchmark.mapInArrow(_item_words, "same_id bigint, words array<bigint>")
     places = lined_up.join(words, F.col("item_id").eqNullSafe(F.col("same_id"))).groupBy(F.col("doc_id").alias("found_id"))
     places = places.agg(F.collect_list(F.struct("item_id", "shift", "words")).alias("places"))
-    both = docs.join(places, F.col("doc_id").eqNullSafe(F.col("found_id"))).select("doc_id", "text", "places")
+    both = perhaps_with_ids(docs, lined_up.select("doc_id").distinct()).join(places, F.col("doc_id").eqNullSafe(F.col("found_id"))).select("doc_id", "text", "places")
     found = both.mapInArrow(_compare, "doc_id bigint, item_id bigint, equal_words bigint")
     return found.groupBy("doc_id", "item_id").agg(F.max("equal_words").alias("equal_words"))
