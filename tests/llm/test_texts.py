@@ -17,7 +17,7 @@ from quiverlake.llm.host_trust import judge_urls
 from quiverlake.llm.jobs import HOST_RULES, piece_model
 from quiverlake.llm.main_text import main_text, page_text
 from quiverlake.llm.piece_encoding import PieceEncoder, encode_documents
-from quiverlake.llm.quality import CLASSES, ORDER, judge_quality, kneser_ney
+from quiverlake.llm.quality import CLASSES, ORDER, judge_quality, kneser_ney, without_repeats
 from quiverlake.llm.text_likelihood import score_documents
 
 
@@ -196,3 +196,14 @@ def test_network_learns_from_every_document(spark):
 def test_shared_example_data(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "odd", "documents.parquet"))
     assert encode_documents(docs, piece_model()).where("size(ids) = 0").count() == docs.where("coalesce(text, '') = ''").count()
+
+
+def test_the_quality_model_is_sent_without_repeated_rows():
+    counts = np.zeros(CLASSES**ORDER, np.int64)
+    codes = np.random.RandomState(1).randint(0, CLASSES**ORDER, 5000)
+    np.add.at(counts, codes, 1)
+    for n in (counts, np.zeros_like(counts)):
+        whole = kneser_ney(n)
+        places, rows = without_repeats(whole, n)
+        assert np.array_equal(rows[places].reshape(-1), whole)
+        assert rows.size < whole.size / 20
