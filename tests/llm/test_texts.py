@@ -3,9 +3,11 @@
 import math
 import os
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -17,7 +19,7 @@ from quiverlake.llm.host_trust import judge_urls
 from quiverlake.llm.jobs import HOST_RULES, piece_model
 from quiverlake.llm.main_text import main_text, page_text
 from quiverlake.llm.piece_encoding import PieceEncoder, encode_documents
-from quiverlake.llm.quality import CLASSES, ORDER, judge_quality, kneser_ney, without_repeats
+from quiverlake.llm.quality import CLASSES, ORDER, _count, _runs_by_half, judge_quality, kneser_ney, without_repeats
 from quiverlake.llm.text_likelihood import score_documents
 
 
@@ -207,3 +209,15 @@ def test_the_quality_model_is_sent_without_repeated_rows():
         places, rows = without_repeats(whole, n)
         assert np.array_equal(rows[places].reshape(-1), whole)
         assert rows.size < whole.size / 20
+
+
+def test_counting_runs_takes_memory_for_seen_runs_only():
+    texts = ["a plain text, over and over. " * 50] * 20
+    batch = pa.RecordBatch.from_pydict({"half": pa.array([k % 2 for k in range(20)], pa.int32()), "text": texts})
+    tracemalloc.start()
+    found = pa.Table.from_batches(_count(iter([batch, batch]))).to_pydict()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000
+    codes, n = np.unique(_runs_by_half(batch, texts)[0], return_counts=True)
+    assert (found["code"], found["n"]) == (codes.tolist(), (2 * n).tolist())
