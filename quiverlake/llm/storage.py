@@ -2,24 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
+from quiverlake.sources.snapshot import new_folder, saved
 
-from pyspark.sql import DataFrame
-
-from quiverlake.sources.snapshot import checkpoint_dir
-
-
-def new_folder(df: DataFrame, kind: str = "table") -> str:
-    """A path for a new folder under the session's ``spark.checkpoint.dir``."""
-    return f"{checkpoint_dir(df.sparkSession)}/{kind}-{uuid.uuid4().hex}"
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """Write ``df`` as Parquet in the shared folder and read it back.
-
-    This cuts the lineage: what was computed survives the loss of an executor,
-    and several readers share one computation.
-    """
-    path = new_folder(df)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["new_folder", "saved"]

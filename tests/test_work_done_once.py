@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from conftest import entries_df, entry, ts, users_df
 
 from quiverlake import jobs
-from quiverlake.operators import history, shred
+from quiverlake.operators import history, shred, state
 from quiverlake.plans import ingest
 from quiverlake.sources.snapshot import SPLIT_VARIANTS, SnapshotStore
 
@@ -56,3 +56,15 @@ def test_jobs_with_their_own_tables_do_not_build_the_six_first(spark, tmp_path):
     assert found == {10002: True, 10003: True}
     assert jobs.fetch_pass(spark, folder, as_of=ts(2)).count() == 1
     assert jobs.store_for(spark, folder).latest() is None
+
+
+def test_only_wanted_saves_are_moved(spark):
+    older = [entry("DATA/10001", "9", {"a": 0}, ts(1)), entry("DATA/10001", "10", {"a": 1}, ts(1)), entry("DATA/10001", "3", {"a": 2}, ts(2))]
+    # Made up for this test: the last attempt's save is broken, so the one before it stays.
+    rows = [*older, entry("DATA/10001", "4", "{broken", ts(3)), entry("DATA/10002", None, None, ts(1))]
+    found = state.player_partials(entries_df(spark, rows + rows))
+    assert not [line for line in plan(found).splitlines() if "Aggregate" in line and "max_by" in line and "payload" in line]
+    got = found.selectExpr("user_id", "status", "to_json(data)", "data_fetched_at").collect()
+    assert sorted(tuple(x)[:3] for x in got) == [(10001, "failed", '{"a":2}'), (10002, None, None)]
+    moved = state.with_saves(state.player_states(entries_df(spark, rows)), entries_df(spark, rows))
+    assert moved.count() == 2
