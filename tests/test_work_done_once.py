@@ -68,3 +68,13 @@ def test_only_wanted_saves_are_moved(spark):
     assert sorted(tuple(x)[:3] for x in got) == [(10001, "failed", '{"a":2}'), (10002, None, None)]
     moved = state.with_saves(state.player_states(entries_df(spark, rows)), entries_df(spark, rows))
     assert moved.count() == 2
+
+
+def test_integers_of_a_save_are_read_in_one_pass(spark):
+    save = '{"INVENTORY": {"currencies": {"coins": " 7\u00a0", "crystals": 2.9}}, "STATS": {"aggregate": {"wins": true, "losses": 3e9}}, "METRICS": []}'
+    saves = spark.createDataFrame([(1, save)], "user_id bigint, text string").selectExpr("user_id", "parse_json(text) as data")
+    flat = shred.flatten_players(saves)
+    row = flat.first()
+    assert (row.coins, row.crystals, row.wins, row.losses, row.sessions_count) == (7, 2, 1, None, None)
+    assert "currencies.coins, LongType" not in plan(flat)
+    assert ".gamesBot, IntegerType" not in plan(shred.merge_sessions(saves))
